@@ -22,17 +22,30 @@ class Layers:
     ``crosswalk`` may be replaced to consolidate with another identity mapping.
     """
 
-    def __init__(self, spark: SparkSession, root: str, crosswalk: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        crosswalk: DataFrame | None = None,
+        received_before: str | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._crosswalk = crosswalk
+        self.received_before = received_before
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in FEED_TABLE_NAMES}
+        """The four feed tables, restricted to rows received before the cutoff if one is set
+        (the filter reaches the Parquet scan as a pushed predicate)."""
+        tables = {name: self.table(name) for name in FEED_TABLE_NAMES}
+        if self.received_before is not None:
+            cutoff = F.lit(self.received_before).cast("timestamp_ntz")
+            tables = {n: t.where(F.col("received_at") < cutoff) for n, t in tables.items()}
+        return tables
 
     @cached_property
     def deliveries(self) -> DataFrame:

@@ -248,3 +248,4 @@ EXPORT_FHIR_PATIENTS_SQL = (
 EXPORT_FHIR_PATIENTS_STRICT_SQL = (
     f"SELECT CAST({document_json(True)} AS VARCHAR) AS json FROM ({CONSOLIDATE_PATIENTS_SQL})"
 )
+

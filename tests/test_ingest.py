@@ -34,7 +34,7 @@ def brute_force(lines_rows, deliveries_rows, feed):
         records = [rec for rec in csv.reader(io.StringIO(text)) if rec]
         header = records[0]
         if header:
-            header[0] = header[0].lstrip("﻿")
+            header[0] = header[0].lstrip("\ufeff")
         for rec in records[1:]:
             row = [name]
             for col in columns:
@@ -111,7 +111,7 @@ def test_header_validation(spark, root):
 # Invented file lines covering quoted line breaks across blocks, doubled quotes, a byte-order
 # mark, carriage returns, blank lines, short and long records and an unnamed column.
 ODD_LINES = [
-    "﻿ipp,nom,\"note\",,_c9,_code",
+    "\ufeffipp,nom,\"note\",,_c9,_code",
     "1,\"Dupont",
     "",
     "Martin\",\"a \"\"b\"\", c\",x,y,z,extra",
