@@ -114,16 +114,30 @@ class DocumentStore:
         """Committed versions and their cutoffs (one row per refresh, read on the driver)."""
         if not exists(self.spark, self._versions):
             return []
-        rows = self.spark.read.parquet(self._versions).orderBy("version").collect()
+        rows = (
+            self.spark.read.schema("applied_before string, version int")
+            .parquet(self._versions)
+            .select("version", "applied_before")
+            .distinct()
+            .orderBy("version")
+            .collect()
+        )
         return [(r["version"], r["applied_before"]) for r in rows]
 
-    def current(self) -> DataFrame:
-        """The live documents: latest version of each person, tombstones removed."""
-        versions = self.committed()
-        if not versions:
+    def current(self, up_to: int | None = None) -> DataFrame:
+        """The live documents: latest version of each person, tombstones removed.
+
+        ``up_to`` reads the state as of that version instead of the last one.
+        """
+        versions = [v for v, _ in self.committed() if up_to is None or v <= up_to]
+        if not versions or not exists(self.spark, self._docs):
             return self.spark.createDataFrame([], "patient_id bigint, json string")
-        last = versions[-1][0]
-        docs = self.spark.read.parquet(self._docs).where(F.col("version") <= last)
+        last = versions[-1]
+        docs = (
+            self.spark.read.schema("patient_id bigint, json string, version int")
+            .parquet(self._docs)
+            .where(F.col("version") <= last)
+        )
         latest = docs.groupBy("patient_id").agg(
             F.max_by(F.struct("json"), "version").alias("d")
         )
@@ -140,7 +154,12 @@ class DocumentStore:
         marker = self.spark.createDataFrame(
             [(version, applied_before)], "version int, applied_before string"
         )
-        marker.write.mode("append").parquet(self._versions)
+        (
+            marker.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(self._versions)
+        )
 
     def build(self, layers: Layers, applied_before: str | None) -> None:
         """Writes version 0: every document over rows received before ``applied_before``."""
@@ -163,6 +182,19 @@ class DocumentStore:
         before = clean_window(layers, None, since)
         new = clean_window(layers, since, applied_before)
         everything = clean_window(layers, None, applied_before)
+        return self.apply(last + 1, before, new, everything, applied_before)
+
+    def apply(
+        self,
+        version: int,
+        before: Cleaned,
+        new: Cleaned,
+        everything: Cleaned,
+        applied_before: str | None = None,
+    ) -> int | None:
+        """Commits ``version``: the document changes that ``new`` rows cause on top of
+        ``before`` (``everything`` is both).  Compares with the state as of the previous
+        version, so replaying a version after a failure gives the same result."""
         persons = affected_persons(before, new)
         if persons.isEmpty():
             return None
@@ -170,14 +202,13 @@ class DocumentStore:
             F.col("patient_id").alias("pid"), F.col("json").alias("new_json")
         )
         keys = persons.select(F.col("patient_id").alias("k"))
-        stored = self.current()
+        stored = self.current(up_to=version - 1)
         old = stored.join(keys, stored["patient_id"].eqNullSafe(keys["k"]), "left_semi")
         diff = old.join(fresh, old["patient_id"].eqNullSafe(fresh["pid"]), "full_outer")
         changes = diff.where(~F.col("json").eqNullSafe(F.col("new_json"))).select(
             F.coalesce(F.col("pid"), F.col("patient_id")).alias("patient_id"),
             F.col("new_json").alias("json"),
         )
-        version = last + 1
         self._commit(version, changes, applied_before)
         return version
 
