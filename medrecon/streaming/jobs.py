@@ -68,25 +68,6 @@ def clean_patients_stream(
 
 # Opt-out flags ----------------------------------------------------------------------------
 
-def _flag_update(key, chunks, state):
-    """Per person: turn the stored flag on at the first ``O``; emit only changes.
-
-    ``chunks`` yields the person's rows of this micro-batch as bounded Arrow batches, so a
-    person with very many decisions never needs them all in memory at once.
-    """
-    import pandas as pd
-
-    seen = state.exists
-    before = bool(state.get[0]) if seen else False
-    flag = before
-    for chunk in chunks:
-        if not flag and bool(chunk["yes"].any()):
-            flag = True
-    if not seen or flag != before:
-        state.update((flag,))
-        yield pd.DataFrame({"patient_id": [key[0]], "hasOpposition": [flag]})
-
-
 def opt_out_flags_stream(
     opt_outs: DataFrame,
     crosswalk: DataFrame,
@@ -102,11 +83,28 @@ def opt_out_flags_stream(
     batch, so :func:`read_flags` is the latest emission per person.  Only the id and a
     yes/no column cross into Python.
     """
+
+    def flag_update(key, chunks, state):
+        # Per person: the stored flag turns on at the first yes; only changes are emitted.
+        # Chunks are bounded Arrow batches, so a very active person never has all of their
+        # rows in memory at once.  Nested, so it ships by value and needs only pandas.
+        import pandas as pd
+
+        seen = state.exists
+        before = bool(state.get[0]) if seen else False
+        flag = before
+        for chunk in chunks:
+            if not flag and bool(chunk["yes"].any()):
+                flag = True
+        if not seen or flag != before:
+            state.update((flag,))
+            yield pd.DataFrame({"patient_id": [key[0]], "hasOpposition": [flag]})
+
     resolved = resolve_identifiers(C.clean_opt_outs(opt_outs), crosswalk).select(
         "patient_id", F.col("opposition").eqNullSafe("O").alias("yes")
     )
     flags = resolved.groupBy("patient_id").applyInPandasWithState(
-        _flag_update,
+        flag_update,
         outputStructType="patient_id long, hasOpposition boolean",
         stateStructType="flag boolean",
         outputMode="update",
