@@ -41,24 +41,20 @@ def address_entries(resolved_addresses: DataFrame) -> DataFrame:
 def roll_up_addresses(resolved_addresses: DataFrame) -> DataFrame:
     """Each person's ordered, duplicate-free list of address entries.
 
-    Entries are deduplicated first by an aggregate on the person and the five fields, keeping
-    the best rank; the partial aggregate runs before the shuffle, so a placeholder id holding
-    a large share of all rows only ships its few distinct addresses.  The second aggregate
-    gathers the remaining distinct entries per person and sorts them by rank, then the five
-    fields with nulls first.  Null ids form one group.
+    One aggregation per person gathers the set of distinct (rank, entry) pairs; its partial
+    phase builds the set map-side, so a placeholder id holding a large share of all rows only
+    ships its few distinct addresses through the single shuffle.  The set is then sorted by
+    rank and the five fields (nulls first) and an entry equal in all five fields to an earlier
+    one (the same place under a worse rank) is dropped.  Null ids form one group.
     """
-    distinct = (
-        address_entries(resolved_addresses)
-        .groupBy("patient_id", *ADDRESS_FIELDS)
-        .agg(F.min("rank").alias("rank"))
-    )
-    gathered = distinct.groupBy("patient_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", *ADDRESS_FIELDS))).alias("entries")
+    entries = address_entries(resolved_addresses)
+    gathered = entries.groupBy("patient_id").agg(
+        F.sort_array(F.collect_set(F.struct("rank", *ADDRESS_FIELDS))).alias("entries")
     )
     return gathered.select(
         "patient_id",
-        F.transform(
-            "entries", lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS])
+        F.array_distinct(
+            F.transform("entries", lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS]))
         ).alias("address"),
     )
 
