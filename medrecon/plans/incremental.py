@@ -4,8 +4,12 @@ The document table is append-only and versioned, like a table format's transacti
 
 - ``docs/version=<n>/``: the documents that version ``n`` added or replaced, and a
   tombstone (null ``json``) for every person who lost their document;
-- ``versions/version=<n>/``: one row committing version ``n`` and the arrival cutoff it
-  covers (rows received before ``applied_before``; null means every row).
+- ``versions/version=<n>/``: one row committing version ``n``, the arrival cutoff it
+  covers (rows received before ``applied_before``; null means every row) and whether the
+  version is a ``base``: a full snapshot written by :meth:`DocumentStore.compact`.
+
+Reading the live set starts at the latest base, so its cost is bounded by the snapshot plus
+the versions since, not by the whole history.
 
 A version is visible only once its ``versions`` row is committed, and its ``docs``
 partition is written with dynamic partition overwrite, so retrying a failed refresh neither
@@ -110,40 +114,45 @@ class DocumentStore:
     def _versions(self) -> str:
         return f"{self.path}/versions"
 
-    def committed(self) -> list[tuple[int, str | None]]:
-        """Committed versions and their cutoffs (one row per refresh, read on the driver)."""
+    def _version_rows(self) -> list:
         if not exists(self.spark, self._versions):
             return []
-        rows = (
-            self.spark.read.schema("applied_before string, version int")
+        return (
+            self.spark.read.schema("applied_before string, base boolean, version int")
             .parquet(self._versions)
-            .select("version", "applied_before")
+            .select("version", "applied_before", "base")
             .distinct()
             .orderBy("version")
             .collect()
         )
-        return [(r["version"], r["applied_before"]) for r in rows]
+
+    def committed(self) -> list[tuple[int, str | None]]:
+        """Committed versions and their cutoffs (one row per refresh, read on the driver)."""
+        return [(r["version"], r["applied_before"]) for r in self._version_rows()]
 
     def current(self, up_to: int | None = None) -> DataFrame:
         """The live documents: latest version of each person, tombstones removed.
 
         ``up_to`` reads the state as of that version instead of the last one.
         """
-        versions = [v for v, _ in self.committed() if up_to is None or v <= up_to]
-        if not versions or not exists(self.spark, self._docs):
+        rows = [r for r in self._version_rows() if up_to is None or r["version"] <= up_to]
+        if not rows or not exists(self.spark, self._docs):
             return self.spark.createDataFrame([], "patient_id bigint, json string")
-        last = versions[-1]
+        last = rows[-1]["version"]
+        first = max([r["version"] for r in rows if r["base"]] or [0])
         docs = (
             self.spark.read.schema("patient_id bigint, json string, version int")
             .parquet(self._docs)
-            .where(F.col("version") <= last)
+            .where((F.col("version") >= first) & (F.col("version") <= last))
         )
         latest = docs.groupBy("patient_id").agg(
             F.max_by(F.struct("json"), "version").alias("d")
         )
         return latest.where(F.col("d.json").isNotNull()).select("patient_id", F.col("d.json").alias("json"))
 
-    def _commit(self, version: int, changes: DataFrame, applied_before: str | None) -> None:
+    def _commit(
+        self, version: int, changes: DataFrame, applied_before: str | None, base: bool = False
+    ) -> None:
         (
             changes.select("patient_id", "json", F.lit(version).alias("version"))
             .write.mode("overwrite")
@@ -152,7 +161,7 @@ class DocumentStore:
             .parquet(self._docs)
         )
         marker = self.spark.createDataFrame(
-            [(version, applied_before)], "version int, applied_before string"
+            [(version, applied_before, base)], "version int, applied_before string, base boolean"
         )
         (
             marker.write.mode("overwrite")
@@ -165,7 +174,19 @@ class DocumentStore:
         """Writes version 0: every document over rows received before ``applied_before``."""
         everything = clean_window(layers, None, applied_before)
         docs = patient_documents(consolidate(resolve_all(everything)), keep_id=True)
-        self._commit(0, docs, applied_before)
+        self._commit(0, docs, applied_before, base=True)
+
+    def compact(self) -> int | None:
+        """Writes the live set as a new base version, so later reads skip older versions.
+
+        Older versions stay in place (readers of an older state still find them).
+        """
+        versions = self.committed()
+        if not versions:
+            return None
+        last, cutoff = versions[-1]
+        self._commit(last + 1, self.current(), cutoff, base=True)
+        return last + 1
 
     def refresh(self, layers: Layers, applied_before: str | None = None) -> int | None:
         """Applies rows received since the last version (and before ``applied_before``).

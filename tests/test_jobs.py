@@ -84,6 +84,8 @@ def test_incremental_refresh_matches_full_export(spark, sf001):
         spark.read.parquet(store.path + "/docs").groupBy("version").count().collect()
     )
     assert per_version[2] < len(want)
+    assert store.compact() == 3
+    assert sorted(r[0] for r in store.current().select("json").collect()) == want
 
 
 @pytest.mark.parametrize("name", ["document_changes_between_cutoffs"])
