@@ -28,7 +28,7 @@ from medrecon.operators.fhir import patient_documents
 from medrecon.sources.csv_lines import parse_feed_files
 from medrecon.sources.sinks import write_json_lines, write_layer
 from medrecon.sources.storage import is_complete, new_work_folder
-from medrecon.sources.tables import read_table
+from medrecon.sources.tables import read_table, scan_csv
 
 CLEANERS = {
     "patients": C.clean_patients,
@@ -53,6 +53,38 @@ def landing_table(spark: SparkSession, source: str, feed: str) -> DataFrame:
     return parsed.unionByName(raw)
 
 
+def csv_landing_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """One feed's landing rows from delivered CSV files ``<folder>/<feed>*.csv``.
+
+    Files are read with a header, as text, permissively (short records padded with nulls,
+    surplus fields dropped), with quoted line breaks and doubled quotes; a column missing from
+    the files is null.  Such files carry no delivery id.
+    """
+    df = scan_csv(spark, f"{folder.rstrip('/')}/{feed}*.csv")
+    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS[feed]]
+    return df.select(*cols, F.lit(None).cast("long").alias("delivery_id"))
+
+
+def land_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = True) -> None:
+    """Stage 1 for feeds delivered as CSV files in one folder: write ``landing/<feed>``."""
+    _run(
+        spark,
+        [
+            (f"{dest}/landing/{feed}", lambda p, f=feed: write_layer(csv_landing_table(spark, folder, f), p))
+            for feed in FEED_COLUMNS
+        ],
+        resume,
+    )
+
+
+def run_from_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = True) -> DataFrame:
+    """CSV files to documents: landing, cleaning and consolidation; returns the documents."""
+    land_csv_files(spark, folder, dest, resume)
+    run_cleaning(spark, dest, resume)
+    run_consolidation(spark, dest, resume)
+    return read_documents(spark, dest)
+
+
 def _run(spark: SparkSession, jobs: Iterable[tuple[str, callable]], resume: bool) -> None:
     for path, build in jobs:
         if resume and is_complete(spark, path):

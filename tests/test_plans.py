@@ -28,3 +28,16 @@ def test_no_cartesian_products_or_python_in_batch_jobs(spark, sf001):
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            docs = core.export_fhir_patients(spark, sf001)
+            results.append(sorted(r[0] for r in docs.repartition(int(n) + 2).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
