@@ -70,24 +70,28 @@ def _stack(pairs: Sequence[tuple[str, Column]], key: str, value: str) -> Column:
 def layer_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per feed before and after cleaning; cleaning is a projection, so they must agree.
 
-    ``raw`` maps feed table names to their DataFrames.
+    ``raw`` maps feed table names to their DataFrames.  Each side is counted by its own
+    global aggregate; the two one-row results are combined by a union and a tiny aggregate
+    rather than a key-less join.
     """
     labels = {
         "patient_feed": "patients", "address_feed": "addresses",
         "ipp_registry": "registry", "optout_feed": "opt_outs",
     }
-    out = None
+    parts = None
     for table, df in raw.items():
-        raw_n = df.select(F.count(F.lit(1)).alias("n"))
-        clean_n = CLEANERS[table](df).select(F.count(F.lit(1)).alias("m"))
-        part = raw_n.join(clean_n, how="inner").select(
-            F.lit(labels[table]).alias("feed"),
-            F.col("n").alias("raw_rows"),
-            F.col("m").alias("cleaned_rows"),
-            (F.col("n") == F.col("m")).alias("equal"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        for side, frame in (("raw", df), ("cleaned", CLEANERS[table](df))):
+            part = frame.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(labels[table]).alias("feed"), F.lit(side).alias("side"), "n"
+            )
+            parts = part if parts is None else parts.unionByName(part)
+    out = parts.groupBy("feed").agg(
+        F.sum(F.when(F.col("side") == "raw", F.col("n"))).cast("long").alias("raw_rows"),
+        F.sum(F.when(F.col("side") == "cleaned", F.col("n"))).cast("long").alias("cleaned_rows"),
+    )
+    return out.select(
+        "feed", "raw_rows", "cleaned_rows", (F.col("raw_rows") == F.col("cleaned_rows")).alias("equal")
+    )
 
 
 def null_profile(table: str, raw: DataFrame) -> DataFrame:

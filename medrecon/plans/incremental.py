@@ -216,7 +216,16 @@ class DocumentStore:
         """Commits ``version``: the document changes that ``new`` rows cause on top of
         ``before`` (``everything`` is both).  Compares with the state as of the previous
         version, so replaying a version after a failure gives the same result."""
-        persons = affected_persons(before, new)
+        # The affected ids are few next to the data and are used three times: keep them.
+        persons = affected_persons(before, new).persist()
+        try:
+            return self._apply(version, persons, everything, applied_before)
+        finally:
+            persons.unpersist()
+
+    def _apply(
+        self, version: int, persons: DataFrame, everything: Cleaned, applied_before: str | None
+    ) -> int | None:
         if persons.isEmpty():
             return None
         fresh = documents_of(everything, persons).select(

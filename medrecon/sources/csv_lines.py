@@ -147,9 +147,10 @@ def _header_cells(records: DataFrame) -> DataFrame:
     first = records.groupBy("file_name").agg(
         F.min("first_line").alias("header_line"),
         F.min_by("text", "first_line").alias("header_text"),
+        F.min("delivery_id").alias("header_delivery"),
     )
     cells = split_fields(F.regexp_replace(F.col("header_text"), "^" + _BOM, ""))
-    return first.select("file_name", "header_line", cells.alias("header"))
+    return first.select("file_name", "header_line", "header_delivery", cells.alias("header"))
 
 
 def header_names(cells: Column) -> Column:
@@ -187,7 +188,9 @@ def parse_feed_files(
         columns = FEED_COLUMNS[feed] + FEED_EXTRA_COLUMNS.get(feed, ())
     records = assemble_records(_feed_lines(feed_lines, deliveries, feed), block_lines)
     headers = _header_cells(records)
-    data = records.join(headers, "file_name").where(F.col("first_line") != F.col("header_line"))
+    data = records.join(headers.drop("header_delivery"), "file_name").where(
+        F.col("first_line") != F.col("header_line")
+    )
     data = data.select("file_name", "delivery_id", "header", split_fields(F.col("text")).alias("f"))
     out = []
     for name in columns:
@@ -204,10 +207,10 @@ def file_headers(
     records = assemble_records(
         feed_lines.select("file_name", "delivery_id", "line_no", "line"), block_lines
     )
-    headers = _header_cells(records)
-    ids = feed_lines.select("file_name", "delivery_id").distinct()
-    return headers.join(ids, "file_name").select(
-        "file_name", "delivery_id", header_names(F.col("header")).alias("names")
+    return _header_cells(records).select(
+        "file_name",
+        F.col("header_delivery").alias("delivery_id"),
+        header_names(F.col("header")).alias("names"),
     )
 
 

@@ -23,7 +23,9 @@ def test_survivor_choice_limits_rows_before_the_shuffle(spark, sf001):
 
 def test_no_cartesian_products_or_python_in_batch_jobs(spark, sf001):
     for df in [core.export_fhir_patients(spark, sf001), reports.candidate_duplicate_persons(spark, sf001),
-               reports.probable_duplicate_persons(spark, sf001), reports.heavy_identifiers(spark, sf001)]:
+               reports.probable_duplicate_persons(spark, sf001), reports.heavy_identifiers(spark, sf001),
+               reports.layer_row_counts(spark, sf001), reports.null_profile(spark, sf001),
+               reports.fhir_document_checks(spark, sf001), reports.approx_top_cities(spark, sf001)]:
         plan = _plan(df)
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
