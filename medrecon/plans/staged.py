@@ -42,17 +42,28 @@ def landing_table(spark: SparkSession, source: str, feed: str) -> DataFrame:
     """One feed's landing rows: its feed table plus its raw files, as strings.
 
     Only the feed's named columns and ``delivery_id`` are kept; unnamed and sender-specific
-    extra columns are not carried into the landing layer.
+    extra columns are not carried into the landing layer.  Raw files whose header lacks an
+    expected column are rejected before landing (see :func:`rejected_files`).
     """
     cols = list(FEED_COLUMNS[feed])
     parsed = read_table(spark, source, FEED_TABLES[feed]).select(*cols, "delivery_id")
     raw = parse_feed_files(
         read_table(spark, source, "feed_lines"), read_table(spark, source, "deliveries"), feed,
-        columns=cols,
+        columns=cols, require_columns=cols,
     ).select(*cols, "delivery_id")
     return parsed.unionByName(raw)
 
 
+def rejected_files(spark: SparkSession, source: str) -> DataFrame:
+    """Raw files not landed because their header misses expected columns."""
+    from medrecon.operators.quality import validate_headers
+    from medrecon.sources.csv_lines import file_headers
+
+    deliveries = read_table(spark, source, "deliveries")
+    checked = validate_headers(file_headers(read_table(spark, source, "feed_lines"), deliveries), deliveries)
+    return checked.where(~F.col("valid"))
+
+
 def csv_landing_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One feed's landing rows from delivered CSV files ``<folder>/<feed>*.csv``.
 
@@ -93,15 +104,13 @@ def _run(spark: SparkSession, jobs: Iterable[tuple[str, callable]], resume: bool
 
 
 def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = True) -> None:
-    """Stage 1: write ``landing/<feed>`` for the four feeds."""
-    _run(
-        spark,
-        [
-            (f"{dest}/landing/{feed}", lambda p, f=feed: write_layer(landing_table(spark, source, f), p))
-            for feed in FEED_COLUMNS
-        ],
-        resume,
-    )
+    """Stage 1: write ``landing/<feed>`` for the four feeds, and ``rejected_files``."""
+    jobs = [(f"{dest}/rejected_files", lambda p: write_layer(rejected_files(spark, source), p))]
+    jobs += [
+        (f"{dest}/landing/{feed}", lambda p, f=feed: write_layer(landing_table(spark, source, f), p))
+        for feed in FEED_COLUMNS
+    ]
+    _run(spark, jobs, resume)
 
 
 def run_cleaning(spark: SparkSession, dest: str, resume: bool = True) -> None:

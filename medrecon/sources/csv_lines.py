@@ -175,6 +175,7 @@ def parse_feed_files(
     feed: str,
     columns: Sequence[str] | None = None,
     block_lines: int = BLOCK_LINES,
+    require_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Parses the raw delivered files of one feed into a string-typed landing table.
 
@@ -182,7 +183,8 @@ def parse_feed_files(
     is its header; each later record becomes one row holding ``file_name``, ``delivery_id``
     and ``columns`` (by default the feed's expected columns plus its known extras), matched
     to fields by header name.  Short records get nulls, surplus fields are dropped, empty
-    fields are null and values keep their spaces.  Repeated records stay repeated.
+    fields are null and values keep their spaces.  Repeated records stay repeated.  Files
+    whose header lacks any of ``require_columns`` are left out.
     """
     if columns is None:
         columns = FEED_COLUMNS[feed] + FEED_EXTRA_COLUMNS.get(feed, ())
@@ -191,6 +193,9 @@ def parse_feed_files(
     data = records.join(headers.drop("header_delivery"), "file_name").where(
         F.col("first_line") != F.col("header_line")
     )
+    if require_columns:
+        wanted = F.array(*[F.lit(c) for c in require_columns])
+        data = data.where(F.forall(wanted, lambda c: F.array_contains(F.col("header"), c)))
     data = data.select("file_name", "delivery_id", "header", split_fields(F.col("text")).alias("f"))
     out = []
     for name in columns:

@@ -143,3 +143,18 @@ def test_parser_on_odd_lines(spark):
             ("3", "multi\nline\nvalue", None, None, None),
             ("4", None, None, None, None),
         ], block
+
+
+def test_files_missing_expected_columns_are_not_landed(spark):
+    # Made-up file whose header lacks the identifier column.
+    lines = spark.createDataFrame(
+        [("bad.csv", 5, 1, "nom,prenoms"), ("bad.csv", 5, 2, "x,y"),
+         ("good.csv", 6, 1, "ipp,nom"), ("good.csv", 6, 2, "1,a")],
+        "file_name string, delivery_id long, line_no long, line string",
+    )
+    deliveries = spark.createDataFrame(
+        [(5, "bad.csv", "patients"), (6, "good.csv", "patients")],
+        "delivery_id long, file_name string, feed string",
+    )
+    rows = parse_feed_files(lines, deliveries, "patients", ["ipp", "nom"], require_columns=["ipp"]).collect()
+    assert [(r["file_name"], r["ipp"], r["nom"]) for r in rows] == [("good.csv", "1", "a")]
