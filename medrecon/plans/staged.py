@@ -113,15 +113,35 @@ def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = True
     _run(spark, jobs, resume)
 
 
-def run_cleaning(spark: SparkSession, dest: str, resume: bool = True) -> None:
-    """Stage 2: write ``cleaned/<feed>`` from the landing tables."""
+def run_cleaning(
+    spark: SparkSession, dest: str, resume: bool = True, quarantine: bool = False
+) -> None:
+    """Stage 2: write ``cleaned/<feed>`` from the landing tables.
 
-    def build(feed):
-        return lambda p: write_layer(
-            CLEANERS[feed](spark.read.parquet(f"{dest}/landing/{feed}")), p
-        )
+    With ``quarantine``, rows whose identifier is missing or malformed are written to
+    ``quarantine/<feed>`` (with a ``reason``) and only identifiable rows are cleaned; by
+    default every row is cleaned and unreadable ids form the null-id group.
+    """
+    from medrecon.operators.quality import split_bad_ids
 
-    _run(spark, [(f"{dest}/cleaned/{feed}", build(feed)) for feed in FEED_COLUMNS], resume)
+    def landing(feed):
+        return spark.read.parquet(f"{dest}/landing/{feed}")
+
+    def identifiable(feed):
+        return split_bad_ids(landing(feed))[1]
+
+    def set_aside(feed):
+        return split_bad_ids(landing(feed))[0]
+
+    source = identifiable if quarantine else landing
+    jobs = []
+    for feed in FEED_COLUMNS:
+        if quarantine:
+            jobs.append((f"{dest}/quarantine/{feed}", lambda p, f=feed: write_layer(set_aside(f), p)))
+        jobs.append(
+            (f"{dest}/cleaned/{feed}", lambda p, f=feed: write_layer(CLEANERS[f](source(f)), p))
+        )
+    _run(spark, jobs, resume)
 
 
 def read_cleaned(spark: SparkSession, dest: str) -> Cleaned:
@@ -143,12 +163,19 @@ def run_consolidation(
         spark,
         [
             (master, lambda p: write_layer(consolidate(resolve_all(read_cleaned(spark, dest))), p)),
-            (docs, lambda p: write_json_lines(patient_documents(spark.read.parquet(master), options), p)),
+            (docs, lambda p: export_documents(spark.read.parquet(master), p, options)),
         ],
         resume,
     )
 
 
+def export_documents(
+    consolidated: DataFrame, dest: str, options: ExportOptions = ExportOptions()
+) -> None:
+    """Writes one FHIR Patient document per consolidated row as JSON Lines at ``dest``."""
+    write_json_lines(patient_documents(consolidated, options), dest)
+
+
 def run_all(spark: SparkSession, source: str, dest: str, resume: bool = True) -> DataFrame:
     """Runs the three stages in order and returns the written documents."""
     run_landing(spark, source, dest, resume)

@@ -96,3 +96,16 @@ def test_changes_are_consistent(spark, sf001, name):
     ids = [r["patient_id"] for r in rows]
     assert len(ids) == len(set(ids))
     assert {r["change"] for r in rows} <= {"added", "removed", "changed"}
+
+
+def test_quarantine_sets_bad_ids_aside(spark, sf001):
+    dest = tempfile.mkdtemp(prefix="layers-")
+    staged.run_landing(spark, sf001, dest)
+    staged.run_cleaning(spark, dest, quarantine=True)
+    for feed in FEED_COLUMNS:
+        landed = spark.read.parquet(f"{dest}/landing/{feed}").count()
+        cleaned = spark.read.parquet(f"{dest}/cleaned/{feed}")
+        aside = spark.read.parquet(f"{dest}/quarantine/{feed}")
+        assert cleaned.count() + aside.count() == landed
+        assert cleaned.where("ipp IS NULL").count() == 0
+        assert set(r[0] for r in aside.select("reason").distinct().collect()) <= {"missing", "malformed"}
