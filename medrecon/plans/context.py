@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medrecon.config import FEED_TABLES
 from medrecon.operators import identity as I
 from medrecon.operators.consolidate import Cleaned, Resolved, consolidate, resolve_all
 from medrecon.operators.fhir import patient_documents
@@ -104,11 +103,3 @@ class Layers:
             rows = rows.unionByName(p)
         return rows.join(d, "delivery_id", "left").select("site", "feed", "patient_id")
 
-
-def feed_table_of(feed: str) -> str:
-    """Feed table holding the parsed rows of a delivered feed."""
-    return FEED_TABLES[feed]
-
-
-def non_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

@@ -93,3 +93,23 @@ def test_decisions_by_day_sets_late_rows_aside(spark):
     got = sorted((str(r["day"]), r["opposition"], r["rows"]) for r in jobs.read_decision_counts(spark, counts).collect())
     assert got == [("2024-04-01", "N", 1), ("2024-04-30", "N", 1), ("2024-04-30", "O", 1)]
     assert spark.read.parquet(late).count() == 3
+
+
+def test_daily_volume_stream_counts_late_rows(spark):
+    from medrecon.operators.analytics import daily_volume
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "in")
+    schema = spark.createDataFrame([], OPT_OUTS).schema
+    early, late = _ts(spark, "2024-05-01 23:59:59"), _ts(spark, "2024-05-02 00:00:00")
+    first = [("1", "O", None, 1, late), ("2", "N", None, 1, late)]
+    second = [("3", "O", None, 2, early)]
+    result, ckpt = os.path.join(work, "volume"), os.path.join(work, "ckpt")
+    for i, rows in enumerate([first, second]):
+        _drop(spark, src, rows, OPT_OUTS, i)
+        jobs.daily_volume_stream(
+            {"optout_feed": jobs.feed_stream(spark, src + "/*", schema)}, result, ckpt
+        ).awaitTermination()
+    got = as_multiset(spark.read.parquet(result).select("table_name", "day", "rows").collect())
+    want = as_multiset(daily_volume({"optout_feed": spark.createDataFrame(first + second, OPT_OUTS)}).collect())
+    assert got == want
