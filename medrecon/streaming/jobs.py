@@ -212,8 +212,8 @@ def patient_documents_stream(
     """Keeps the FHIR document set current while the four feeds stream in.
 
     The four streams are unioned into one (each row tagged with its table; columns a feed
-    lacks are null).  Each micro-batch is appended to the landing folder under its batch
-    id, then the document store applies it as one version: only people the batch can affect
+    lacks are null).  Each micro-batch is cleaned and appended to the landing folder under
+    its batch id, then the document store applies it as one version: only people the batch can affect
     are consolidated again, their changed documents are written and people who lost their
     document get a tombstone.
     """
@@ -224,12 +224,14 @@ def patient_documents_stream(
     columns = {t: df.columns for t, df in feeds.items()}
     spark = union.sparkSession
     docs = DocumentStore(spark, store)
-
-    schemas = {t: df.schema.simpleString()[len("struct<"):-1].replace(":", " ") for t, df in feeds.items()}
+    # Rows are cleaned once, when they land; later batches read the cleaned history.
+    schemas = {
+        t: TABLE_CLEANERS[t](df).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+        for t, df in feeds.items()
+    }
 
     def landed(table: str, condition) -> DataFrame:
-        df = _read_log(spark, f"{landing}/{table}", schemas[table]).where(condition)
-        return TABLE_CLEANERS[table](df.select(*columns[table]))
+        return _read_log(spark, f"{landing}/{table}", schemas[table]).where(condition).drop("batch_id")
 
     def cleaned(condition) -> Cleaned:
         return Cleaned(
@@ -242,7 +244,7 @@ def patient_documents_stream(
     def emit(batch: DataFrame, batch_id: int) -> None:
         for table in feeds:
             rows = batch.where(F.col("_table") == table).select(*columns[table])
-            _write_batch_partition(rows, f"{landing}/{table}", batch_id)
+            _write_batch_partition(TABLE_CLEANERS[table](rows), f"{landing}/{table}", batch_id)
         b = F.col("batch_id")
         docs.apply(
             batch_id + 1,
