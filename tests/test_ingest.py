@@ -158,3 +158,51 @@ def test_files_missing_expected_columns_are_not_landed(spark):
     )
     rows = parse_feed_files(lines, deliveries, "patients", ["ipp", "nom"], require_columns=["ipp"]).collect()
     assert [(r["file_name"], r["ipp"], r["nom"]) for r in rows] == [("good.csv", "1", "a")]
+
+
+def _random_file(rng, n_records):
+    """A made-up CSV file as lines: quoted fields with commas, doubled quotes and line
+    breaks, blank lines, carriage returns, short and long records."""
+    pieces = ["a", "b c", "", " x ", "q\"q", "l1\nl2", "m,n", "\n", "é"]
+    out = ["ipp,nom,note"]
+    for i in range(n_records):
+        fields = []
+        for _ in range(rng.choice([1, 2, 3, 3, 3, 4])):
+            v = rng.choice(pieces)
+            if any(ch in v for ch in ',"\n') or rng.random() < 0.2:
+                v = '"' + v.replace('"', '""') + '"'
+            fields.append(v)
+        fields[0] = str(i)
+        out.append(",".join(fields) + ("\r" if rng.random() < 0.1 else ""))
+        if rng.random() < 0.1:
+            out.append("")
+    return "\n".join(out).split("\n")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_files_match_csv_module(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows, files = [], {}
+    for f in range(3):
+        name = f"f{f}.csv"
+        lines = _random_file(rng, rng.randint(5, 40))
+        files[name] = lines
+        rows += [(name, f, i + 1, line) for i, line in enumerate(lines)]
+    lines_df = spark.createDataFrame(rows, "file_name string, delivery_id long, line_no long, line string")
+    deliveries = spark.createDataFrame(
+        [(f, f"f{f}.csv", "patients") for f in range(3)], "delivery_id long, file_name string, feed string"
+    )
+    want = []
+    for name, lines in files.items():
+        text = "\n".join(re.sub("\r$", "", line) for line in lines)
+        recs = [r for r in csv.reader(io.StringIO(text)) if r]
+        for rec in recs[1:]:
+            vals = [(rec[i] if i < len(rec) else None) for i in range(3)]
+            want.append((name, *[v if v != "" else None for v in vals]))
+    want.sort(key=repr)
+    for block in (1, 2, 5, 4096):
+        got = parse_feed_files(lines_df, deliveries, "patients", ["ipp", "nom", "note"], block)
+        got = sorted((tuple(r) for r in got.drop("delivery_id").collect()), key=repr)
+        assert got == want, block
