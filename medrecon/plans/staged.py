@@ -97,10 +97,16 @@ def run_from_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool
 
 
 def _run(spark: SparkSession, jobs: Iterable[tuple[str, callable]], resume: bool) -> None:
-    for path, build in jobs:
-        if resume and is_complete(spark, path):
-            continue
-        build(path)
+    """Runs the writes of one stage; the tables are independent, so their Spark jobs are
+    submitted together and share the cluster instead of queueing one after another."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    todo = [(p, build) for p, build in jobs if not (resume and is_complete(spark, p))]
+    if not todo:
+        return
+    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+        for future in [pool.submit(build, p) for p, build in todo]:
+            future.result()
 
 
 def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = True) -> None:
@@ -161,12 +167,10 @@ def run_consolidation(
     docs = f"{dest}/documents/patients_fhir"
     _run(
         spark,
-        [
-            (master, lambda p: write_layer(consolidate(resolve_all(read_cleaned(spark, dest))), p)),
-            (docs, lambda p: export_documents(spark.read.parquet(master), p, options)),
-        ],
+        [(master, lambda p: write_layer(consolidate(resolve_all(read_cleaned(spark, dest))), p))],
         resume,
     )
+    _run(spark, [(docs, lambda p: export_documents(spark.read.parquet(master), p, options))], resume)
 
 
 def export_documents(
