@@ -59,8 +59,9 @@ def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
         state.join(term, state["ptr"] == term["p"]).select("node", "ptr", "hops", "terminal", "ptr_done")
     )
     pending = state.where(~F.col("ptr_done")).count()
+    settled = pending == 0
     for _ in range(max_rounds):
-        if pending == 0:
+        if settled:
             break
         nxt = state.select(
             F.col("node").alias("n2"),
@@ -78,9 +79,11 @@ def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         state = cut_lineage(state.where(F.col("ptr_done")).unionByName(moved))
         still = state.where(~F.col("ptr_done")).count()
-        if still == pending:
-            break
+        # Unresolved nodes stop shrinking only when all of them sit on or before a cycle.
+        settled = still == pending or still == 0
         pending = still
+    if not settled:
+        raise RuntimeError(f"merge chains did not settle within {max_rounds} rounds")
     out = state.join(registered, state["node"] == registered["ipp"], "left_semi")
     return out.select(
         F.col("node").alias("ipp"),
@@ -112,6 +115,7 @@ def connected_components(registry: DataFrame, max_rounds: int = 64) -> DataFrame
     )
     labels = cut_lineage(labels)
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    settled = False
     for _ in range(max_rounds):
         lb = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         prop = edges.join(lb, edges["b"] == lb["nb"]).groupBy("a").agg(
@@ -127,8 +131,11 @@ def connected_components(registry: DataFrame, max_rounds: int = 64) -> DataFrame
         labels = cut_lineage(jumped)
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
+            settled = True
             break
         total = new_total
+    if not settled:
+        raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("ipp"), F.col("label").alias("component_id"), "component_size"
