@@ -27,26 +27,42 @@ def build_crosswalk(registry: DataFrame) -> DataFrame:
     )
 
 
+# Buckets over which rows without a readable id are spread in identifier joins.
+NULL_ID_SPREAD = 64
+
+
 def resolve_identifiers(df: DataFrame, crosswalk: DataFrame, id_col: str = "ipp") -> DataFrame:
     """Adds ``patient_id`` and ``is_deprecated`` to cleaned rows through the crosswalk.
 
     A row appears once per crosswalk row of its id; an unregistered id maps to itself with a
-    null flag, and a null id keeps a null ``patient_id``.  This is a plain left equi-join, so
-    Spark picks a broadcast or a sort-merge join from the crosswalk's size and adaptive
-    execution splits partitions made hot by placeholder or null ids.
+    null flag, and a null id keeps a null ``patient_id``.  This is a left equi-join, so Spark
+    picks a broadcast or a sort-merge join from the crosswalk's measured size.  Rows without
+    a readable id can never match, and they may be numerous, so they carry a second join key
+    (a hash of the row, never zero) that spreads them over many partitions instead of one;
+    adaptive execution splits partitions made hot by a placeholder id.
     """
     cw = crosswalk.where(F.col("source_ipp").isNotNull()).select(
         F.col("source_ipp"),
+        F.lit(0).alias("_cw_spread"),
         F.col("patient_id").alias("_target"),
         F.col("is_deprecated").alias("_retired"),
     )
-    joined = df.join(cw, df[id_col] == cw["source_ipp"], "left")
+    spread = F.when(
+        F.col(id_col).isNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_ID_SPREAD)) + 1,
+    ).otherwise(F.lit(0))
+    keyed = df.withColumn("_spread", spread.cast("int"))
+    joined = keyed.join(
+        cw,
+        (keyed[id_col] == cw["source_ipp"]) & (keyed["_spread"] == cw["_cw_spread"]),
+        "left",
+    )
     return joined.withColumns(
         {
             "patient_id": F.coalesce(F.col("_target"), F.col(id_col)),
             "is_deprecated": F.col("_retired"),
         }
-    ).drop("source_ipp", "_target", "_retired")
+    ).drop("source_ipp", "_cw_spread", "_spread", "_target", "_retired")
 
 
 def survivor_order() -> list:
