@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medrecon.sources.storage import materialize
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the session's checkpoint folder (reliable storage) when the
-    session names one; otherwise returns it unchanged."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
+    """Materialises one round's state in the session's checkpoint folder."""
+    return materialize(df)
 
 
 def merge_edges(registry: DataFrame) -> DataFrame:

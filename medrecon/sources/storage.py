@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -38,6 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the session's checkpoint folder (reliable storage) and returns a
+    DataFrame reading it, so a table reused by several branches of a plan is computed once
+    and lost executors do not force recomputation.  Without a checkpoint folder the plan is
+    returned unchanged."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
