@@ -1,0 +1,120 @@
+"""Mergeable per-identifier summaries of the child feeds.
+
+Everything a person's consolidated record needs from their rows is a merge of small
+summaries kept per source identifier:
+
+- the best patient record by the survivor order (a minimum over an order-preserving key),
+- the set of (rank, address entry) pairs (a union),
+- whether any research decision was a yes (an or).
+
+The survivor order's first component, the registry status, belongs to the crosswalk row,
+not to the record, so it is added when identifiers are mapped to people.  Summaries of
+different batches of rows merge with the same operations, so a stream can keep one summary
+row per identifier and batch instead of the rows themselves, and rebuild any person from the
+summaries of their identifiers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from medrecon.config import OPEN_ENDED_VALIDITY
+from medrecon.functions import default_given_names
+from medrecon.operators.consolidate import CONSOLIDATED_COLUMNS, Cleaned
+from medrecon.operators.rollup import ADDRESS_FIELDS, address_entries
+
+_RECORD = ("nom_naissance", "prenoms", "date_naissance", "sexe", "date_deces")
+
+
+def _nulls_last(c: Column) -> Column:
+    return F.struct(c.isNull().alias("n"), c.alias("v"))
+
+
+def record_key(rows: DataFrame) -> Column:
+    """A struct whose ascending order is the survivor order after the registry status.
+
+    The validity end sorts latest first: ISO dates have a fixed width, so mapping each digit
+    d to 9 - d reverses their text order.
+    """
+    validity = F.coalesce(F.col("date_fin_validite"), F.lit(OPEN_ENDED_VALIDITY))
+    return F.struct(
+        F.translate(validity, "0123456789", "9876543210").alias("validity"),
+        _nulls_last(F.col("ipp")).alias("ipp"),
+        _nulls_last(F.col("nom_naissance")).alias("nom"),
+        _nulls_last(F.array_join(F.col("prenoms"), ",")).alias("given"),
+        _nulls_last(F.col("date_naissance")).alias("birth"),
+        _nulls_last(F.col("sexe")).alias("sex"),
+        _nulls_last(F.col("date_deces")).alias("death"),
+        F.struct(*[F.col(c) for c in _RECORD]).alias("record"),
+    )
+
+
+def summarize(cleaned: Cleaned) -> DataFrame:
+    """One summary row per source identifier (null included) of cleaned child rows:
+    ``ipp, best, addresses, any_yes``."""
+    p = cleaned.patients.select("ipp", record_key(cleaned.patients).alias("best"))
+    entries = address_entries(cleaned.addresses.withColumn("patient_id", F.col("ipp")))
+    a = entries.select(
+        F.col("patient_id").alias("ipp"), F.struct("rank", *ADDRESS_FIELDS).alias("address")
+    )
+    o = cleaned.opt_outs.select("ipp", F.col("opposition").eqNullSafe("O").alias("yes"))
+    rows = p.unionByName(a, allowMissingColumns=True).unionByName(o, allowMissingColumns=True)
+    return rows.groupBy("ipp").agg(
+        F.min("best").alias("best"),
+        F.collect_set("address").alias("addresses"),
+        F.bool_or("yes").alias("any_yes"),
+    )
+
+
+def merge(summaries: DataFrame, key: str = "ipp") -> DataFrame:
+    """Merges summary rows that share ``key`` (several batches of one identifier)."""
+    return summaries.groupBy(key).agg(
+        F.min("best").alias("best"),
+        F.array_distinct(F.flatten(F.collect_list("addresses"))).alias("addresses"),
+        F.bool_or("any_yes").alias("any_yes"),
+    )
+
+
+def people_from_summaries(summaries: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Consolidated rows from per-identifier summaries and the crosswalk.
+
+    Identifiers map to people as rows do (once per crosswalk row, unregistered ids to
+    themselves, null to null); the registry status joins the survivor key in front.
+    """
+    cw = crosswalk.where(F.col("source_ipp").isNotNull()).select(
+        F.col("source_ipp").alias("_src"),
+        F.col("patient_id").alias("_pid"),
+        F.col("is_deprecated").alias("_dep"),
+    )
+    joined = summaries.join(cw, F.col("ipp") == F.col("_src"), "left")
+    status = F.when(F.col("_dep").isNull(), 0).when(~F.col("_dep"), 1).otherwise(2)
+    pid = F.coalesce(F.col("_pid"), F.col("ipp"))
+    # Child rows without a readable id never attach to anyone, not even the null-id group.
+    per_person = joined.select(
+        pid.alias("patient_id"),
+        F.when(F.col("best").isNotNull(), F.struct(status.alias("status"), F.col("best").alias("key")))
+        .alias("best"),
+        F.when(pid.isNotNull(), F.col("addresses"))
+        .otherwise(F.array().cast(summaries.schema["addresses"].dataType))
+        .alias("addresses"),
+        F.when(pid.isNotNull(), F.col("any_yes")).alias("any_yes"),
+    )
+    merged = merge(per_person, "patient_id").where(F.col("best").isNotNull())
+    record = F.col("best.key.record")
+    entries = F.sort_array(F.col("addresses"))
+    address = F.array_distinct(
+        F.transform(entries, lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS]))
+    )
+    out = merged.select(
+        "patient_id",
+        record["nom_naissance"].alias("nom_naissance"),
+        default_given_names(record["prenoms"]).alias("prenoms"),
+        record["date_naissance"].alias("date_naissance"),
+        record["sexe"].alias("sexe"),
+        record["date_deces"].alias("date_deces"),
+        F.when(F.size("addresses") > 0, address).alias("address"),
+        F.coalesce(F.col("any_yes"), F.lit(False)).alias("hasOpposition"),
+        record["date_deces"].isNull().alias("active"),
+    )
+    return out.where(F.col("nom_naissance").isNotNull()).select(*CONSOLIDATED_COLUMNS)

@@ -214,23 +214,31 @@ class DocumentStore:
         applied_before: str | None = None,
     ) -> int | None:
         """Commits ``version``: the document changes that ``new`` rows cause on top of
-        ``before`` (``everything`` is both).  Compares with the state as of the previous
-        version, so replaying a version after a failure gives the same result."""
+        ``before`` (``everything`` is both)."""
         # The affected ids are few next to the data and are used three times: keep them.
         persons = affected_persons(before, new).persist()
         try:
-            return self._apply(version, persons, everything, applied_before)
+            if persons.isEmpty():
+                return None
+            fresh = documents_of(everything, persons)
+            return self.commit_changes(version, persons, fresh, applied_before)
         finally:
             persons.unpersist()
 
-    def _apply(
-        self, version: int, persons: DataFrame, everything: Cleaned, applied_before: str | None
-    ) -> int | None:
-        if persons.isEmpty():
-            return None
-        fresh = documents_of(everything, persons).select(
-            F.col("patient_id").alias("pid"), F.col("json").alias("new_json")
-        )
+    def commit_changes(
+        self,
+        version: int,
+        persons: DataFrame,
+        fresh: DataFrame,
+        applied_before: str | None = None,
+    ) -> int:
+        """Commits ``version`` from the new documents (``patient_id, json``) of ``persons``.
+
+        Compares with the state as of the previous version, so replaying a version after a
+        failure gives the same result: changed and new documents are written, people of
+        ``persons`` without a new document get a tombstone.
+        """
+        fresh = fresh.select(F.col("patient_id").alias("pid"), F.col("json").alias("new_json"))
         keys = persons.select(F.col("patient_id").alias("k"))
         stored = self.current(up_to=version - 1)
         old = stored.join(keys, stored["patient_id"].eqNullSafe(keys["k"]), "left_semi")

@@ -1,0 +1,42 @@
+"""Per-identifier summaries rebuild the master table, whole or merged from batches."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from medrecon.operators.consolidate import Cleaned
+from medrecon.operators.identity import build_crosswalk
+from medrecon.operators.partials import merge, people_from_summaries, summarize
+from medrecon.plans.context import Layers
+from tests.conftest import as_multiset
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_summaries_rebuild_master_table(spark, root):
+    layers = Layers(spark, root)
+    people = people_from_summaries(summarize(layers.cleaned), build_crosswalk(layers.cleaned.registry))
+    assert as_multiset(people.collect()) == as_multiset(layers.consolidated.collect())
+
+
+def test_merged_batch_summaries_equal_one_summary(spark, root):
+    layers = Layers(spark, root)
+    c = layers.cleaned
+    cutoff = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+
+    def part(early):
+        cond = (F.col("received_at") < cutoff) if early else (F.col("received_at") >= cutoff)
+        return Cleaned(
+            patients=c.patients.where(cond), addresses=c.addresses.where(cond),
+            registry=c.registry.where(cond), opt_outs=c.opt_outs.where(cond),
+        )
+
+    merged = merge(summarize(part(True)).unionByName(summarize(part(False))))
+    people = people_from_summaries(merged, build_crosswalk(c.registry))
+    assert as_multiset(people.collect()) == as_multiset(layers.consolidated.collect())
