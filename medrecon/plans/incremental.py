@@ -16,22 +16,27 @@ partition is written with dynamic partition overwrite, so retrying a failed refr
 duplicates nor leaves half a version behind.  Documents of people untouched by new rows are
 never rewritten.
 
-A refresh finds the people new rows can affect: for every identifier in the new rows, the
-person it resolves to before and after the new registry rows (a registry change moves rows
-from one person to another), plus the targets of new registry rows and the group of rows
-without a readable id.  Only rows whose identifier maps to one of those people are read back
-and consolidated, and only their documents are compared with the stored ones.
+Beside the documents the store keeps, per version, the cleaned registry rows and one
+mergeable summary per identifier of the child rows (``summaries/``, see
+:mod:`medrecon.operators.partials`).  Applying new rows finds the people they can affect:
+for every identifier in the new rows, the person it resolves to before and after the new
+registry rows (a registry change moves rows from one person to another), plus the targets of
+new registry rows and the group of rows without a readable id.  Those people are rebuilt
+from the summaries of their identifiers, so past rows are never read again, and only their
+documents are compared with the stored ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from medrecon.operators import clean as C
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
 from medrecon.operators.fhir import patient_documents
 from medrecon.operators.identity import build_crosswalk, resolve_identifiers
+from medrecon.operators.partials import merge, people_from_summaries, summarize
 from medrecon.plans.context import Layers
 from medrecon.sources.storage import exists, new_work_folder
 
@@ -99,6 +104,24 @@ def documents_of(everything: Cleaned, persons: DataFrame) -> DataFrame:
     return docs.join(keys, docs["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
 
 
+def documents_from_summaries(
+    summaries: DataFrame, crosswalk: DataFrame, persons: DataFrame
+) -> DataFrame:
+    """Documents (``patient_id, json``) of ``persons`` rebuilt from the stored summaries of
+    the identifiers that map to them."""
+    keys = persons.select(F.col("patient_id").alias("pid"))
+    sources = (
+        crosswalk.join(keys, crosswalk["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
+        .select(F.col("source_ipp").alias("src"))
+        .unionByName(keys.select(F.col("pid").alias("src")))
+        .distinct()
+    )
+    wanted = summaries.join(sources, summaries["ipp"].eqNullSafe(sources["src"]), "left_semi")
+    people = people_from_summaries(merge(wanted), crosswalk)
+    people = people.join(keys, people["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
+    return patient_documents(people, keep_id=True)
+
+
 class DocumentStore:
     """Versioned, append-only FHIR document table at ``path``."""
 
@@ -170,28 +193,89 @@ class DocumentStore:
             .parquet(self._versions)
         )
 
+    @property
+    def _summaries(self) -> str:
+        return f"{self.path}/summaries"
+
+    @property
+    def _registry(self) -> str:
+        return f"{self.path}/registry"
+
+    def _write_state(self, version: int, new: Cleaned) -> None:
+        for df, path in ((summarize(new), self._summaries), (new.registry, self._registry)):
+            (
+                df.withColumn("version", F.lit(version))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("version")
+                .parquet(path)
+            )
+
+    def _read_summaries(self, version: int, schema=None) -> DataFrame:
+        """Stored summaries from the latest base up to ``version``."""
+        bases = [r["version"] for r in self._version_rows() if r["base"] and r["version"] <= version]
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(
+                StructType(schema.fields + [StructField("version", IntegerType())])
+            )
+        df = reader.parquet(self._summaries)
+        first = max(bases or [0])
+        return df.where((F.col("version") >= first) & (F.col("version") <= version)).drop("version")
+
+    def apply_rows(self, version: int, new: Cleaned, applied_before: str | None = None) -> int | None:
+        """Commits ``version`` for newly arrived cleaned rows.
+
+        The rows' summaries and registry rows are stored under ``version`` first; the people
+        they can affect are rebuilt from the stored summaries of their identifiers and the
+        whole registry so far.  Returns None when the rows affect nobody.
+        """
+        self._write_state(version, new)
+        registry_schema = new.registry.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+        registry = self.spark.read.schema(registry_schema + ", version int").parquet(self._registry)
+        before = Cleaned(None, None, registry.where(F.col("version") < version).drop("version"), None)
+        persons = affected_persons(before, new).persist()
+        try:
+            if persons.isEmpty():
+                return None
+            crosswalk = build_crosswalk(registry.where(F.col("version") <= version).drop("version"))
+            summaries = self._read_summaries(version, summarize(new).schema)
+            docs = documents_from_summaries(summaries, crosswalk, persons)
+            return self.commit_changes(version, persons, docs, applied_before)
+        finally:
+            persons.unpersist()
+
     def build(self, layers: Layers, applied_before: str | None) -> None:
         """Writes version 0: every document over rows received before ``applied_before``."""
         everything = clean_window(layers, None, applied_before)
-        docs = patient_documents(consolidate(resolve_all(everything)), keep_id=True)
-        self._commit(0, docs, applied_before, base=True)
+        self._write_state(0, everything)
+        people = people_from_summaries(summarize(everything), build_crosswalk(everything.registry))
+        self._commit(0, patient_documents(people, keep_id=True), applied_before, base=True)
 
     def compact(self) -> int | None:
-        """Writes the live set as a new base version, so later reads skip older versions.
-
-        Older versions stay in place (readers of an older state still find them).
-        """
+        """Writes the live documents and the merged summaries as a new base version, so later
+        reads skip older versions (which stay in place for readers of an older state)."""
         versions = self.committed()
         if not versions:
             return None
         last, cutoff = versions[-1]
+        merged = merge(self._read_summaries(last))
+        (
+            merged.withColumn("version", F.lit(last + 1))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(self._summaries)
+        )
         self._commit(last + 1, self.current(), cutoff, base=True)
         return last + 1
 
     def refresh(self, layers: Layers, applied_before: str | None = None) -> int | None:
         """Applies rows received since the last version (and before ``applied_before``).
 
-        Returns the new version, or None when there was nothing new (then nothing changes).
+        Only the new rows are read from the feed tables (the arrival filter reaches the
+        scan).  Returns the new version, or None when there was nothing new (then nothing
+        changes).
         """
         versions = self.committed()
         if not versions:
@@ -200,10 +284,7 @@ class DocumentStore:
         last, since = versions[-1]
         if since is None:
             return None
-        before = clean_window(layers, None, since)
-        new = clean_window(layers, since, applied_before)
-        everything = clean_window(layers, None, applied_before)
-        return self.apply(last + 1, before, new, everything, applied_before)
+        return self.apply_rows(last + 1, clean_window(layers, since, applied_before), applied_before)
 
     def apply(
         self,
@@ -213,9 +294,9 @@ class DocumentStore:
         everything: Cleaned,
         applied_before: str | None = None,
     ) -> int | None:
-        """Commits ``version``: the document changes that ``new`` rows cause on top of
-        ``before`` (``everything`` is both)."""
-        # The affected ids are few next to the data and are used three times: keep them.
+        """Commits ``version`` from full row sets: the document changes that ``new`` rows
+        cause on top of ``before`` (``everything`` is both), consolidating the affected
+        people from their rows."""
         persons = affected_persons(before, new).persist()
         try:
             if persons.isEmpty():

@@ -204,7 +204,6 @@ def read_decision_counts(spark: SparkSession, counts: str) -> DataFrame:
 
 def patient_documents_stream(
     feeds: Mapping[str, DataFrame],
-    landing: str,
     store: str,
     checkpoint: str,
     available_now: bool = True,
@@ -212,37 +211,24 @@ def patient_documents_stream(
     """Keeps the FHIR document set current while the four feeds stream in.
 
     The four streams are unioned into one (each row tagged with its table; columns a feed
-    lacks are null).  Each micro-batch is cleaned and reduced to one mergeable summary per
-    identifier (best record, address set, opt-out flag; see
-    :mod:`medrecon.operators.partials`), stored under its batch id with the batch's registry
-    rows.  The people the batch can affect are rebuilt from the summaries of their
-    identifiers, never from past rows, and the document store commits their changed
-    documents and tombstones as one version.
+    lacks are null).  Each micro-batch is cleaned and applied to the document store as one
+    version (:meth:`~medrecon.plans.incremental.DocumentStore.apply_rows`): the store keeps
+    one mergeable summary per identifier and batch plus the registry rows, rebuilds only the
+    people the batch can affect from those summaries, and commits their changed documents
+    and tombstones.  A replayed batch rewrites the same version.
     """
-    from medrecon.operators.identity import build_crosswalk
-    from medrecon.operators.partials import merge, people_from_summaries, summarize
-    from medrecon.operators.fhir import patient_documents
-    from medrecon.plans.incremental import affected_persons
-
     union = None
     for table, df in feeds.items():
         part = df.withColumn("_table", F.lit(table))
         union = part if union is None else union.unionByName(part, allowMissingColumns=True)
     columns = {t: df.columns for t, df in feeds.items()}
-    spark = union.sparkSession
-    docs = DocumentStore(spark, store)
-    registry_schema = (
-        TABLE_CLEANERS["ipp_registry"](feeds["ipp_registry"])
-        .schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    )
-    summaries_path, registry_path = f"{landing}/summaries", f"{landing}/registry"
+    docs = DocumentStore(union.sparkSession, store)
 
     def rows_of(batch: DataFrame, table: str) -> DataFrame:
         return TABLE_CLEANERS[table](batch.where(F.col("_table") == table).select(*columns[table]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        persons = None
         try:
             new = Cleaned(
                 patients=rows_of(batch, "patient_feed"),
@@ -250,33 +236,8 @@ def patient_documents_stream(
                 registry=rows_of(batch, "ipp_registry"),
                 opt_outs=rows_of(batch, "optout_feed"),
             )
-            _write_batch_partition(summarize(new), summaries_path, batch_id)
-            _write_batch_partition(new.registry, registry_path, batch_id)
-            b = F.col("batch_id")
-            registry = _read_log(spark, registry_path, registry_schema)
-            before = Cleaned(
-                patients=None, addresses=None, opt_outs=None,
-                registry=registry.where(b < batch_id).drop("batch_id"),
-            )
-            persons = affected_persons(before, new).persist()
-            if persons.isEmpty():
-                return
-            crosswalk = build_crosswalk(registry.where(b <= batch_id).drop("batch_id"))
-            keys = persons.select(F.col("patient_id").alias("pid"))
-            sources = (
-                crosswalk.join(keys, crosswalk["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-                .select(F.col("source_ipp").alias("src"))
-                .unionByName(keys.select(F.col("pid").alias("src")))
-                .distinct()
-            )
-            stored = spark.read.parquet(summaries_path).where(b <= batch_id).drop("batch_id")
-            wanted = stored.join(sources, stored["ipp"].eqNullSafe(sources["src"]), "left_semi")
-            people = people_from_summaries(merge(wanted), crosswalk)
-            people = people.join(keys, people["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-            docs.commit_changes(batch_id + 1, persons, patient_documents(people, keep_id=True))
+            docs.apply_rows(batch_id + 1, new)
         finally:
-            if persons is not None:
-                persons.unpersist()
             batch.unpersist()
 
     writer = union.writeStream.foreachBatch(emit)
