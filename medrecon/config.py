@@ -75,6 +75,8 @@ FEED_TABLES: dict[str, str] = {
 
 # Placeholder identifier used for unidentified admissions.
 PLACEHOLDER_IPP = "999999999"
+# Identifiers known to carry a large share of rows; identifier joins spread their rows.
+HOT_IDS: tuple[int, ...] = (int(PLACEHOLDER_IPP),)
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medrecon.config import OPEN_ENDED_VALIDITY
+from medrecon.config import HOT_IDS, OPEN_ENDED_VALIDITY
 from medrecon.functions import default_given_names
 
 SURVIVOR_COLUMNS = (
@@ -27,31 +29,45 @@ def build_crosswalk(registry: DataFrame) -> DataFrame:
     )
 
 
-# Buckets over which rows without a readable id are spread in identifier joins.
-NULL_ID_SPREAD = 64
+# Buckets over which rows of a hot identifier (or without a readable id) are spread.
+HOT_ID_SPREAD = 64
 
 
-def resolve_identifiers(df: DataFrame, crosswalk: DataFrame, id_col: str = "ipp") -> DataFrame:
+def resolve_identifiers(
+    df: DataFrame,
+    crosswalk: DataFrame,
+    id_col: str = "ipp",
+    hot_ids: Sequence[int] = HOT_IDS,
+    spread: int = HOT_ID_SPREAD,
+) -> DataFrame:
     """Adds ``patient_id`` and ``is_deprecated`` to cleaned rows through the crosswalk.
 
     A row appears once per crosswalk row of its id; an unregistered id maps to itself with a
     null flag, and a null id keeps a null ``patient_id``.  This is a left equi-join, so Spark
-    picks a broadcast or a sort-merge join from the crosswalk's measured size.  Rows without
-    a readable id can never match, and they may be numerous, so they carry a second join key
-    (a hash of the row, never zero) that spreads them over many partitions instead of one;
-    adaptive execution splits partitions made hot by a placeholder id.
+    picks a broadcast or a sort-merge join from the crosswalk's measured size.
+
+    Skew: the join key is the id plus a spread bucket.  Rows of the known hot ids (the
+    placeholder for unidentified admissions) take a bucket from a hash of the whole row and
+    their few crosswalk rows are copied once per bucket, so those rows spread over
+    ``spread`` partitions; rows without a readable id, which can match nothing, are spread
+    the same way.  Every other row has bucket 0.  Adaptive execution still splits partitions
+    made hot by ids not on the list.
     """
+    hot = F.col(id_col).isin(*hot_ids) if hot_ids else F.lit(False)
+    row_bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    keyed = df.withColumn(
+        "_spread",
+        F.when(F.col(id_col).isNull() | hot, row_bucket).otherwise(F.lit(0)).cast("int"),
+    )
+    cw_hot = F.col("source_ipp").isin(*hot_ids) if hot_ids else F.lit(False)
     cw = crosswalk.where(F.col("source_ipp").isNotNull()).select(
         F.col("source_ipp"),
-        F.lit(0).alias("_cw_spread"),
+        F.explode(
+            F.when(cw_hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_cw_spread"),
         F.col("patient_id").alias("_target"),
         F.col("is_deprecated").alias("_retired"),
     )
-    spread = F.when(
-        F.col(id_col).isNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_ID_SPREAD)) + 1,
-    ).otherwise(F.lit(0))
-    keyed = df.withColumn("_spread", spread.cast("int"))
     joined = keyed.join(
         cw,
         (keyed[id_col] == cw["source_ipp"]) & (keyed["_spread"] == cw["_cw_spread"]),
