@@ -96,24 +96,26 @@ def shared_addresses(consolidated: DataFrame) -> DataFrame:
 
 
 def survivor_conflicts(resolved_patients: DataFrame, consolidated: DataFrame) -> DataFrame:
-    """Documented people whose records disagree on surname, birth date, sex or death date."""
+    """Documented people whose records disagree on surname, birth date, sex or death date.
+
+    Distinct values are counted per person and field first (the partial aggregation absorbs
+    a person with very many records); only the per-person counts meet the documented people.
+    """
     fields = ("nom_naissance", "date_naissance", "sexe", "date_deces")
-    ids = consolidated.select(F.col("patient_id").alias("pid"))
-    rows = resolved_patients.join(
-        ids, resolved_patients["patient_id"].eqNullSafe(ids["pid"]), "left_semi"
-    )
-    distinct = rows.select(
+    values = resolved_patients.select(
         "patient_id",
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
         ).alias("e"),
     ).select("patient_id", "e.field", "e.value")
-    return (
-        distinct.where(F.col("value").isNotNull())
+    counts = (
+        values.where(F.col("value").isNotNull())
         .groupBy("patient_id", "field")
         .agg(F.count_distinct("value").alias("distinct_values"))
         .where(F.col("distinct_values") >= 2)
     )
+    ids = consolidated.select(F.col("patient_id").alias("pid"))
+    return counts.join(ids, counts["patient_id"].eqNullSafe(ids["pid"]), "left_semi")
 
 
 def opt_out_conflicts(resolved_opt_outs: DataFrame) -> DataFrame:
@@ -132,7 +134,11 @@ def opt_out_conflicts(resolved_opt_outs: DataFrame) -> DataFrame:
 def activity_after_death(
     consolidated: DataFrame, resolved_opt_outs: DataFrame, resolved_addresses: DataFrame
 ) -> DataFrame:
-    """Opt-out decisions and addresses dated after the person's documented death."""
+    """Opt-out decisions and addresses dated after the person's documented death.
+
+    Rows are first counted per person, feed and date, so a person with very many rows
+    reaches the join with the deceased as one row per distinct date.
+    """
     deaths = consolidated.where(
         F.col("date_deces").isNotNull() & F.col("patient_id").isNotNull()
     ).select("patient_id", "date_deces")
@@ -142,12 +148,17 @@ def activity_after_death(
     a = resolved_addresses.select(
         "patient_id", F.col("date_debut").alias("d"), F.lit("addresses").alias("feed")
     )
-    events = o.unionByName(a).where(F.col("d").isNotNull())
+    per_date = (
+        o.unionByName(a)
+        .where(F.col("d").isNotNull() & F.col("patient_id").isNotNull())
+        .groupBy("patient_id", "feed", "d")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        events.join(deaths, "patient_id")
+        per_date.join(deaths, "patient_id")
         .where(F.col("d") > F.col("date_deces"))
         .groupBy("patient_id", "feed")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("n").cast("long").alias("rows"))
     )
 
 

@@ -142,11 +142,12 @@ def retired_id_usage(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(r.opt_outs.select(F.lit("opt_outs").alias("feed"), "is_deprecated", "delivery_id"))
         .where(F.col("is_deprecated"))
     )
+    per_delivery = rows.groupBy("feed", "delivery_id").agg(F.count(F.lit(1)).alias("n"))
     d = L.deliveries.select("delivery_id", "site")
     return (
-        rows.join(d, "delivery_id", "left")
+        per_delivery.join(d, "delivery_id", "left")
         .groupBy("site", "feed")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("n").cast("long").alias("rows"))
     )
 
 
