@@ -165,10 +165,10 @@ def activity_after_death(
 def site_contribution(tagged: DataFrame) -> DataFrame:
     """Rows and distinct people per site and feed.
 
-    ``tagged`` holds ``site, feed, patient_id`` for every feed row.
+    ``tagged`` holds ``site, feed, patient_id, rows`` (rows per delivery and person).
     """
     return tagged.groupBy("site", "feed").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("patient_id").alias("persons")
+        F.sum("rows").cast("long").alias("rows"), F.count_distinct("patient_id").alias("persons")
     )
 
 

@@ -420,59 +420,54 @@ def code_vocabulary_report(raw: Mapping[str, DataFrame], code_map: DataFrame) ->
     return joined.select("vocabulary", "raw_value", code.alias("code"), "rows")
 
 
-def feed_rows_with_delivery(
-    raw: Mapping[str, DataFrame], deliveries: DataFrame
-) -> dict[str, DataFrame]:
-    """Each feed table with ``site`` and ``feed`` of its delivery (null when unknown).
+def site_quality_scorecard(raw: Mapping[str, DataFrame], deliveries: DataFrame) -> DataFrame:
+    """Per sending site: rows, unreadable ids, dates and codes, and exact repeats.
 
-    ``deliveries`` has one row per delivered file; Spark broadcasts it when its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    Every measure is first summed per delivery: a row's identity includes its delivery, so
+    exact repeats never span deliveries and the per-delivery surplus adds up to the site's.
+    Only the per-delivery sums (one row per delivery and table) meet the deliveries table.
     """
-    d = deliveries.select("delivery_id", "site", "feed")
-    return {t: df.join(d, "delivery_id", "left") for t, df in raw.items()}
-
-
-def site_quality_scorecard(raw: Mapping[str, DataFrame], deliveries: DataFrame) -> DataFrame:
-    """Per sending site: rows, unreadable ids, dates and codes, and exact repeats."""
-    with_site = feed_rows_with_delivery(raw, deliveries)
     code_kinds = {"sex", "status", "opt_out"}
-    per_row = None
-    surplus = None
-    for table, df in with_site.items():
+    per_delivery = None
+    for table, df in raw.items():
         kinds = CHECKED_COLUMNS[table]
         bad_dates = [unreadable(k, F.col(c)).cast("long") for c, k in kinds.items() if k == "date"]
         bad_codes = [
             unreadable(k, F.col(c)).cast("long") for c, k in kinds.items() if k in code_kinds
         ]
-        part = df.select(
-            "site",
+        measures = df.select(
+            "delivery_id",
             parse_identifier(F.col("ipp")).isNull().cast("long").alias("bad_id"),
-            (sum(bad_dates[1:], bad_dates[0]) if bad_dates else F.lit(0)).alias("bad_dates"),
+            (sum(bad_dates[1:], bad_dates[0]) if bad_dates else F.lit(0)).cast("long").alias("bad_dates"),
             (sum(bad_codes[1:], bad_codes[0]) if bad_codes else F.lit(0)).cast("long").alias("bad_codes"),
+        ).groupBy("delivery_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("bad_id").alias("bad_id_rows"),
+            F.sum("bad_dates").alias("bad_date_values"),
+            F.sum("bad_codes").alias("unknown_code_values"),
+            F.lit(0).cast("long").alias("surplus_rows"),
         )
-        per_row = part if per_row is None else per_row.unionByName(part)
-        cols = [c for c in raw[table].columns]
-        rep = (
-            df.groupBy("site", *cols)
+        repeats = (
+            df.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("site")
-            .agg(F.sum(F.col("n") - 1).alias("surplus_rows"))
+            .where(F.col("n") > 1)
+            .groupBy("delivery_id")
+            .agg(
+                F.lit(0).cast("long").alias("rows"),
+                F.lit(0).cast("long").alias("bad_id_rows"),
+                F.lit(0).cast("long").alias("bad_date_values"),
+                F.lit(0).cast("long").alias("unknown_code_values"),
+                F.sum(F.col("n") - 1).alias("surplus_rows"),
+            )
         )
-        surplus = rep if surplus is None else surplus.unionByName(rep)
-    totals = per_row.groupBy("site").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("bad_id").alias("bad_id_rows"),
-        F.sum("bad_dates").alias("bad_date_values"),
-        F.sum("bad_codes").alias("unknown_code_values"),
-    )
-    surplus = surplus.groupBy("site").agg(F.sum("surplus_rows").alias("surplus_rows"))
-    return totals.join(surplus, totals["site"].eqNullSafe(surplus["site"]), "left").select(
-        totals["site"],
-        "rows",
-        "bad_id_rows",
-        "bad_date_values",
-        "unknown_code_values",
-        F.coalesce(F.col("surplus_rows"), F.lit(0)).cast("long").alias("surplus_rows"),
+        for part in (measures, repeats):
+            per_delivery = part if per_delivery is None else per_delivery.unionByName(part)
+    d = deliveries.select("delivery_id", "site")
+    measures = ["rows", "bad_id_rows", "bad_date_values", "unknown_code_values", "surplus_rows"]
+    return (
+        per_delivery.join(d, "delivery_id", "left")
+        .groupBy("site")
+        .agg(*[F.sum(m).cast("long").alias(m) for m in measures])
     )
 
 

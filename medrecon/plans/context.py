@@ -85,9 +85,12 @@ class Layers:
         return I.pick_survivors(self.resolved.patients)
 
     def tagged_rows(self) -> DataFrame:
-        """``site, feed, patient_id`` for every row of the four feed tables.
+        """``site, feed, patient_id, rows``: rows of the four feed tables per delivery site,
+        feed and resolved person.
 
-        Site and feed come from the row's delivery; registry rows resolve by their own id.
+        Rows are counted per (delivery, person) before meeting the deliveries table, so the
+        join sees one row per pair instead of one per feed row.  Site and feed come from the
+        delivery; registry rows resolve by their own id.
         """
         d = self.deliveries.select("delivery_id", "site", "feed")
         parts = [
@@ -101,5 +104,6 @@ class Layers:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        return rows.join(d, "delivery_id", "left").select("site", "feed", "patient_id")
+        counted = rows.groupBy("delivery_id", "patient_id").agg(F.count(F.lit(1)).alias("rows"))
+        return counted.join(d, "delivery_id", "left").select("site", "feed", "patient_id", "rows")
 
