@@ -80,30 +80,6 @@ def affected_persons(before: Cleaned, new: Cleaned) -> DataFrame:
     )
 
 
-def documents_of(everything: Cleaned, persons: DataFrame) -> DataFrame:
-    """Documents (``patient_id, json``) of ``persons``, consolidated from their rows only."""
-    cw = build_crosswalk(everything.registry)
-    keys = persons.select(F.col("patient_id").alias("pid"))
-    sources = (
-        cw.join(keys, cw["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-        .select(F.col("source_ipp").alias("ipp"))
-        .unionByName(keys.select(F.col("pid").alias("ipp")))
-        .distinct()
-    )
-
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(sources, df["ipp"].eqNullSafe(sources["ipp"]), "left_semi")
-
-    subset = Cleaned(
-        patients=only(everything.patients),
-        addresses=only(everything.addresses),
-        registry=everything.registry,
-        opt_outs=only(everything.opt_outs),
-    )
-    docs = patient_documents(consolidate(resolve_all(subset, cw)), keep_id=True)
-    return docs.join(keys, docs["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-
-
 def documents_from_summaries(
     summaries: DataFrame, crosswalk: DataFrame, persons: DataFrame
 ) -> DataFrame:
@@ -286,26 +262,6 @@ class DocumentStore:
             return None
         return self.apply_rows(last + 1, clean_window(layers, since, applied_before), applied_before)
 
-    def apply(
-        self,
-        version: int,
-        before: Cleaned,
-        new: Cleaned,
-        everything: Cleaned,
-        applied_before: str | None = None,
-    ) -> int | None:
-        """Commits ``version`` from full row sets: the document changes that ``new`` rows
-        cause on top of ``before`` (``everything`` is both), consolidating the affected
-        people from their rows."""
-        persons = affected_persons(before, new).persist()
-        try:
-            if persons.isEmpty():
-                return None
-            fresh = documents_of(everything, persons)
-            return self.commit_changes(version, persons, fresh, applied_before)
-        finally:
-            persons.unpersist()
-
     def commit_changes(
         self,
         version: int,
