@@ -511,24 +511,45 @@ def delivery_reconciliation(
     )
 
 
-def late_deliveries(deliveries: DataFrame) -> DataFrame:
+# Delivery ids per block of the suffix scan in late_deliveries; ids are unique, so this
+# bounds the rows of every window partition.
+DELIVERY_BLOCK = 4096
+
+
+def late_deliveries(deliveries: DataFrame, block: int = DELIVERY_BLOCK) -> DataFrame:
     """Deliveries received after a later-numbered delivery of the same feed and form.
 
-    A window over each (feed, storage form) ordered by id gives the earliest arrival among
-    later-numbered deliveries; the table has one row per file, not per record.
+    For each delivery this needs the earliest arrival among higher ids of its group, a
+    suffix minimum.  Ids are cut into blocks of ``block`` consecutive values: a window
+    inside each block gives the minimum over later ids of the same block, and a window over
+    the per-block minima (one row per block) gives the minimum over later blocks.
     """
     from pyspark.sql import Window
 
-    later = (
-        Window.partitionBy("feed", "stored_as")
+    group = ["feed", "stored_as"]
+    d = deliveries.select(
+        *group, "delivery_id", "received_at",
+        F.floor(F.col("delivery_id") / F.lit(block)).alias("_block"),
+    )
+    in_block = (
+        Window.partitionBy(*group, "_block")
         .orderBy(F.col("delivery_id").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    d = deliveries.withColumn("first_later", F.min("received_at").over(later))
-    return d.where(F.col("first_later") < F.col("received_at")).select(
+    d = d.withColumn("_later_here", F.min("received_at").over(in_block))
+    blocks = d.groupBy(*group, "_block").agg(F.min("received_at").alias("_block_min"))
+    later_blocks = (
+        Window.partitionBy(*group)
+        .orderBy(F.col("_block").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = blocks.select(
+        *group, "_block", F.min("_block_min").over(later_blocks).alias("_later_blocks")
+    )
+    joined = d.join(blocks, [*group, "_block"])
+    first_later = F.least(F.col("_later_here"), F.col("_later_blocks"))
+    return joined.where(first_later < F.col("received_at")).select(
         "delivery_id",
         "feed",
-        F.timestamp_diff("SECOND", F.col("first_later"), F.col("received_at"))
-        .cast("long")
-        .alias("late_by_seconds"),
+        F.timestamp_diff("SECOND", first_later, F.col("received_at")).cast("long").alias("late_by_seconds"),
     )

@@ -42,3 +42,24 @@ def test_report_matches_reference_sql(spark, root, con, name):
     want = as_multiset(con.sql(getattr(reports_sql, name.upper() + "_SQL")).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 4096])
+def test_late_deliveries_any_block_size(spark, block):
+    import datetime
+
+    from medrecon.operators.quality import late_deliveries
+
+    t = datetime.datetime(2024, 1, 1)
+    # Made-up deliveries: ids out of arrival order within and across blocks, two groups.
+    rows = [(i, "patients", "parsed", t + datetime.timedelta(seconds=s))
+            for i, s in [(1, 50), (2, 10), (3, 70), (4, 20), (5, 90), (6, 5), (9, 1)]]
+    rows += [(7, "adresses", "parsed", t), (8, "adresses", "parsed", t + datetime.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "delivery_id long, feed string, stored_as string, received_at timestamp_ntz")
+    got = sorted(tuple(r) for r in late_deliveries(df, block).collect())
+    want = []
+    for i, f, st, r in rows:
+        later = [r2 for i2, f2, st2, r2 in rows if f2 == f and st2 == st and i2 > i]
+        if later and min(later) < r:
+            want.append((i, f, int((r - min(later)).total_seconds())))
+    assert got == sorted(want)
