@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,13 +36,22 @@ class Resolved:
     opt_outs: DataFrame
 
 
-def resolve_all(cleaned: Cleaned, crosswalk: DataFrame | None = None) -> Resolved:
-    """Resolves the three child feeds through one crosswalk (one hop by default)."""
+def resolve_all(
+    cleaned: Cleaned,
+    crosswalk: DataFrame | None = None,
+    hot_ids: Sequence[int] | None = None,
+) -> Resolved:
+    """Resolves the three child feeds through one crosswalk (one hop by default).
+
+    ``hot_ids`` replaces the configured list of identifiers whose rows are spread in the
+    joins, for example with :func:`~medrecon.operators.identity.frequent_ids` of a feed.
+    """
     cw = build_crosswalk(cleaned.registry) if crosswalk is None else crosswalk
+    extra = {} if hot_ids is None else {"hot_ids": tuple(hot_ids)}
     return Resolved(
-        patients=resolve_identifiers(cleaned.patients, cw),
-        addresses=resolve_identifiers(cleaned.addresses, cw),
-        opt_outs=resolve_identifiers(cleaned.opt_outs, cw),
+        patients=resolve_identifiers(cleaned.patients, cw, **extra),
+        addresses=resolve_identifiers(cleaned.addresses, cw, **extra),
+        opt_outs=resolve_identifiers(cleaned.opt_outs, cw, **extra),
     )
 
 

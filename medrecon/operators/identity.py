@@ -81,6 +81,20 @@ def resolve_identifiers(
     ).drop("source_ipp", "_cw_spread", "_spread", "_target", "_retired")
 
 
+def frequent_ids(df: DataFrame, min_share: float = 0.01, id_col: str = "ipp") -> list[int]:
+    """Identifiers holding at least ``min_share`` of the rows of ``df``.
+
+    At most ``1 / min_share`` ids can qualify, so the list brought to the driver is bounded
+    whatever the data size; the row count is a scalar subquery and the per-id counts a
+    partial aggregation.  Feeding the result to :func:`resolve_identifiers` as ``hot_ids``
+    spreads those ids when they are not known in advance.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.where(F.col("n") >= F.lit(min_share) * total).select(id_col)
+    return [r[0] for r in hot.limit(int(1 / min_share) + 1).collect()]
+
+
 def survivor_order() -> list:
     """Total order in which a person's records compete: registered-active ids first (null
     status, then false, then true), then the latest validity end with open-ended records

@@ -32,3 +32,22 @@ def test_spread_join_equals_plain_join(spark, spread):
     got = resolve_identifiers(df, cw, hot_ids=(999999999,), spread=spread)
     rows = sorted((tuple(r) for r in got.select("ipp", "payload", "patient_id", "is_deprecated").collect()), key=repr)
     assert rows == brute(ROWS, CROSSWALK)
+
+
+def test_frequent_ids_find_the_placeholder(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from medrecon.operators.consolidate import resolve_all
+    from medrecon.operators.identity import frequent_ids
+    from medrecon.plans.context import Layers
+
+    layers = Layers(spark, sf001)
+    hot = frequent_ids(layers.cleaned.addresses, 0.01)
+    assert 999999999 in hot and len(hot) <= 100
+    spread = resolve_all(layers.cleaned, hot_ids=hot).addresses
+    plain = resolve_all(layers.cleaned, hot_ids=()).addresses
+    cols = ["ipp", "ligne_adresse", "patient_id", "is_deprecated"]
+    assert sorted(map(tuple, spread.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, plain.select(*cols).collect()), key=repr
+    )
+    assert spread.where(F.col("ipp") == 999999999).count() > 0
