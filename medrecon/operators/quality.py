@@ -327,10 +327,17 @@ def fhir_document_checks(documents: DataFrame) -> DataFrame:
         "address:array<struct<line:string>>>"
     )
     doc = F.from_json(F.col("json"), schema)
-    # A line written as an array parses back as its JSON text, which starts with '['.
+    # Read as text, any line comes back non-null; read as an array, a line written as a
+    # string comes back null.  The pair tells the two forms apart exactly.
+    as_arrays = F.from_json(
+        F.col("json"), "struct<address:array<struct<line:array<string>>>>"
+    )["address"]
+    pairs = F.arrays_zip(
+        F.coalesce(doc["address"], F.array().cast("array<struct<line:string>>")).alias("t"),
+        F.coalesce(as_arrays, F.array().cast("array<struct<line:array<string>>>")).alias("a"),
+    )
     line_is_string = F.exists(
-        F.coalesce(doc["address"], F.array().cast("array<struct<line:string>>")),
-        lambda a: a["line"].isNotNull() & ~F.trim(a["line"]).startswith("["),
+        pairs, lambda p: p["t"]["line"].isNotNull() & p["a"]["line"].isNull()
     )
     family = doc["name"][0]["family"]
     rules = [

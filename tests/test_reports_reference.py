@@ -63,3 +63,25 @@ def test_late_deliveries_any_block_size(spark, block):
         if later and min(later) < r:
             want.append((i, f, int((r - min(later)).total_seconds())))
     assert got == sorted(want)
+
+
+def test_document_checks_tell_line_forms_apart(spark, data_dir):
+    from medrecon.operators.quality import fhir_document_checks
+    from medrecon.plans import core
+
+    # Made-up documents: a string line that starts with a bracket, an array line, and
+    # documents breaking each other rule once.
+    docs = spark.createDataFrame(
+        [('{"id":"1","address":[{"line":"[12] rue"},{"line":["x"]}]}',),
+         ('{"id":"2","address":[{"line":["a"]}]}',),
+         ('{"address":[{"postalCode":"1"}],"name":[{"family":"","given":["UNKNOWN"]}],"gender":"unknown"}',),
+         ('{"id":"3","active":true,"deceasedDateTime":"2020-01-01"}',)],
+        "json string",
+    )
+    assert dict(tuple(r) for r in fhir_document_checks(docs).collect()) == {
+        "missing_id": 1, "empty_family": 1, "unknown_gender": 1, "deceased_but_active": 1,
+        "address_line_not_array": 1, "given_placeholder": 1,
+    }
+    strict = core.export_fhir_patients_strict(spark, os.path.join(data_dir, "sf0.01"))
+    counts = dict(tuple(r) for r in fhir_document_checks(strict).collect())
+    assert counts["address_line_not_array"] == 0
