@@ -206,3 +206,38 @@ def test_random_files_match_csv_module(spark, seed):
         got = parse_feed_files(lines_df, deliveries, "patients", ["ipp", "nom", "note"], block)
         got = sorted((tuple(r) for r in got.drop("delivery_id").collect()), key=repr)
         assert got == want, block
+
+
+def test_rejected_files_are_reported_and_not_landed(spark, tmp_path):
+    import datetime
+
+    import pyarrow as pa
+
+    from medrecon.plans import staged
+
+    # Made-up tables: one good and one bad raw patient file, empty parsed feeds.
+    t = datetime.datetime(2024, 1, 1)
+    pq.write_table(pa.table({
+        "file_name": ["good.csv", "good.csv", "bad.csv", "bad.csv"],
+        "line_no": [1, 2, 1, 2],
+        "line": ["ipp,nom_naissance,nom_usuel,prenoms,date_naissance,sexe,date_deces,date_fin_validite,",
+                 "1,dupont,,,,,,,", "nom_naissance,prenoms", "martin,"],
+        "delivery_id": [1, 1, 2, 2],
+    }), tmp_path / "feed_lines.parquet")
+    pq.write_table(pa.table({
+        "delivery_id": [1, 2], "feed": ["patients", "patients"], "site": ["S1", "S2"],
+        "file_name": ["good.csv", "bad.csv"], "received_at": [t, t], "declared_rows": [1, 1],
+        "stored_as": ["raw_lines", "raw_lines"],
+    }), tmp_path / "deliveries.parquet")
+    for table, cols in [("patient_feed", FEED_COLUMNS["patients"]), ("address_feed", FEED_COLUMNS["adresses"]),
+                        ("ipp_registry", FEED_COLUMNS["identifiants_ipp"]),
+                        ("optout_feed", FEED_COLUMNS["opposition_recherche"])]:
+        data = {c: pa.array([], pa.string()) for c in cols}
+        data["delivery_id"] = pa.array([], pa.int64())
+        data["received_at"] = pa.array([], pa.timestamp("us"))
+        pq.write_table(pa.table(data), tmp_path / f"{table}.parquet")
+    root = str(tmp_path)
+    rejected = staged.rejected_files(spark, root).collect()
+    assert [(r["file_name"], r["missing"]) for r in rejected] == [("bad.csv", ["date_deces", "date_fin_validite", "date_naissance", "ipp", "nom_usuel", "sexe"])]
+    landed = staged.landing_table(spark, root, "patients").collect()
+    assert [(r["ipp"], r["nom_naissance"]) for r in landed] == [("1", "dupont")]
