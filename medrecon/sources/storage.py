@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,28 +27,43 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which the cluster shares between executors.
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which the cluster shares.
 
-    When the session names none (a local run), a fresh local folder is made and set as the
-    checkpoint folder, so later calls agree on it.
+    A session that runs in one process may name none: a fresh local folder is then made and
+    set, so later calls agree on it.  On a cluster that folder would be invisible to the
+    executors, so a session without shared storage fails here.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current is None:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="medrecon-"))
-        current = spark.sparkContext.getCheckpointDir()
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if folder is None:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder that the driver and all executors share"
+                )
+            folder = tempfile.mkdtemp(prefix="medrecon-")
+        context.setCheckpointDir(folder)
+        current = context.getCheckpointDir()
     return current.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once to the session's checkpoint folder (reliable storage) and returns a
     DataFrame reading it, so a table reused by several branches of a plan is computed once
-    and lost executors do not force recomputation.  Without a checkpoint folder the plan is
-    returned unchanged."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+    and lost executors do not force recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder under the checkpoint folder and reads it back:
+    like ``materialize``, but compressed and with column pruning for later readers."""
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
