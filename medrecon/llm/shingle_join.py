@@ -7,7 +7,7 @@ segments or a few more; by the pigeonhole principle a linked pair agrees on a wh
 A segment's set positions are XOR-ed into one 64-bit key, and documents join on those keys.
 
 Groups of near copies are large, so their pairs are never listed.  First every document is
-compared with two members of its keys and links that hold merge into components.  After that,
+compared with a few members of its keys, and links that hold merge into components.  After that,
 only documents outside the largest component of a key still need comparing with the others.
 Most of those pairs fall to a folded sketch of 512 bits, whose Hamming distance also bounds the
 difference; the rest are verified on the whole shingle sets.
@@ -160,7 +160,14 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "shingle-sets",
     )
 
-    leaders = shared.groupBy("name").agg(F.array(F.min("low"), F.max("high")).alias("met"))
+    # The member whose keys are the most common is closest to the others of its group.
+    weight = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("name").agg(F.sum("n").alias("n"))
+    central = shared.select("key", "name").join(weight, "name").groupBy("key").agg(F.max(F.struct("n", "name")).alias("c"))
+    leaders = (
+        shared.join(central, "key")
+        .groupBy("name")
+        .agg(F.array(F.max("c")["name"], F.min("low"), F.max("high")).alias("met"))
+    )
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     first = leaders.select("name", F.explode("met").alias("met")).select(*ordered("name", "met")).where("a < b").distinct()
     links = stored(_verified(first, sets, percent), "links")
