@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a bitmap (4 MB).
-BITS = 1 << 25
+#: Bits of a bitmap (8 MB).
+BITS = 1 << 26
 
 
 def bitmap(values: DataFrame, column: str) -> np.ndarray:

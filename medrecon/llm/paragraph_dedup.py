@@ -23,8 +23,8 @@ from medrecon.sources.storage import stored
 
 #: Words of a shingle; words on either side among which a paragraph's border has the least hash.
 SHINGLE, REACH = 5, 4
-#: Bands of one MinHash value each: 1 - (1 - 0.8)**3 = 99 % of the pairs at 0.8 share one.
-BANDS = 3
+#: Bands of one MinHash value each: 1 - (1 - 0.8)**2 = 96 % of the pairs at 0.8 share one.
+BANDS = 2
 #: A passage of 51 words loses up to two incomplete paragraphs, so this much has to repeat.
 LEAST_WORDS = 24
 
@@ -82,14 +82,13 @@ def _shared_paragraphs(wanted: np.ndarray):
                 words = split_words(piece.column("text"))
                 if not len(words.hashes):
                     continue
-                begins, ends, name, keys, every = _signed(words)
+                begins, ends, name, keys, _ = _signed(words)
                 hit = contains(wanted, keys.ravel()).reshape(keys.shape).any(1)
                 begins, ends, name, keys = begins[hit], ends[hit], name[hit], keys[hit]
                 row = np.searchsorted(words.rows, begins, side="right") - 1
                 first = words.rows[row]
                 letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
                 origin = words.bounds[row]
-                sets = [np.unique(x[x != 0]) for x in (every[a:b] for a, b in zip(begins, ends, strict=True))]
                 columns = [piece.column(c).take(pa.array(row)) for c in ("row", "doc_id")]
                 columns += [pa.array(x) for x in (begins - first, ends - first)]
                 columns += [
@@ -97,14 +96,31 @@ def _shared_paragraphs(wanted: np.ndarray):
                     pa.array(letters[words.ends[ends - 1]] - letters[origin]),
                     pa.array(name.view(np.int64)),
                     lists(keys.ravel(), [BANDS] * len(keys)),
-                    lists(np.concatenate([np.zeros(0, np.uint64), *sets]), list(map(len, sets))),
                 ]
-                names = ["row", "doc_id", "first_word", "end_word", "start", "end", "name", "keys", "found"]
+                names = ["row", "doc_id", "first_word", "end_word", "start", "end", "name", "keys"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return shared
 
 
+def _shingle_sets(wanted: np.ndarray):
+    """Shingles of the paragraphs whose names are wanted."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                words = split_words(piece.column("text"))
+                if len(words.hashes):
+                    begins, ends, name, _, every = _signed(words)
+                    _, once = np.unique(name, return_index=True)
+                    once = once[contains(wanted, name[once])]
+                    found = [np.unique(x[x != 0]) for x in (every[begins[i] : ends[i]] for i in once)]
+                    found_lists = lists(np.concatenate([np.zeros(0, np.uint64), *found]), list(map(len, found)))
+                    yield pa.RecordBatch.from_arrays([pa.array(name[once].view(np.int64)), found_lists], ["name", "found"])
+
+    return sets
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds as well.
 
@@ -122,20 +138,29 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             _shared_paragraphs(wanted),
             f"row long, doc_id {kind}, first_word long, end_word long, start long, end long, name long, "
-            "keys array<long>, found array<long>",
+            "keys array<long>",
         ),
         "shared-paragraphs",
     )
     keyed = pieces.select("name", F.explode("keys").alias("key")).distinct()
     leaders = keyed.groupBy("key").agg(F.min("name").alias("other"), F.max("name").alias("most")).where("other < most")
-    pairs = keyed.join(leaders, "key").where("name <> other").select("name", "other").distinct()
-    sets = pieces.groupBy("name").agg(F.first("found").alias("found"))
+    # Exact copies have one name; only pairs of different names need their shingles.
+    pairs = stored(
+        keyed.join(leaders, "key").where("name <> other").select("name", "other").distinct(), "paragraph-pairs"
+    )
+    compared = bitmap(pairs.select(F.explode(F.array("name", "other")).alias("name")), "name")
+    sets = (
+        texts.select("text")
+        .mapInArrow(_shingle_sets(compared), "name long, found array<long>")
+        .groupBy("name")
+        .agg(F.first("found").alias("found"))
+    )
     others = sets.select(F.col("name").alias("other"), F.col("found").alias("other_found"))
     shared = F.size(F.array_intersect("found", "other_found"))
     union = F.size("found") + F.size("other_found") - shared
     links = pairs.join(sets, "name").join(others, "other").where(shared >= union * similarity)
     groups = connected_components(links.select(F.col("name").alias("a"), F.col("other").alias("b")))
-    placed = pieces.drop("keys", "found").join(groups, F.col("name") == F.col("node"), "left")
+    placed = pieces.drop("keys").join(groups, F.col("name") == F.col("node"), "left")
     placed = placed.withColumn("part", F.coalesce("component", "name")).drop("name", "node", "component")
     kept = placed.groupBy("part").agg(F.min("doc_id").alias("kept_doc_id"))
     repeats = placed.join(kept, "part").where("doc_id <> kept_doc_id")
