@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     stage.add_argument("name", choices=["landing", "cleaning", "consolidation"])
     stage.add_argument("--input")
     stage.add_argument("--dest", required=True)
-    stage.add_argument("--no-resume", action="store_true")
+    stage.add_argument("--resume", action="store_true", help="skip tables that an interrupted run has written")
     csv = sub.add_parser("csv")
     csv.add_argument("--input", required=True)
     csv.add_argument("--dest", required=True)
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.write.mode("overwrite").format(args.format).save(args.output)
     elif args.command == "stage":
-        resume = not args.no_resume
+        resume = args.resume
         if args.name == "landing":
             staged.run_landing(spark, args.input, args.dest, resume)
         elif args.name == "cleaning":

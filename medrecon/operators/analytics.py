@@ -165,7 +165,7 @@ def activity_after_death(
 def site_contribution(tagged: DataFrame) -> DataFrame:
     """Rows and distinct people per site and feed.
 
-    ``tagged`` holds ``site, feed, patient_id, rows`` (rows per delivery and person).
+    ``tagged`` holds ``site, feed, patient_id, rows`` (see ``Layers.tagged_rows``).
     """
     return tagged.groupBy("site", "feed").agg(
         F.sum("rows").cast("long").alias("rows"), F.count_distinct("patient_id").alias("persons")

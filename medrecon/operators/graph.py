@@ -3,7 +3,7 @@
 Both are iterative DataFrame jobs whose number of rounds grows with the logarithm of the
 longest path, not with the data: each round is a join of the current state with itself
 (pointer jumping), followed by one small action that decides whether to go on.  Lineage is
-cut every round through the session's checkpoint folder when one is configured.
+cut every round through the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def merge_edges(registry: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(registry: DataFrame) -> DataFrame:
     """Follows merges to their end: ``ipp, final_id, hops`` for every registered id.
 
     Pointer jumping: every node keeps a pointer and the number of edges it spans; each round
@@ -59,9 +59,7 @@ def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     pending = state.where(~F.col("ptr_done")).count()
     settled = pending == 0
-    for _ in range(max_rounds):
-        if settled:
-            break
+    while not settled:
         nxt = state.select(
             F.col("node").alias("n2"),
             F.col("ptr").alias("ptr2"),
@@ -81,8 +79,6 @@ def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
         # Unresolved nodes stop shrinking only when all of them sit on or before a cycle.
         settled = still == pending or still == 0
         pending = still
-    if not settled:
-        raise RuntimeError(f"merge chains did not settle within {max_rounds} rounds")
     out = state.join(registered, state["node"] == registered["ipp"], "left_semi")
     return out.select(
         F.col("node").alias("ipp"),
@@ -91,7 +87,7 @@ def resolve_chains(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def connected_components(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(registry: DataFrame) -> DataFrame:
     """Clusters of ids linked by any merge, in either direction.
 
     ``ipp, component_id, component_size`` where the component id is its smallest node.
@@ -114,8 +110,7 @@ def connected_components(registry: DataFrame, max_rounds: int = 64) -> DataFrame
     )
     labels = cut_lineage(labels)
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    settled = False
-    for _ in range(max_rounds):
+    while True:
         lb = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         prop = edges.join(lb, edges["b"] == lb["nb"]).groupBy("a").agg(
             F.min("nb_label").alias("m")
@@ -130,11 +125,8 @@ def connected_components(registry: DataFrame, max_rounds: int = 64) -> DataFrame
         labels = cut_lineage(jumped)
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
-            settled = True
             break
         total = new_total
-    if not settled:
-        raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("ipp"), F.col("label").alias("component_id"), "component_size"

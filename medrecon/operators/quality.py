@@ -416,7 +416,7 @@ def code_vocabulary_report(raw: Mapping[str, DataFrame], code_map: DataFrame) ->
         F.col("vocabulary").alias("v"), F.col("raw_value").alias("k"), F.col("code")
     ).dropDuplicates(["v", "k"])
     joined = out.join(
-        F.broadcast(vocab_table),
+        vocab_table,
         (out["vocabulary"] == vocab_table["v"]) & (out["key"] == vocab_table["k"]),
         "left",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +86,11 @@ class Layers:
         return I.pick_survivors(self.resolved.patients)
 
     def tagged_rows(self) -> DataFrame:
-        """``site, feed, patient_id, rows``: rows of the four feed tables per delivery site,
-        feed and resolved person.
+        """``site, feed, patient_id, rows``: what the four feed tables hold per delivery site
+        and feed: its number of rows (with a null person), and each resolved person (with no
+        rows, since a row may resolve to several people).
 
-        Rows are counted per (delivery, person) before meeting the deliveries table, so the
-        join sees one row per pair instead of one per feed row.  Site and feed come from the
+        Rows and people are reduced per delivery before meeting the deliveries table.  Site and feed come from the
         delivery; registry rows resolve by their own id.
         """
         d = self.deliveries.select("delivery_id", "site", "feed")
@@ -104,6 +105,12 @@ class Layers:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        counted = rows.groupBy("delivery_id", "patient_id").agg(F.count(F.lit(1)).alias("rows"))
+        people = rows.distinct().withColumn("rows", F.lit(0).cast("long"))
+        received = functools.reduce(
+            DataFrame.unionByName, [t.select("delivery_id") for t in self.raw.values()]
+        )
+        counted = received.groupBy("delivery_id").agg(
+            F.lit(None).cast("long").alias("patient_id"), F.count(F.lit(1)).alias("rows")
+        ).unionByName(people)
         return counted.join(d, "delivery_id", "left").select("site", "feed", "patient_id", "rows")
 

@@ -5,7 +5,7 @@ The document table is append-only and versioned, like a table format's transacti
 - ``docs/version=<n>/``: the documents that version ``n`` added or replaced, and a
   tombstone (null ``json``) for every person who lost their document;
 - ``versions/version=<n>/``: one row committing version ``n``, the arrival cutoff it
-  covers (rows received before ``applied_before``; null means every row) and whether the
+  covers (rows received before ``applied_before``; null for batches of a stream) and whether the
   version is a ``base``: a full snapshot written by :meth:`DocumentStore.compact`.
 
 Reading the live set starts at the latest base, so its cost is bounded by the snapshot plus
@@ -28,6 +28,8 @@ documents are compared with the stored ones.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -49,6 +51,13 @@ def _window(df: DataFrame, since: str | None, before: str | None) -> DataFrame:
     return df
 
 
+def arrival_end(layers: Layers) -> str | None:
+    """The moment just after the last row arrived, so that a later refresh starts there."""
+    ends = [t.agg(F.max("received_at").alias("t")) for t in layers.raw.values()]
+    last = functools.reduce(DataFrame.unionByName, ends).agg(F.max("t").alias("t"))
+    return last.select((F.col("t") + F.expr("INTERVAL 1 MICROSECOND")).cast("string")).first()[0]
+
+
 def clean_window(layers: Layers, since: str | None, before: str | None) -> Cleaned:
     raw = {n: _window(t, since, before) for n, t in layers.raw.items()}
     return Cleaned(
@@ -117,9 +126,9 @@ class DocumentStore:
         if not exists(self.spark, self._versions):
             return []
         return (
-            self.spark.read.schema("applied_before string, base boolean, version int")
+            self.spark.read.schema("applied_before string, base boolean, batch string, version int")
             .parquet(self._versions)
-            .select("version", "applied_before", "base")
+            .select("version", "applied_before", "base", "batch")
             .distinct()
             .orderBy("version")
             .collect()
@@ -150,7 +159,12 @@ class DocumentStore:
         return latest.where(F.col("d.json").isNotNull()).select("patient_id", F.col("d.json").alias("json"))
 
     def _commit(
-        self, version: int, changes: DataFrame, applied_before: str | None, base: bool = False
+        self,
+        version: int,
+        changes: DataFrame,
+        applied_before: str | None,
+        base: bool = False,
+        batch: str | None = None,
     ) -> None:
         (
             changes.select("patient_id", "json", F.lit(version).alias("version"))
@@ -160,7 +174,8 @@ class DocumentStore:
             .parquet(self._docs)
         )
         marker = self.spark.createDataFrame(
-            [(version, applied_before, base)], "version int, applied_before string, base boolean"
+            [(version, applied_before, base, batch)],
+            "version int, applied_before string, base boolean, batch string",
         )
         (
             marker.write.mode("overwrite")
@@ -199,7 +214,20 @@ class DocumentStore:
         first = max(bases or [0])
         return df.where((F.col("version") >= first) & (F.col("version") <= version)).drop("version")
 
-    def apply_rows(self, version: int, new: Cleaned, applied_before: str | None = None) -> int | None:
+    def apply_batch(self, batch: str, new: Cleaned) -> int | None:
+        """Applies one batch of a stream under the next free version.
+
+        ``batch`` names the stream and its batch; a batch that is replayed after it was
+        committed changes nothing."""
+        rows = self._version_rows()
+        done = [r["version"] for r in rows if r["batch"] == batch]
+        if done:
+            return done[0]
+        return self.apply_rows(rows[-1]["version"] + 1 if rows else 1, new, batch=batch)
+
+    def apply_rows(
+        self, version: int, new: Cleaned, applied_before: str | None = None, batch: str | None = None
+    ) -> int | None:
         """Commits ``version`` for newly arrived cleaned rows.
 
         The rows' summaries and registry rows are stored under ``version`` first; the people
@@ -217,12 +245,14 @@ class DocumentStore:
             crosswalk = build_crosswalk(registry.where(F.col("version") <= version).drop("version"))
             summaries = self._read_summaries(version, summarize(new).schema)
             docs = documents_from_summaries(summaries, crosswalk, persons)
-            return self.commit_changes(version, persons, docs, applied_before)
+            return self.commit_changes(version, persons, docs, applied_before, batch)
         finally:
             persons.unpersist()
 
     def build(self, layers: Layers, applied_before: str | None) -> None:
-        """Writes version 0: every document over rows received before ``applied_before``."""
+        """Writes version 0: every document over rows received before ``applied_before``
+        (null: all rows there are)."""
+        applied_before = applied_before or arrival_end(layers)
         everything = clean_window(layers, None, applied_before)
         self._write_state(0, everything)
         people = people_from_summaries(summarize(everything), build_crosswalk(everything.registry))
@@ -258,7 +288,8 @@ class DocumentStore:
             self.build(layers, applied_before)
             return 0
         last, since = versions[-1]
-        if since is None:
+        applied_before = applied_before or arrival_end(layers)
+        if since is None or applied_before is None or applied_before <= since:
             return None
         return self.apply_rows(last + 1, clean_window(layers, since, applied_before), applied_before)
 
@@ -268,6 +299,7 @@ class DocumentStore:
         persons: DataFrame,
         fresh: DataFrame,
         applied_before: str | None = None,
+        batch: str | None = None,
     ) -> int:
         """Commits ``version`` from the new documents (``patient_id, json``) of ``persons``.
 
@@ -284,7 +316,7 @@ class DocumentStore:
             F.coalesce(F.col("pid"), F.col("patient_id")).alias("patient_id"),
             F.col("new_json").alias("json"),
         )
-        self._commit(version, changes, applied_before)
+        self._commit(version, changes, applied_before, batch=batch)
         return version
 
 

@@ -458,8 +458,13 @@ WITH r AS (
   UNION ALL SELECT delivery_id, patient_id FROM ({resolved_addresses()})
   UNION ALL SELECT delivery_id, patient_id FROM ({resolved_opt_outs()})
   UNION ALL SELECT delivery_id, patient_id FROM ({_resolved(CLEAN_REGISTRY_SQL)}))
-SELECT d.site, d.feed, count(*) AS rows, count(DISTINCT r.patient_id) AS persons
-FROM r LEFT JOIN deliveries d ON r.delivery_id = d.delivery_id
+SELECT d.site, d.feed, sum(n)::BIGINT AS rows, count(DISTINCT r.patient_id) AS persons
+FROM (SELECT delivery_id, patient_id, 0 AS n FROM r
+  UNION ALL SELECT delivery_id, NULL, 1 FROM patient_feed
+  UNION ALL SELECT delivery_id, NULL, 1 FROM address_feed
+  UNION ALL SELECT delivery_id, NULL, 1 FROM ipp_registry
+  UNION ALL SELECT delivery_id, NULL, 1 FROM optout_feed) r
+LEFT JOIN deliveries d ON r.delivery_id = d.delivery_id
 GROUP BY d.site, d.feed
 """
 

@@ -76,7 +76,7 @@ def csv_landing_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return df.select(*cols, F.lit(None).cast("long").alias("delivery_id"))
 
 
-def land_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = True) -> None:
+def land_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = False) -> None:
     """Stage 1 for feeds delivered as CSV files in one folder: write ``landing/<feed>``."""
     _run(
         spark,
@@ -88,7 +88,7 @@ def land_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = T
     )
 
 
-def run_from_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = True) -> DataFrame:
+def run_from_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = False) -> DataFrame:
     """CSV files to documents: landing, cleaning and consolidation; returns the documents."""
     land_csv_files(spark, folder, dest, resume)
     run_cleaning(spark, dest, resume)
@@ -109,7 +109,7 @@ def _run(spark: SparkSession, jobs: Iterable[tuple[str, callable]], resume: bool
             future.result()
 
 
-def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = True) -> None:
+def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = False) -> None:
     """Stage 1: write ``landing/<feed>`` for the four feeds, and ``rejected_files``."""
     jobs = [(f"{dest}/rejected_files", lambda p: write_layer(rejected_files(spark, source), p))]
     jobs += [
@@ -120,7 +120,7 @@ def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = True
 
 
 def run_cleaning(
-    spark: SparkSession, dest: str, resume: bool = True, quarantine: bool = False
+    spark: SparkSession, dest: str, resume: bool = False, quarantine: bool = False
 ) -> None:
     """Stage 2: write ``cleaned/<feed>`` from the landing tables.
 
@@ -160,7 +160,7 @@ def read_cleaned(spark: SparkSession, dest: str) -> Cleaned:
 
 
 def run_consolidation(
-    spark: SparkSession, dest: str, resume: bool = True, options: ExportOptions = ExportOptions()
+    spark: SparkSession, dest: str, resume: bool = False, options: ExportOptions = ExportOptions()
 ) -> None:
     """Stage 3: write the master table, then the documents from it."""
     master = f"{dest}/consolidated/patients"
@@ -180,7 +180,7 @@ def export_documents(
     write_json_lines(patient_documents(consolidated, options), dest)
 
 
-def run_all(spark: SparkSession, source: str, dest: str, resume: bool = True) -> DataFrame:
+def run_all(spark: SparkSession, source: str, dest: str, resume: bool = False) -> DataFrame:
     """Runs the three stages in order and returns the written documents."""
     run_landing(spark, source, dest, resume)
     run_cleaning(spark, dest, resume)

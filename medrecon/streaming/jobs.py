@@ -212,10 +212,10 @@ def patient_documents_stream(
 
     The four streams are unioned into one (each row tagged with its table; columns a feed
     lacks are null).  Each micro-batch is cleaned and applied to the document store as one
-    version (:meth:`~medrecon.plans.incremental.DocumentStore.apply_rows`): the store keeps
+    version (:meth:`~medrecon.plans.incremental.DocumentStore.apply_batch`): the store keeps
     one mergeable summary per identifier and batch plus the registry rows, rebuilds only the
     people the batch can affect from those summaries, and commits their changed documents
-    and tombstones.  A replayed batch rewrites the same version.
+    and tombstones.  A batch replayed after its commit changes nothing.
     """
     union = None
     for table, df in feeds.items():
@@ -236,7 +236,7 @@ def patient_documents_stream(
                 registry=rows_of(batch, "ipp_registry"),
                 opt_outs=rows_of(batch, "optout_feed"),
             )
-            docs.apply_rows(batch_id + 1, new)
+            docs.apply_batch(f"{checkpoint}#{batch_id}", new)
         finally:
             batch.unpersist()
 
