@@ -172,13 +172,21 @@ def site_contribution(tagged: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_persons_per_site(tagged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct people per site with HyperLogLog++ (relative error ``rsd``).
+def approx_distinct_persons_per_site(
+    rows: DataFrame, deliveries: DataFrame, log2_registers: int = 14
+) -> DataFrame:
+    """Estimated distinct people per site with HyperLogLog sketches (relative error about
+    ``1.04 / sqrt(2 ** log2_registers)``, by default 0.8%).
 
-    Sketches merge map-side, so memory per site is fixed whatever the row count.
+    Rows with ``delivery_id, patient_id`` are sketched per delivery where they are read; only
+    sketches are shuffled, joined with the deliveries' sites and merged.
     """
-    return tagged.groupBy("site").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_persons")
+    per_delivery = rows.groupBy("delivery_id").agg(
+        F.hll_sketch_agg("patient_id", log2_registers).alias("sketch")
+    )
+    per_site = per_delivery.join(deliveries.select("delivery_id", "site"), "delivery_id", "left")
+    return per_site.groupBy("site").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_persons")
     )
 
 

@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 from medrecon.config import OPEN_ENDED_VALIDITY
 from medrecon.functions import default_given_names
 from medrecon.operators.consolidate import CONSOLIDATED_COLUMNS, Cleaned
-from medrecon.operators.rollup import ADDRESS_FIELDS, address_entries
+from medrecon.operators.rollup import (
+    ADDRESS_FIELDS,
+    address_entries,
+    first_of_runs,
+    ordered_addresses,
+)
 
 _RECORD = ("nom_naissance", "prenoms", "date_naissance", "sexe", "date_deces")
 
@@ -56,7 +61,7 @@ def summarize(cleaned: Cleaned) -> DataFrame:
     p = cleaned.patients.select("ipp", record_key(cleaned.patients).alias("best"))
     entries = address_entries(cleaned.addresses.withColumn("patient_id", F.col("ipp")))
     a = entries.select(
-        F.col("patient_id").alias("ipp"), F.struct("rank", *ADDRESS_FIELDS).alias("address")
+        F.col("patient_id").alias("ipp"), F.struct(*ADDRESS_FIELDS, "rank").alias("address")
     )
     o = cleaned.opt_outs.select("ipp", F.col("opposition").eqNullSafe("O").alias("yes"))
     rows = p.unionByName(a, allowMissingColumns=True).unionByName(o, allowMissingColumns=True)
@@ -71,7 +76,9 @@ def merge(summaries: DataFrame, key: str = "ipp") -> DataFrame:
     """Merges summary rows that share ``key`` (several batches of one identifier)."""
     return summaries.groupBy(key).agg(
         F.min("best").alias("best"),
-        F.array_distinct(F.flatten(F.collect_list("addresses"))).alias("addresses"),
+        first_of_runs(F.flatten(F.collect_list("addresses")), (*ADDRESS_FIELDS, "rank")).alias(
+            "addresses"
+        ),
         F.bool_or("any_yes").alias("any_yes"),
     )
 
@@ -102,10 +109,6 @@ def people_from_summaries(summaries: DataFrame, crosswalk: DataFrame) -> DataFra
     )
     merged = merge(per_person, "patient_id").where(F.col("best").isNotNull())
     record = F.col("best.key.record")
-    entries = F.sort_array(F.col("addresses"))
-    address = F.array_distinct(
-        F.transform(entries, lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS]))
-    )
     out = merged.select(
         "patient_id",
         record["nom_naissance"].alias("nom_naissance"),
@@ -113,7 +116,7 @@ def people_from_summaries(summaries: DataFrame, crosswalk: DataFrame) -> DataFra
         record["date_naissance"].alias("date_naissance"),
         record["sexe"].alias("sexe"),
         record["date_deces"].alias("date_deces"),
-        F.when(F.size("addresses") > 0, address).alias("address"),
+        F.when(F.size("addresses") > 0, ordered_addresses(F.col("addresses"))).alias("address"),
         F.coalesce(F.col("any_yes"), F.lit(False)).alias("hasOpposition"),
         record["date_deces"].isNull().alias("active"),
     )

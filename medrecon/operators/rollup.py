@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,25 +40,50 @@ def address_entries(resolved_addresses: DataFrame) -> DataFrame:
     )
 
 
+def first_of_runs(entries: Column, fields: Sequence[str]) -> Column:
+    """An array of structs sorted, with only the first of the entries that agree in ``fields``.
+
+    ``fields`` must be the leading ones of the struct, so that such entries are neighbours; the
+    cost is that of the sort, where ``array_distinct`` compares every pair of structs.
+    """
+
+    def key(e):
+        return F.struct(*[e[f].alias(f) for f in fields])
+
+    # The one-element array names the sorted entries, so that they are sorted once.
+    return F.flatten(
+        F.transform(
+            F.array(F.sort_array(entries)),
+            lambda s: F.filter(s, lambda e, i: (i == 0) | ~key(e).eqNullSafe(key(F.get(s, i - 1)))),
+        )
+    )
+
+
+def ordered_addresses(entries: Column) -> Column:
+    """Address entries by rank, then by their fields (nulls first); of entries equal in all five
+    fields only the best-ranked one stays.  Takes structs of the five fields, then ``rank``."""
+    by_rank = F.transform(
+        first_of_runs(entries, ADDRESS_FIELDS),
+        lambda e: F.struct(e["rank"].alias("rank"), *[e[f].alias(f) for f in ADDRESS_FIELDS]),
+    )
+    return F.transform(
+        F.sort_array(by_rank), lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS])
+    )
+
+
 def roll_up_addresses(resolved_addresses: DataFrame) -> DataFrame:
     """Each person's ordered, duplicate-free list of address entries.
 
     One aggregation per person gathers the set of distinct (rank, entry) pairs; its partial
     phase builds the set map-side, so a placeholder id holding a large share of all rows only
-    ships its few distinct addresses through the single shuffle.  The set is then sorted by
-    rank and the five fields (nulls first) and an entry equal in all five fields to an earlier
-    one (the same place under a worse rank) is dropped.  Null ids form one group.
+    ships its few distinct addresses through the single shuffle.  :func:`ordered_addresses`
+    then orders the set and drops places repeated under a worse rank.  Null ids form one group.
     """
     entries = address_entries(resolved_addresses)
     gathered = entries.groupBy("patient_id").agg(
-        F.sort_array(F.collect_set(F.struct("rank", *ADDRESS_FIELDS))).alias("entries")
-    )
-    return gathered.select(
-        "patient_id",
-        F.array_distinct(
-            F.transform("entries", lambda e: F.struct(*[e[f].alias(f) for f in ADDRESS_FIELDS]))
-        ).alias("address"),
+        F.collect_set(F.struct(*ADDRESS_FIELDS, "rank")).alias("entries")
     )
+    return gathered.select("patient_id", ordered_addresses(F.col("entries")).alias("address"))
 
 
 def roll_up_opt_outs(resolved_opt_outs: DataFrame) -> DataFrame:

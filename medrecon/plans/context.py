@@ -85,27 +85,25 @@ class Layers:
         """Each person's kept record before the surname filter."""
         return I.pick_survivors(self.resolved.patients)
 
+    def person_rows(self) -> DataFrame:
+        """``delivery_id, patient_id`` of every row of the four feeds, per person it resolves to.
+        Registry rows resolve by their own id."""
+        registry = I.resolve_identifiers(self.cleaned.registry, self.crosswalk)
+        feeds = (self.resolved.patients, self.resolved.addresses, self.resolved.opt_outs, registry)
+        return functools.reduce(
+            DataFrame.unionByName, [f.select("delivery_id", "patient_id") for f in feeds]
+        )
+
     def tagged_rows(self) -> DataFrame:
         """``site, feed, patient_id, rows``: what the four feed tables hold per delivery site
         and feed: its number of rows (with a null person), and each resolved person (with no
         rows, since a row may resolve to several people).
 
-        Rows and people are reduced per delivery before meeting the deliveries table.  Site and feed come from the
-        delivery; registry rows resolve by their own id.
+        Rows and people are reduced per delivery before meeting the deliveries table, which
+        gives site and feed.
         """
         d = self.deliveries.select("delivery_id", "site", "feed")
-        parts = [
-            self.resolved.patients.select("delivery_id", "patient_id"),
-            self.resolved.addresses.select("delivery_id", "patient_id"),
-            self.resolved.opt_outs.select("delivery_id", "patient_id"),
-            I.resolve_identifiers(self.cleaned.registry, self.crosswalk).select(
-                "delivery_id", "patient_id"
-            ),
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        people = rows.distinct().withColumn("rows", F.lit(0).cast("long"))
+        people = self.person_rows().distinct().withColumn("rows", F.lit(0).cast("long"))
         received = functools.reduce(
             DataFrame.unionByName, [t.select("delivery_id") for t in self.raw.values()]
         )

@@ -322,7 +322,8 @@ def shared_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_persons_per_site(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct people per site, from mergeable sketches."""
-    return A.approx_distinct_persons_per_site(Layers(spark, root).tagged_rows())
+    layers = Layers(spark, root)
+    return A.approx_distinct_persons_per_site(layers.person_rows(), layers.deliveries)
 
 
 def approx_birth_year_quantiles(spark: SparkSession, root: str) -> DataFrame:

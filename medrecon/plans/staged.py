@@ -25,10 +25,10 @@ from medrecon.config import FEED_COLUMNS, FEED_TABLES, ExportOptions
 from medrecon.operators import clean as C
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
 from medrecon.operators.fhir import patient_documents
-from medrecon.sources.csv_lines import parse_feed_files
+from medrecon.sources.csv_lines import parse_feed_files, parse_lines, read_lines
 from medrecon.sources.sinks import write_json_lines, write_layer
 from medrecon.sources.storage import is_complete, new_work_folder
-from medrecon.sources.tables import read_table, scan_csv
+from medrecon.sources.tables import read_table
 
 CLEANERS = {
     "patients": C.clean_patients,
@@ -67,13 +67,12 @@ def rejected_files(spark: SparkSession, source: str) -> DataFrame:
 def csv_landing_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One feed's landing rows from delivered CSV files ``<folder>/<feed>*.csv``.
 
-    Files are read with a header, as text, permissively (short records padded with nulls,
-    surplus fields dropped), with quoted line breaks and doubled quotes; a column missing from
-    the files is null.  Such files carry no delivery id.
+    Every file is mapped by its own header, as text, permissively (short records padded with nulls,
+    surplus fields dropped), with quoted line breaks and doubled quotes; a column missing from a
+    file is null in its rows.  Such files carry no delivery id.
     """
-    df = scan_csv(spark, f"{folder.rstrip('/')}/{feed}*.csv")
-    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS[feed]]
-    return df.select(*cols, F.lit(None).cast("long").alias("delivery_id"))
+    lines = read_lines(spark, f"{folder.rstrip('/')}/{feed}*.csv")
+    return parse_lines(lines, FEED_COLUMNS[feed]).drop("file_name")
 
 
 def land_csv_files(spark: SparkSession, folder: str, dest: str, resume: bool = False) -> None:

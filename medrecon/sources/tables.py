@@ -26,7 +26,8 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Reads delivered CSV files (a file, folder or glob) as all-string columns.
+    """Reads CSV files with one common header (a file, folder or glob) as all-string columns; for
+    files whose columns differ see :func:`medrecon.sources.csv_lines.parse_lines`.
 
     Header on, no type inference, permissive: short records are padded with nulls and surplus
     fields dropped.  Doubled quotes inside quoted fields are unescaped.  ``multiline`` lets

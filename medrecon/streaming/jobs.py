@@ -68,6 +68,10 @@ def clean_patients_stream(
 
 # Opt-out flags ----------------------------------------------------------------------------
 
+#: Columns of the log of opt-out flags, besides its batches.
+FLAGS = "patient_id bigint, hasOpposition boolean"
+
+
 def opt_out_flags_stream(
     opt_outs: DataFrame,
     crosswalk: DataFrame,
@@ -78,40 +82,23 @@ def opt_out_flags_stream(
     """Keeps each person's research opt-out flag as decisions arrive.
 
     Decisions are resolved against the (static) crosswalk; per person, the state store keeps
-    one boolean that turns on at the first ``O`` and never turns off.  A person is emitted
-    when first seen and when the flag turns on, into the ``changes`` log partitioned by
-    batch, so :func:`read_flags` is the latest emission per person.  Only the id and a
-    yes/no column cross into Python.
+    one boolean that turns on at the first ``O`` and never turns off.  New people and flags that
+    turned on go into the ``changes`` log partitioned by batch, so :func:`read_flags` is the
+    latest entry per person.  Decisions are combined before the shuffle, so a person with very many
+    of them reaches the state as one row per input partition.
     """
-
-    def flag_update(key, chunks, state):
-        # Per person: the stored flag turns on at the first yes; only changes are emitted.
-        # Chunks are bounded Arrow batches, so a very active person never has all of their
-        # rows in memory at once.  Nested, so it ships by value and needs only pandas.
-        import pandas as pd
-
-        seen = state.exists
-        before = bool(state.get[0]) if seen else False
-        flag = before
-        for chunk in chunks:
-            if not flag and bool(chunk["yes"].any()):
-                flag = True
-        if not seen or flag != before:
-            state.update((flag,))
-            yield pd.DataFrame({"patient_id": [key[0]], "hasOpposition": [flag]})
-
-    resolved = resolve_identifiers(C.clean_opt_outs(opt_outs), crosswalk).select(
-        "patient_id", F.col("opposition").eqNullSafe("O").alias("yes")
-    )
-    flags = resolved.groupBy("patient_id").applyInPandasWithState(
-        flag_update,
-        outputStructType="patient_id long, hasOpposition boolean",
-        stateStructType="flag boolean",
-        outputMode="update",
-        timeoutConf="NoTimeout",
+    flags = (
+        resolve_identifiers(C.clean_opt_outs(opt_outs), crosswalk)
+        .groupBy("patient_id")
+        .agg(F.bool_or(F.col("opposition").eqNullSafe("O")).alias("hasOpposition"))
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        # Earlier batches only, so a repeated batch writes the same rows again.
+        log = _read_log(batch.sparkSession, changes, FLAGS)
+        known = _latest_flags(log.where(F.col("batch_id") < batch_id)).alias("known")
+        same = F.expr("flags.patient_id <=> known.patient_id and flags.hasOpposition = known.hasOpposition")
+        batch = batch.alias("flags").join(known, same, "left_anti")
         _write_batch_partition(batch, changes, batch_id)
 
     writer = flags.writeStream.outputMode("update").foreachBatch(emit)
@@ -128,7 +115,10 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_flags(spark: SparkSession, changes: str) -> DataFrame:
     """Current flag per person from the change log."""
-    log = _read_log(spark, changes, "patient_id bigint, hasOpposition boolean")
+    return _latest_flags(_read_log(spark, changes, FLAGS))
+
+
+def _latest_flags(log: DataFrame) -> DataFrame:
     return log.groupBy("patient_id").agg(
         F.max_by("hasOpposition", "batch_id").alias("hasOpposition")
     )

@@ -74,3 +74,20 @@ def test_csv_folder_to_documents(spark):
 
     p4 = by_id["100000004"]
     assert "birthDate" not in p4 and p4["gender"] == "female"
+
+
+def test_every_file_is_mapped_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up rows; the second file has other columns in another order.
+    files = {
+        "adresses_1.csv": "ipp,ligne_adresse,ville\n1,1 rue A,Paris\n",
+        "adresses_2.csv": "\ufeff\"ville\",ipp,ligne_adresse,extra\r\n\"Ly\non\",2,\"2, rue \"\"B\"\"\",x\r\nNice\r\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = staged.csv_landing_table(spark, folder, "adresses").collect()
+    assert {(r["ipp"], r["ligne_adresse"], r["ville"]) for r in got} == {
+        ("1", "1 rue A", "Paris"), ("2", '2, rue "B"', "Ly\non"), (None, None, "Nice"),
+    }
+    assert all(r["code_postal"] is None for r in got)

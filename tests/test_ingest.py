@@ -12,7 +12,7 @@ import pytest
 
 from medrecon.config import FEED_COLUMNS, FEED_EXTRA_COLUMNS
 from medrecon.plans import core, reports
-from medrecon.sources.csv_lines import parse_feed_files
+from medrecon.sources.csv_lines import parse_feed_files, parse_lines
 from tests.conftest import as_multiset
 
 UNNAMED = re.compile(r"^_c\d+$")
@@ -241,3 +241,16 @@ def test_rejected_files_are_reported_and_not_landed(spark, tmp_path):
     assert [(r["file_name"], r["missing"]) for r in rejected] == [("bad.csv", ["date_deces", "date_fin_validite", "date_naissance", "ipp", "nom_usuel", "sexe"])]
     landed = staged.landing_table(spark, root, "patients").collect()
     assert [(r["ipp"], r["nom_naissance"]) for r in landed] == [("1", "dupont")]
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 4096])
+def test_only_a_quote_at_the_start_of_a_field_opens_it(spark, block_lines):
+    # Made-up lines with literal quotes, doubled quotes, quoted line breaks and an unclosed quote.
+    lines = ['a,b', '1,O" x', '2,"y', '"', '3,"p,""q', '","r', '",s"', '4,"k"l,m"n', '"""",5', '', '6,', ',"z', 'end']
+    df = spark.createDataFrame(
+        [("f", 1, i, line) for i, line in enumerate(lines)],
+        "file_name string, delivery_id long, line_no long, line string",
+    )
+    got = [(r["a"], r["b"]) for r in parse_lines(df, ["a", "b"], block_lines).collect()]
+    records = [r + [None] for r in csv.reader(io.StringIO("\n".join(lines))) if r][1:]
+    assert as_multiset(got) == as_multiset([(r[0] or None, r[1] or None) for r in records])
