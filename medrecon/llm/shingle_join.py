@@ -15,10 +15,12 @@ difference; the rest are verified on the whole shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,11 @@ def _keys(found: np.ndarray, low: int, differing: int) -> list[np.ndarray]:
 
     Empty segments say little, so ``spare`` more segments are cut than needed: a set with at
     most that many empty ones is found without them.  A set with more is also cut another way;
-    only the last cut keys its empty segments as well.
+    only the last cut keys its empty segments as well.  Spare segments cost less than another
+    cut, so there are as many as the smallest sets of the band are likely to leave empty.
     """
-    spare = differing // 64
+    empty = (differing + 1) * math.exp(-low / (differing + 1)) if differing else 0.0
+    spare = int(empty + 2 * math.sqrt(empty))
     segments = differing + 1 + spare
     out = []
     for cut in range(CUTS):
@@ -104,6 +108,20 @@ def _sketch(size: int, percent: int):
     return sketch
 
 
+def _chosen_keys(wanted: np.ndarray):
+    """One row per name and wanted key."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            owner, values = pc.list_parent_indices(keys), pc.list_flatten(keys)
+            hit = pa.array(contains(wanted, values.to_numpy(zero_copy_only=False)))
+            names = batch.column("name").take(owner.filter(hit))
+            yield pa.RecordBatch.from_arrays([names, values.filter(hit)], ["name", "key"])
+
+    return chosen
+
+
 def _whole_sets(size: int, wanted: np.ndarray):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, size):
@@ -146,8 +164,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         texts.mapInArrow(_sketch(size, percent), "doc_id long, n_shingles long, name long, keys array<long>"),
         "shingle-keys",
     )
-    keyed = signed.select("name", F.explode("keys").alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high")
+    every = signed.select("name", F.explode("keys").alias("key"))
+    ends = stored(
+        every.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high"),
+        "key-ends",
+    )
+    keyed = signed.select("name", "keys").mapInArrow(_chosen_keys(bitmap(ends, "key")), "name long, key long")
     shared = stored(keyed.join(ends, "key").distinct(), "shared-keys")
     names = shared.select("name").distinct()
     sets = stored(
