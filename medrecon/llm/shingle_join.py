@@ -164,13 +164,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         texts.mapInArrow(_sketch(size, percent), "doc_id long, n_shingles long, name long, keys array<long>"),
         "shingle-keys",
     )
-    every = signed.select("name", F.explode("keys").alias("key"))
-    ends = stored(
-        every.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high"),
-        "key-ends",
-    )
-    keyed = signed.select("name", "keys").mapInArrow(_chosen_keys(bitmap(ends, "key")), "name long, key long")
-    shared = stored(keyed.join(ends, "key").distinct(), "shared-keys")
+    ends = (F.min("name").alias("low"), F.max("name").alias("high"))
+    every = signed.select("name", F.explode("keys").alias("key")).groupBy("key").agg(*ends).where("low < high")
+    keyed = signed.select("name", "keys").mapInArrow(_chosen_keys(bitmap(every, "key")), "name long, key long")
+    # Keys held by the same documents tell the same, so one of them is enough.  Sums of short
+    # hashes stand for the documents of a key; they stay far below the limit of a long.
+    part = lambda seed: F.sum(F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 28)))
+    holders = keyed.groupBy("key").agg(*ends, part(1).alias("one"), part(2).alias("two")).where("low < high")
+    chosen = stored(holders.groupBy("low", "high", "one", "two").agg(F.min("key").alias("key")), "chosen-keys")
+    shared = stored(keyed.join(chosen.select("key", "low", "high"), "key").distinct(), "shared-keys")
     names = shared.select("name").distinct()
     sets = stored(
         texts.mapInArrow(
