@@ -206,8 +206,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         placed.groupBy("key", "part")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts"), F.sum("count").alias("n"))
-        .where("parts > 1 and n > 2")
+        .agg(F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1")
     )
     apart = stored(
         placed.join(largest.select("key", "main"), "key").join(

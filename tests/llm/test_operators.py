@@ -40,16 +40,8 @@ def test_components_join_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_linked_documents_equal_brute_force(spark, size, percent):
-    base = some_words(1, 120)
-    rng, texts = random.Random(2), [None, "", " \t", "one", "ONE", "one two", *[" ".join(base)] * 3]
-    for _ in range(60):
-        copy = list(base)
-        for _ in range(rng.randrange(1, 6)):
-            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
-        texts.append(" ".join(copy))
-    texts += [" ".join(some_words(s, 30)) for s in range(10, 20)]
+def brute_force_links(texts, size, percent):
+    """Set size and component of every text, from all pairs."""
     sets = []
     for x in texts:
         w = (x or "").lower().split()
@@ -60,8 +52,31 @@ def test_linked_documents_equal_brute_force(spark, size, percent):
             if a and b and 100 * len(a & b) >= percent * len(a | b) and part[i] != part[j]:
                 low, high = sorted((part[i], part[j]))
                 part = [low if p == high else p for p in part]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(documents(spark, texts), size, percent).collect()}
-    assert got == {i: (len(s), p) for i, (s, p) in enumerate(zip(sets, part, strict=True))}
+    return {i: (len(s), p) for i, (s, p) in enumerate(zip(sets, part, strict=True))}
+
+
+def linked(spark, texts, size, percent):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(documents(spark, texts), size, percent).collect()}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_linked_documents_equal_brute_force(spark, size, percent):
+    base = some_words(1, 120)
+    rng, texts = random.Random(2), [None, "", " \t", "one", "ONE", "one two", *[" ".join(base)] * 3]
+    for _ in range(60):
+        copy = list(base)
+        for _ in range(rng.randrange(1, 6)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(some_words(s, 30)) for s in range(10, 20)]
+    assert linked(spark, texts, size, percent) == brute_force_links(texts, size, percent)
+
+
+def test_chains_of_single_links_hold(spark):
+    """Each text is linked with its neighbours only, and shares single parts with texts further on."""
+    chains = [some_words(seed, 26) for seed in range(50)]
+    texts = [" ".join(words[i : i + 14]) for words in chains for i in range(12)]
+    assert linked(spark, texts, 5, 80) == brute_force_links(texts, 5, 80)
 
 
 def test_repeated_passage_is_found_and_cut(spark):
