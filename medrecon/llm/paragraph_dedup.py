@@ -3,8 +3,10 @@
 A passage may be pasted anywhere, so paragraphs can't follow line breaks: they end where a hash of
 two neighbouring words is smallest among the words around it.  Copies of a passage are then cut
 alike, whatever stands before and after them.  Paragraphs are banded by MinHash; those that share
-a band are compared with one member of it by exact Jaccard similarity, links merge into
-components, and of each component the first place is kept.  Neighbouring removals form a passage.
+a band are compared with one member of it by exact Jaccard similarity, and links merge into
+components.  Then the members of a band that are still in different components are compared with
+each other; a sketch of 64 bits rules out most of these pairs.  Of each component the first place
+is kept.  Neighbouring removals form a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SHINGLE, REACH = 5, 4
 BANDS = 2
 #: A passage of 51 words loses up to two incomplete paragraphs, so this much has to repeat.
 LEAST_WORDS = 24
+#: Paragraphs of one band that a task compares with all others of it.
+DEALT = 1000
 
 
 def borders(words: Words) -> np.ndarray:
@@ -66,6 +70,24 @@ def _signed(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return begins, ends, name, keys, every
 
 
+def _sketches(every: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct shingles of each paragraph, and 64 bits of which each shingle flips one."""
+    lengths = ends - begins
+    owner = np.repeat(np.arange(len(begins)), lengths)
+    found = every[np.arange(len(owner)) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)]
+    owner, found = owner[found != 0], found[found != 0]
+    order = np.lexsort((found, owner))
+    owner, found = owner[order], found[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
+    owner, found = owner[new], found[new]
+    sketch = np.zeros(len(begins), np.uint64)
+    if len(owner):
+        at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+        sketch[owner[at]] = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), at)
+    return np.bincount(owner, minlength=len(begins)), sketch
+
+
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in slices(batch):
@@ -82,9 +104,10 @@ def _shared_paragraphs(wanted: np.ndarray):
                 words = split_words(piece.column("text"))
                 if not len(words.hashes):
                     continue
-                begins, ends, name, keys, _ = _signed(words)
+                begins, ends, name, keys, every = _signed(words)
                 hit = contains(wanted, keys.ravel()).reshape(keys.shape).any(1)
                 begins, ends, name, keys = begins[hit], ends[hit], name[hit], keys[hit]
+                n_shingles, sketch = _sketches(every, begins, ends)
                 row = np.searchsorted(words.rows, begins, side="right") - 1
                 first = words.rows[row]
                 letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
@@ -95,9 +118,11 @@ def _shared_paragraphs(wanted: np.ndarray):
                     pa.array(letters[words.starts[begins]] - letters[origin]),
                     pa.array(letters[words.ends[ends - 1]] - letters[origin]),
                     pa.array(name.view(np.int64)),
+                    pa.array(n_shingles),
+                    pa.array(sketch.view(np.int64)),
                     lists(keys.ravel(), [BANDS] * len(keys)),
                 ]
-                names = ["row", "doc_id", "first_word", "end_word", "start", "end", "name", "keys"]
+                names = ["row", "doc_id", "first_word", "end_word", "start", "end", "name", "n_shingles", "sketch", "keys"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return shared
@@ -121,6 +146,57 @@ def _shingle_sets(wanted: np.ndarray):
     return sets
 
 
+def _alike(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``name, other`` of paragraphs whose shingles reach the similarity, as links ``a, b``."""
+    compared = bitmap(pairs.select(F.explode(F.array("name", "other")).alias("name")), "name")
+    sets = (
+        texts.select("text")
+        .mapInArrow(_shingle_sets(compared), "name long, found array<long>")
+        .groupBy("name")
+        .agg(F.first("found").alias("found"))
+    )
+    others = sets.select(F.col("name").alias("other"), F.col("found").alias("other_found"))
+    shared = F.size(F.array_intersect("found", "other_found"))
+    union = F.size("found") + F.size("other_found") - shared
+    links = pairs.join(sets, "name").join(others, "other").where(shared >= union * similarity)
+    return links.select(F.col("name").alias("a"), F.col("other").alias("b"))
+
+
+def _still_apart(keyed: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of paragraphs that share a key, lie in different components and may be similar.
+
+    Members of a key's largest component are compared with the others only.  The members of a
+    large key are dealt to several tasks.
+    """
+    placed = keyed.join(groups, F.col("name") == F.col("node"), "left").withColumn("part", F.coalesce("component", "name"))
+    mains = (
+        placed.groupBy("key", "part")
+        .count()
+        .groupBy("key")
+        .agg(
+            F.max(F.struct("count", "part"))["part"].alias("main"),
+            F.count("*").alias("parts"),
+            F.ceil(F.sum("count") / DEALT).alias("tasks"),
+        )
+        .where("parts > 1")
+    )
+    apart = stored(
+        placed.join(mains, "key").select("key", "name", "n_shingles", "sketch", "part", "main", "tasks"), "open-paragraphs"
+    )
+    x = apart.where("part <> main").withColumn("task", F.pmod(F.xxhash64("name"), "tasks")).alias("x")
+    y = apart.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).alias("y")
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    differing = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    return x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.task") == F.col("y.task"))
+        & (F.col("x.part") != F.col("y.part"))
+        & ((F.col("y.part") == F.col("y.main")) | (F.col("x.name") < F.col("y.name")))
+        & ((both - differing) / 2 >= (both + differing) / 2 * similarity),
+    ).select(F.col("x.name").alias("name"), F.col("y.name").alias("other")).distinct()
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds as well.
 
@@ -138,30 +214,20 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             _shared_paragraphs(wanted),
             f"row long, doc_id {kind}, first_word long, end_word long, start long, end long, name long, "
-            "keys array<long>",
+            "n_shingles long, sketch long, keys array<long>",
         ),
         "shared-paragraphs",
     )
-    keyed = pieces.select("name", F.explode("keys").alias("key")).distinct()
+    keyed = pieces.select("name", "n_shingles", "sketch", F.explode("keys").alias("key")).distinct()
     leaders = keyed.groupBy("key").agg(F.min("name").alias("other"), F.max("name").alias("most")).where("other < most")
     # Exact copies have one name; only pairs of different names need their shingles.
-    pairs = stored(
-        keyed.join(leaders, "key").where("name <> other").select("name", "other").distinct(), "paragraph-pairs"
-    )
-    compared = bitmap(pairs.select(F.explode(F.array("name", "other")).alias("name")), "name")
-    sets = (
-        texts.select("text")
-        .mapInArrow(_shingle_sets(compared), "name long, found array<long>")
-        .groupBy("name")
-        .agg(F.first("found").alias("found"))
-    )
-    others = sets.select(F.col("name").alias("other"), F.col("found").alias("other_found"))
-    shared = F.size(F.array_intersect("found", "other_found"))
-    union = F.size("found") + F.size("other_found") - shared
-    links = pairs.join(sets, "name").join(others, "other").where(shared >= union * similarity)
-    groups = connected_components(links.select(F.col("name").alias("a"), F.col("other").alias("b")))
+    keyed = stored(keyed.join(leaders.drop("most"), "key"), "paragraph-keys")
+    pairs = stored(keyed.where("name <> other").select("name", "other").distinct(), "paragraph-pairs")
+    links = stored(_alike(texts, pairs, similarity), "paragraph-links")
+    rest = stored(_still_apart(keyed, connected_components(links), similarity), "more-paragraph-pairs")
+    groups = connected_components(links.unionByName(_alike(texts, rest, similarity)))
     placed = pieces.drop("keys").join(groups, F.col("name") == F.col("node"), "left")
-    placed = placed.withColumn("part", F.coalesce("component", "name")).drop("name", "node", "component")
+    placed = placed.withColumn("part", F.coalesce("component", "name")).drop("name", "n_shingles", "sketch", "node", "component")
     kept = placed.groupBy("part").agg(F.min("doc_id").alias("kept_doc_id"))
     repeats = placed.join(kept, "part").where("doc_id <> kept_doc_id")
     order = Window.partitionBy("row").orderBy("first_word")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from medrecon.llm.chat_format import chat_digests, format_chats
@@ -17,9 +18,10 @@ from medrecon.llm.embedding_dedup import dedup_embeddings
 from medrecon.llm.html_text import extract_main_text
 from medrecon.llm.language_crf import fit_languages, predict_languages
 from medrecon.llm.license_scan import scan_licenses
-from medrecon.llm.paragraph_dedup import cut_passages, repeated_passages
+from medrecon.llm.paragraph_dedup import _signed, cut_passages, repeated_passages
 from medrecon.llm.sentencepiece_codec import Pieces, decode, encode_texts, encode_unit, load_pieces
 from medrecon.llm.shingle_join import link_documents
+from medrecon.llm.words import split_words
 
 DOCS = "doc_id long, text string, row string, name string"
 
@@ -92,6 +94,27 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert all(len(texts[i]) - len(left[i]) > 0.5 * len(passage) for i in (3, 4))
 
 
+def test_paragraphs_with_a_common_phrase_are_all_compared(spark):
+    """Every text holds one phrase, so many unlike paragraphs share a key with each near copy."""
+    phrase, texts = [f"p50{i}" for i in range(7)], []
+    for seed in range(60):
+        words = [*some_words(seed, 3), *phrase, *some_words(seed + 500, 4)]
+        texts += [" ".join(words), " ".join([*words, f"x{seed}"])]
+    found = []
+    for doc, text in enumerate(texts):
+        begins, ends, _, keys, every = _signed(split_words(pa.array([text])))
+        found += [(doc, a, b, set(k), set(every[a:b]) - {0}) for a, b, k in zip(begins, ends, keys.tolist(), strict=True)]
+    part = list(range(len(found)))
+    for i, (_, _, _, k, x) in enumerate(found):
+        for j, (_, _, _, m, y) in enumerate(found[:i]):
+            if part[i] != part[j] and k & m and len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    want = {(d, w) for (d, a, b, _, _), p in zip(found, part, strict=True) if found[p][0] != d for w in range(a, b)}
+    got = repeated_passages(documents(spark, texts), least_words=1).collect()
+    assert {(r.doc_id, w) for r in got for w in range(r.first_word, r.end_word)} == want
+
+
 def test_leaks_are_found_with_edits(spark):
     item = some_words(7, 30)
     edited = [*item[:5], "changed", *item[6:20], *item[21:]]
