@@ -16,6 +16,7 @@ from medrecon.llm.license_scan import scan_licenses
 from medrecon.llm.paragraph_dedup import repeated_passages
 from medrecon.llm.sentencepiece_codec import encode_texts, load_pieces
 from medrecon.llm.shingle_join import link_documents
+from medrecon.llm.subvector_clusters import cluster_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,6 +52,11 @@ def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return dedup_embeddings(_table(spark, root, "embeddings"))
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with the nearest of eight centroids, after ten exact rounds."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return link_documents(_table(spark, root, "documents"), size=3, percent=90)
