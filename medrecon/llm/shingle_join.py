@@ -31,6 +31,8 @@ from medrecon.sources.storage import stored
 
 #: Longs in a folded sketch; ways of cutting tried for a document with many empty segments.
 FOLDED, CUTS = 8, 3
+#: Bytes of text whose shingles are held at once.
+SLICE_BYTES = 512 << 10
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -69,7 +71,7 @@ def _keys(found: np.ndarray, low: int, differing: int) -> list[np.ndarray]:
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Sorted shingle hashes of every text."""
     for batch in batches:
-        for piece in slices(batch):
+        for piece in slices(batch, most=SLICE_BYTES):
             words = split_words(piece.column("text"))
             every = shingles(words.hashes, size)
             found = []
