@@ -1,46 +1,38 @@
-"""Incremental maintenance of the FHIR document set.
-
-The document table is append-only and versioned, like a table format's transaction log:
-
-- ``docs/version=<n>/``: the documents that version ``n`` added or replaced, and a
-  tombstone (null ``json``) for every person who lost their document;
-- ``versions/version=<n>/``: one row committing version ``n``, the arrival cutoff it
-  covers (rows received before ``applied_before``; null for batches of a stream) and whether the
-  version is a ``base``: a full snapshot written by :meth:`DocumentStore.compact`.
-
-Reading the live set starts at the latest base, so its cost is bounded by the snapshot plus
-the versions since, not by the whole history.
-
-A version is visible only once its ``versions`` row is committed, and its ``docs``
-partition is written with dynamic partition overwrite, so retrying a failed refresh neither
-duplicates nor leaves half a version behind.  Documents of people untouched by new rows are
-never rewritten.
-
-Beside the documents the store keeps, per version, the cleaned registry rows and one
-mergeable summary per identifier of the child rows (``summaries/``, see
-:mod:`medrecon.operators.partials`).  Applying new rows finds the people they can affect:
-for every identifier in the new rows, the person it resolves to before and after the new
-registry rows (a registry change moves rows from one person to another), plus the targets of
-new registry rows and the group of rows without a readable id.  Those people are rebuilt
-from the summaries of their identifiers, so past rows are never read again, and only their
-documents are compared with the stored ones.
+"""Keeping stored documents up to date: new rows, withdrawn sites, and what changed when.
+
+A folder holds plain Parquet tables:
+
+- ``landing/<feed>`` and ``cleaned/<feed>``: the rows received so far, partitioned by ``batch``;
+- ``documents``: the documents that each batch changed (``patient_id``, ``json``, null for a
+  person who lost theirs), partitioned by ``batch``, with its ``place`` in the order of batches.
+
+A person's current document is their last row.  For each change of the rows only the people it can
+affect are rebuilt, from the rows of their identifiers, and only documents that differ are written.
+A batch writes its documents before its rows and ignores what an earlier attempt at the same batch
+left, so a batch that failed half-way is simply repeated.
 """
 
 from __future__ import annotations
 
 import functools
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from medrecon.config import FEED_TABLES
 from medrecon.operators import clean as C
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
 from medrecon.operators.fhir import patient_documents
+from medrecon.operators.history import document_periods
 from medrecon.operators.identity import build_crosswalk, resolve_identifiers
-from medrecon.operators.partials import merge, people_from_summaries, summarize
 from medrecon.plans.context import Layers
-from medrecon.sources.storage import exists, new_work_folder
+from medrecon.sources.storage import exists, new_work_folder, stored
+
+#: Fields of ``Cleaned``, and the feeds in the same order.
+FEEDS = dict(zip([f.name for f in fields(Cleaned)], FEED_TABLES, strict=True))
+_CLEANERS = dict(zip(FEEDS, (C.clean_patients, C.clean_addresses, C.clean_registry, C.clean_opt_outs), strict=True))
+_DOCUMENTS = "patient_id bigint, json string, place int, batch string"
 
 
 def _window(df: DataFrame, since: str | None, before: str | None) -> DataFrame:
@@ -51,283 +43,182 @@ def _window(df: DataFrame, since: str | None, before: str | None) -> DataFrame:
     return df
 
 
-def arrival_end(layers: Layers) -> str | None:
-    """The moment just after the last row arrived, so that a later refresh starts there."""
-    ends = [t.agg(F.max("received_at").alias("t")) for t in layers.raw.values()]
-    last = functools.reduce(DataFrame.unionByName, ends).agg(F.max("t").alias("t"))
-    return last.select((F.col("t") + F.expr("INTERVAL 1 MICROSECOND")).cast("string")).first()[0]
+def clean_rows(raw: dict[str, DataFrame]) -> Cleaned:
+    """Cleaned feeds from feed rows by table name."""
+    return Cleaned(**{name: _CLEANERS[name](raw[FEED_TABLES[feed]]) for name, feed in FEEDS.items()})
 
 
 def clean_window(layers: Layers, since: str | None, before: str | None) -> Cleaned:
-    raw = {n: _window(t, since, before) for n, t in layers.raw.items()}
-    return Cleaned(
-        patients=C.clean_patients(raw["patient_feed"]),
-        addresses=C.clean_addresses(raw["address_feed"]),
-        registry=C.clean_registry(raw["ipp_registry"]),
-        opt_outs=C.clean_opt_outs(raw["optout_feed"]),
-    )
+    """Cleaned rows received from ``since`` on and before ``before``."""
+    return clean_rows({n: _window(t, since, before) for n, t in layers.raw.items()})
 
 
-def affected_persons(before: Cleaned, new: Cleaned) -> DataFrame:
-    """``patient_id`` of every person whose document new rows may change (null included)."""
-    ids = (
-        new.patients.select("ipp")
-        .unionByName(new.addresses.select("ipp"))
-        .unionByName(new.opt_outs.select("ipp"))
-        .unionByName(new.registry.select("ipp"))
-        .distinct()
-    )
-    old_cw = build_crosswalk(before.registry)
-    all_registry = before.registry.unionByName(new.registry)
-    new_cw = build_crosswalk(all_registry)
-    targets = new.registry.select(F.coalesce("ipp_principal", "ipp").alias("patient_id"))
-    return (
-        resolve_identifiers(ids, old_cw).select("patient_id")
-        .unionByName(resolve_identifiers(ids, new_cw).select("patient_id"))
-        .unionByName(targets)
-        .distinct()
-    )
+def _matching(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among the values of a one-column table, nulls being equal."""
+    wanted = values.toDF("_wanted")
+    return df.join(wanted, df[column].eqNullSafe(wanted["_wanted"]), "left_semi")
+
+
+def _each(first: Cleaned, second: Cleaned, combine) -> Cleaned:
+    return Cleaned(**{n: combine(getattr(first, n), getattr(second, n)) for n in FEEDS})
+
+
+# Documents of affected people ---------------------------------------------------------------
+
+
+def affected_people(changed: Cleaned, before: Cleaned, after: Cleaned) -> DataFrame:
+    """``patient_id`` of everyone whose document added or removed rows can change.
+
+    These are the people to whom the rows' identifiers belong before or after the change."""
+    ids = functools.reduce(DataFrame.unionByName, [getattr(changed, n).select("ipp") for n in FEEDS]).distinct()
+    owners = [resolve_identifiers(ids, build_crosswalk(c.registry)).select("patient_id") for c in (before, after)]
+    return owners[0].unionByName(owners[1]).distinct()
+
+
+def documents_of(people: DataFrame, cleaned: Cleaned) -> DataFrame:
+    """Documents (``patient_id, json``) of some people, from the rows of their identifiers."""
+    held = _matching(build_crosswalk(cleaned.registry), "patient_id", people).select("source_ipp")
+    ids = held.union(people).distinct()
+    rows = Cleaned(**{n: _matching(getattr(cleaned, n), "ipp", ids) for n in FEEDS})
+    return _matching(patient_documents(consolidate(resolve_all(rows)), keep_id=True), "patient_id", people)
 
 
-def documents_from_summaries(
-    summaries: DataFrame, crosswalk: DataFrame, persons: DataFrame
-) -> DataFrame:
-    """Documents (``patient_id, json``) of ``persons`` rebuilt from the stored summaries of
-    the identifiers that map to them."""
-    keys = persons.select(F.col("patient_id").alias("pid"))
-    sources = (
-        crosswalk.join(keys, crosswalk["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-        .select(F.col("source_ipp").alias("src"))
-        .unionByName(keys.select(F.col("pid").alias("src")))
-        .distinct()
+def differing_documents(people: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """New documents that differ from the old ones, with a null ``json`` for those that are gone."""
+    known = _matching(old, "patient_id", people).toDF("old_id", "old")
+    both = known.join(new, known["old_id"].eqNullSafe(new["patient_id"]), "full_outer")
+    person = F.when(F.col("json").isNull(), F.col("old_id")).otherwise(F.col("patient_id"))
+    return both.where(~F.col("old").eqNullSafe(F.col("json"))).select(person.alias("patient_id"), "json")
+
+
+# Stored tables ------------------------------------------------------------------------------
+
+
+def _read(spark: SparkSession, path: str, schema, leave_out: str | None = None) -> DataFrame:
+    """A table partitioned by batch, empty if nothing wrote to it yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if leave_out is None else rows.where(F.col("batch") != leave_out)
+
+
+def _write(rows: DataFrame, path: str, batch: str) -> None:
+    """Writes one batch of a table, replacing an earlier attempt at it."""
+    writer = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy("batch")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def stored_rows(spark: SparkSession, dest: str, like: Cleaned, leave_out: str | None = None) -> Cleaned:
+    """The cleaned rows stored in a folder, with the columns of ``like``."""
+    return Cleaned(
+        **{
+            n: _read(spark, f"{dest}/cleaned/{feed}", getattr(like, n).withColumn("batch", F.lit("")).schema, leave_out).drop("batch")
+            for n, feed in FEEDS.items()
+        }
     )
-    wanted = summaries.join(sources, summaries["ipp"].eqNullSafe(sources["src"]), "left_semi")
-    people = people_from_summaries(merge(wanted), crosswalk)
-    people = people.join(keys, people["patient_id"].eqNullSafe(keys["pid"]), "left_semi")
-    return patient_documents(people, keep_id=True)
-
-
-class DocumentStore:
-    """Versioned, append-only FHIR document table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    @property
-    def _docs(self) -> str:
-        return f"{self.path}/docs"
-
-    @property
-    def _versions(self) -> str:
-        return f"{self.path}/versions"
-
-    def _version_rows(self) -> list:
-        if not exists(self.spark, self._versions):
-            return []
-        return (
-            self.spark.read.schema("applied_before string, base boolean, batch string, version int")
-            .parquet(self._versions)
-            .select("version", "applied_before", "base", "batch")
-            .distinct()
-            .orderBy("version")
-            .collect()
-        )
 
-    def committed(self) -> list[tuple[int, str | None]]:
-        """Committed versions and their cutoffs (one row per refresh, read on the driver)."""
-        return [(r["version"], r["applied_before"]) for r in self._version_rows()]
-
-    def current(self, up_to: int | None = None) -> DataFrame:
-        """The live documents: latest version of each person, tombstones removed.
-
-        ``up_to`` reads the state as of that version instead of the last one.
-        """
-        rows = [r for r in self._version_rows() if up_to is None or r["version"] <= up_to]
-        if not rows or not exists(self.spark, self._docs):
-            return self.spark.createDataFrame([], "patient_id bigint, json string")
-        last = rows[-1]["version"]
-        first = max([r["version"] for r in rows if r["base"]] or [0])
-        docs = (
-            self.spark.read.schema("patient_id bigint, json string, version int")
-            .parquet(self._docs)
-            .where((F.col("version") >= first) & (F.col("version") <= last))
-        )
-        latest = docs.groupBy("patient_id").agg(
-            F.max_by(F.struct("json"), "version").alias("d")
-        )
-        return latest.where(F.col("d.json").isNotNull()).select("patient_id", F.col("d.json").alias("json"))
-
-    def _commit(
-        self,
-        version: int,
-        changes: DataFrame,
-        applied_before: str | None,
-        base: bool = False,
-        batch: str | None = None,
-    ) -> None:
-        (
-            changes.select("patient_id", "json", F.lit(version).alias("version"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self._docs)
-        )
-        marker = self.spark.createDataFrame(
-            [(version, applied_before, base, batch)],
-            "version int, applied_before string, base boolean, batch string",
-        )
-        (
-            marker.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self._versions)
-        )
 
-    @property
-    def _summaries(self) -> str:
-        return f"{self.path}/summaries"
-
-    @property
-    def _registry(self) -> str:
-        return f"{self.path}/registry"
-
-    def _write_state(self, version: int, new: Cleaned) -> None:
-        for df, path in ((summarize(new), self._summaries), (new.registry, self._registry)):
-            (
-                df.withColumn("version", F.lit(version))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("version")
-                .parquet(path)
-            )
-
-    def _read_summaries(self, version: int, schema=None) -> DataFrame:
-        """Stored summaries from the latest base up to ``version``."""
-        bases = [r["version"] for r in self._version_rows() if r["base"] and r["version"] <= version]
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(
-                StructType(schema.fields + [StructField("version", IntegerType())])
-            )
-        df = reader.parquet(self._summaries)
-        first = max(bases or [0])
-        return df.where((F.col("version") >= first) & (F.col("version") <= version)).drop("version")
-
-    def apply_batch(self, batch: str, new: Cleaned) -> int | None:
-        """Applies one batch of a stream under the next free version.
-
-        ``batch`` names the stream and its batch; a batch that is replayed after it was
-        committed changes nothing."""
-        rows = self._version_rows()
-        done = [r["version"] for r in rows if r["batch"] == batch]
-        if done:
-            return done[0]
-        return self.apply_rows(rows[-1]["version"] + 1 if rows else 1, new, batch=batch)
-
-    def apply_rows(
-        self, version: int, new: Cleaned, applied_before: str | None = None, batch: str | None = None
-    ) -> int | None:
-        """Commits ``version`` for newly arrived cleaned rows.
-
-        The rows' summaries and registry rows are stored under ``version`` first; the people
-        they can affect are rebuilt from the stored summaries of their identifiers and the
-        whole registry so far.  Returns None when the rows affect nobody.
-        """
-        self._write_state(version, new)
-        registry_schema = new.registry.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-        registry = self.spark.read.schema(registry_schema + ", version int").parquet(self._registry)
-        before = Cleaned(None, None, registry.where(F.col("version") < version).drop("version"), None)
-        persons = affected_persons(before, new).persist()
-        try:
-            if persons.isEmpty():
-                return None
-            crosswalk = build_crosswalk(registry.where(F.col("version") <= version).drop("version"))
-            summaries = self._read_summaries(version, summarize(new).schema)
-            docs = documents_from_summaries(summaries, crosswalk, persons)
-            return self.commit_changes(version, persons, docs, applied_before, batch)
-        finally:
-            persons.unpersist()
-
-    def build(self, layers: Layers, applied_before: str | None) -> None:
-        """Writes version 0: every document over rows received before ``applied_before``
-        (null: all rows there are)."""
-        applied_before = applied_before or arrival_end(layers)
-        everything = clean_window(layers, None, applied_before)
-        self._write_state(0, everything)
-        people = people_from_summaries(summarize(everything), build_crosswalk(everything.registry))
-        self._commit(0, patient_documents(people, keep_id=True), applied_before, base=True)
-
-    def compact(self) -> int | None:
-        """Writes the live documents and the merged summaries as a new base version, so later
-        reads skip older versions (which stay in place for readers of an older state)."""
-        versions = self.committed()
-        if not versions:
-            return None
-        last, cutoff = versions[-1]
-        merged = merge(self._read_summaries(last))
-        (
-            merged.withColumn("version", F.lit(last + 1))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self._summaries)
-        )
-        self._commit(last + 1, self.current(), cutoff, base=True)
-        return last + 1
-
-    def refresh(self, layers: Layers, applied_before: str | None = None) -> int | None:
-        """Applies rows received since the last version (and before ``applied_before``).
-
-        Only the new rows are read from the feed tables (the arrival filter reaches the
-        scan).  Returns the new version, or None when there was nothing new (then nothing
-        changes).
-        """
-        versions = self.committed()
-        if not versions:
-            self.build(layers, applied_before)
-            return 0
-        last, since = versions[-1]
-        applied_before = applied_before or arrival_end(layers)
-        if since is None or applied_before is None or applied_before <= since:
-            return None
-        return self.apply_rows(last + 1, clean_window(layers, since, applied_before), applied_before)
-
-    def commit_changes(
-        self,
-        version: int,
-        persons: DataFrame,
-        fresh: DataFrame,
-        applied_before: str | None = None,
-        batch: str | None = None,
-    ) -> int:
-        """Commits ``version`` from the new documents (``patient_id, json``) of ``persons``.
-
-        Compares with the state as of the previous version, so replaying a version after a
-        failure gives the same result: changed and new documents are written, people of
-        ``persons`` without a new document get a tombstone.
-        """
-        fresh = fresh.select(F.col("patient_id").alias("pid"), F.col("json").alias("new_json"))
-        keys = persons.select(F.col("patient_id").alias("k"))
-        stored = self.current(up_to=version - 1)
-        old = stored.join(keys, stored["patient_id"].eqNullSafe(keys["k"]), "left_semi")
-        diff = old.join(fresh, old["patient_id"].eqNullSafe(fresh["pid"]), "full_outer")
-        changes = diff.where(~F.col("json").eqNullSafe(F.col("new_json"))).select(
-            F.coalesce(F.col("pid"), F.col("patient_id")).alias("patient_id"),
-            F.col("new_json").alias("json"),
-        )
-        self._commit(version, changes, applied_before, batch=batch)
-        return version
+def _latest(log: DataFrame) -> DataFrame:
+    last = log.groupBy("patient_id").agg(F.max_by(F.struct("json"), "place")["json"].alias("json"))
+    return last.where("json is not null")
+
+
+def current_documents(spark: SparkSession, dest: str) -> DataFrame:
+    """``patient_id, json`` of everyone who has a document now."""
+    return _latest(_read(spark, f"{dest}/documents", _DOCUMENTS))
+
+
+def _write_documents(spark: SparkSession, dest: str, batch: str, changed: Cleaned, before: Cleaned, after: Cleaned) -> None:
+    log = _read(spark, f"{dest}/documents", _DOCUMENTS, leave_out=batch)
+    place = (log.agg(F.max("place")).first()[0] or 0) + 1
+    people = stored(affected_people(changed, before, after), "affected-people")
+    changes = differing_documents(people, _latest(log), documents_of(people, after))
+    _write(changes.withColumn("place", F.lit(place)), f"{dest}/documents", batch)
+
+
+def add_rows(spark: SparkSession, dest: str, batch: str, new: Cleaned) -> None:
+    """Adds newly received cleaned rows and brings the documents up to date.
+
+    ``batch`` names them; a batch that is added again replaces itself."""
+    before = stored_rows(spark, dest, new, leave_out=batch)
+    _write_documents(spark, dest, batch, new, before, _each(before, new, DataFrame.unionByName))
+    for name, feed in FEEDS.items():
+        _write(getattr(new, name), f"{dest}/cleaned/{feed}", batch)
+
+
+def refresh(layers: Layers, dest: str, before: str | None = None) -> bool:
+    """Adds all feed rows that arrived after the stored ones (and before a time, if given).
+
+    Only new rows are read from the feed tables.  Returns whether there were any; if not, nothing
+    is written."""
+    spark, new = layers.spark, {}
+    like = clean_window(layers, None, None)
+    known = stored_rows(spark, dest, like)
+    for name, feed in FEEDS.items():
+        last = getattr(known, name).agg(F.max("received_at")).first()[0]
+        rows = _window(layers.raw[FEED_TABLES[feed]], None, before)
+        new[FEED_TABLES[feed]] = rows if last is None else rows.where(F.col("received_at") > F.lit(last))
+    ends = [t.agg(F.max("received_at").alias("t")) for t in new.values()]
+    end = functools.reduce(DataFrame.unionByName, ends).agg(F.max("t").cast("string")).first()[0]
+    if end is None:
+        return False
+    batch = f"received until {end}"
+    add_rows(spark, dest, batch, clean_rows(new))
+    for feed, table in FEED_TABLES.items():
+        _write(new[table], f"{dest}/landing/{feed}", batch)
+    return True
+
+
+def withdraw(spark: SparkSession, dest: str, site: str, deliveries: DataFrame) -> bool:
+    """Takes all rows that a site delivered out of a folder's tables and documents.
+
+    Documents come first: people known only through the site lose theirs, merges that only it
+    reported are undone, and whatever it contributed no longer counts.  Then its rows are
+    deleted from the stored tables; tables without any stay as they are.  Rows of unknown
+    deliveries stay.  Returns whether there was anything to withdraw.
+    """
+    withdrawn = deliveries.where(F.col("site") == site).select("delivery_id").distinct()
+    tables = [f"{dest}/{layer}/{feed}" for layer in ("landing", "cleaned") for feed in FEEDS.values()]
+    kept = {p: spark.read.parquet(p).join(withdrawn, "delivery_id", "left_anti") for p in tables}
+    gone = {p: spark.read.parquet(p).join(withdrawn, "delivery_id", "left_semi") for p in tables}
+    touched = [p for p in tables if not gone[p].isEmpty()]
+    if not touched:
+        return False
+    of = lambda source: Cleaned(**{n: source[f"{dest}/cleaned/{feed}"].drop("batch") for n, feed in FEEDS.items()})
+    before = _each(of(kept), of(gone), DataFrame.unionByName)
+    _write_documents(spark, dest, f"without {site}", of(gone), before, of(kept))
+    for path in touched:
+        # A table can't be replaced while it is read, so the rows that stay are written aside first.
+        columns = spark.read.parquet(path).columns
+        rest = stored(kept[path].select(*columns), "remaining-rows")
+        rest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch").parquet(path)
+    return True
+
+
+# Jobs ---------------------------------------------------------------------------------------
 
 
 def incremental_document_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the document set from rows received before 2025-07-01, then brings it up to
-    date with every later row through one incremental refresh; returns the live set."""
-    store = DocumentStore(spark, new_work_folder(spark, "document-store"))
-    layers = Layers(spark, root)
-    store.build(layers, "2025-07-01 00:00:00")
-    store.refresh(layers, None)
-    return store.current().select("json")
+    """Stores the documents of all rows received before 2025-07-01, then brings them up to date
+    with the later rows, and returns them."""
+    dest, layers = new_work_folder(spark, "stored-documents"), Layers(spark, root)
+    refresh(layers, dest, "2025-07-01 00:00:00")
+    refresh(layers, dest)
+    return current_documents(spark, dest).select("json")
+
+
+def withdraw_site(spark: SparkSession, root: str, site: str = "S05") -> DataFrame:
+    """Stores the rows and documents of all sites, takes one site out again, and returns the
+    documents that are left."""
+    dest, layers = new_work_folder(spark, "stored-documents"), Layers(spark, root)
+    refresh(layers, dest)
+    withdraw(spark, dest, site, layers.deliveries)
+    return current_documents(spark, dest)
+
+
+def document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each person's document with the period in which it was current."""
+    return document_periods(Layers(spark, root).cleaned)
 
 
 def document_changes_between_cutoffs(spark: SparkSession, root: str) -> DataFrame:

@@ -34,3 +34,15 @@ SELECT CASE WHEN a.json IS NOT NULL THEN a.patient_id ELSE b.patient_id END AS p
 FROM a FULL OUTER JOIN b ON a.patient_id IS NOT DISTINCT FROM b.patient_id
 WHERE a.json IS DISTINCT FROM b.json
 """
+
+
+def without_site(sql: str, site: str) -> str:
+    """The same query over feed rows that the site didn't deliver."""
+    kept = f"delivery_id IS NULL OR delivery_id NOT IN (SELECT delivery_id FROM deliveries WHERE site = '{site}')"
+    for t in _FEEDS:
+        for end in ("\n", ")"):
+            sql = sql.replace(f"FROM {t}{end}", f"FROM (SELECT * FROM {t} WHERE {kept}){end}")
+    return sql
+
+
+WITHDRAW_SITE_SQL = without_site(_DOCS_WITH_IDS, "S05")

@@ -10,18 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from medrecon.operators import clean as C
-from medrecon.operators.consolidate import Cleaned
 from medrecon.operators.identity import resolve_identifiers
-from medrecon.plans.incremental import DocumentStore
+from medrecon.plans.incremental import add_rows, clean_rows
 from medrecon.sources.storage import exists
 
-TABLE_CLEANERS = {
-    "patient_feed": C.clean_patients,
-    "address_feed": C.clean_addresses,
-    "ipp_registry": C.clean_registry,
-    "optout_feed": C.clean_opt_outs,
-}
-
 
 def feed_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -201,32 +193,21 @@ def patient_documents_stream(
     """Keeps the FHIR document set current while the four feeds stream in.
 
     The four streams are unioned into one (each row tagged with its table; columns a feed
-    lacks are null).  Each micro-batch is cleaned and applied to the document store as one
-    version (:meth:`~medrecon.plans.incremental.DocumentStore.apply_batch`): the store keeps
-    one mergeable summary per identifier and batch plus the registry rows, rebuilds only the
-    people the batch can affect from those summaries, and commits their changed documents
-    and tombstones.  A batch replayed after its commit changes nothing.
+    lacks are null).  Each micro-batch is cleaned and added to the tables in ``store``
+    (:func:`~medrecon.plans.incremental.add_rows`), which rebuilds only the people it can affect.
+    A batch repeated after a failure replaces itself.
     """
     union = None
     for table, df in feeds.items():
         part = df.withColumn("_table", F.lit(table))
         union = part if union is None else union.unionByName(part, allowMissingColumns=True)
     columns = {t: df.columns for t, df in feeds.items()}
-    docs = DocumentStore(union.sparkSession, store)
-
-    def rows_of(batch: DataFrame, table: str) -> DataFrame:
-        return TABLE_CLEANERS[table](batch.where(F.col("_table") == table).select(*columns[table]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            new = Cleaned(
-                patients=rows_of(batch, "patient_feed"),
-                addresses=rows_of(batch, "address_feed"),
-                registry=rows_of(batch, "ipp_registry"),
-                opt_outs=rows_of(batch, "optout_feed"),
-            )
-            docs.apply_batch(f"{checkpoint}#{batch_id}", new)
+            raw = {t: batch.where(F.col("_table") == t).select(*columns[t]) for t in feeds}
+            add_rows(batch.sparkSession, store, f"stream batch {batch_id}", clean_rows(raw))
         finally:
             batch.unpersist()
 

@@ -16,7 +16,6 @@ from medrecon.config import FEED_COLUMNS, FEED_TABLES
 from medrecon.plans import core, staged
 from medrecon.plans.core_sql import EXPORT_FHIR_PATIENTS_SQL
 from medrecon.plans.context import Layers
-from medrecon.plans.incremental import DocumentStore, clean_window
 from tests.conftest import duck_views
 
 
@@ -70,37 +69,6 @@ def test_staged_job_resumes_and_matches_full_run(spark, sf001):
     assert first == want
 
 
-def test_incremental_refresh_matches_full_export(spark, sf001):
-    store = DocumentStore(spark, tempfile.mkdtemp(prefix="store-"))
-    layers = Layers(spark, sf001)
-    store.build(layers, "2025-01-01 00:00:00")
-    assert store.refresh(layers, "2025-07-01 00:00:00") == 1
-    assert store.refresh(layers, None) == 2
-    assert store.refresh(layers, None) is None
-    got = sorted(r[0] for r in store.current().select("json").collect())
-    want = sorted(r[0] for r in core.export_fhir_patients(spark, sf001).collect())
-    assert got == want
-    per_version = dict(
-        spark.read.parquet(store.path + "/docs").groupBy("version").count().collect()
-    )
-    assert per_version[2] < len(want)
-    assert store.compact() == 3
-    assert sorted(r[0] for r in store.current().select("json").collect()) == want
-    # A batch that arrives after compaction gets a version of its own and loses no document.
-    late = clean_window(layers, "2025-11-01 00:00:00", None)
-    assert store.apply_batch("stream#2", late) == 4
-    assert store.apply_batch("stream#2", late) == 4
-    assert store.current().count() == len(want)
-
-
-def test_refresh_after_an_open_ended_refresh_sees_new_rows(spark, sf001):
-    store = DocumentStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.build(Layers(spark, sf001, received_before="2025-07-01 00:00:00"), None)
-    assert store.refresh(Layers(spark, sf001), None) == 1
-    got = sorted(r[0] for r in store.current().select("json").collect())
-    assert got == sorted(r[0] for r in core.export_fhir_patients(spark, sf001).collect())
-
-
 @pytest.mark.parametrize("name", ["document_changes_between_cutoffs"])
 def test_changes_are_consistent(spark, sf001, name):
     from medrecon.plans import incremental
