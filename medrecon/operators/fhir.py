@@ -83,3 +83,23 @@ def patient_documents(
     """One ``json`` document per consolidated row (plus ``patient_id`` when ``keep_id``)."""
     doc = serialize(patient_resource(options)).alias("json")
     return consolidated.select("patient_id", doc) if keep_id else consolidated.select(doc)
+
+
+def document_errors() -> Column:
+    """Faulty elements of a consolidated row's document, each once, ascending.
+
+    ``id`` if it has none; a name or address element if any of its values is blank.  Absent
+    optional elements are no error.
+    """
+    blank = lambda value: value.rlike(r"^[ \t\r\n]*$")
+    in_address = lambda field: F.exists("address", lambda a: F.coalesce(blank(a[field]), F.lit(False)))
+    faults = {
+        "city": in_address("city"),
+        "country": in_address("country"),
+        "family": blank(F.col("nom_naissance")),
+        "given": F.exists("prenoms", lambda name: F.coalesce(blank(name), F.lit(False))),
+        "id": F.col("patient_id").isNull(),
+        "line": in_address("line"),
+        "postalCode": in_address("postalCode"),
+    }
+    return F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in faults.items()]))

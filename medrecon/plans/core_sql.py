@@ -249,3 +249,23 @@ EXPORT_FHIR_PATIENTS_STRICT_SQL = (
     f"SELECT CAST({document_json(True)} AS VARCHAR) AS json FROM ({CONSOLIDATE_PATIENTS_SQL})"
 )
 
+
+
+def _is_blank(x: str) -> str:
+    return f"regexp_full_match({x}, '[ \\t\\r\\n]*')"
+
+
+def _faults() -> str:
+    """SQL: faulty elements of a consolidated row, ascending."""
+    tests = {f: f"len(list_filter(address, lambda a: {_is_blank('a.' + f)})) > 0" for f in ("city", "country", "line", "postalCode")}
+    tests["family"] = _is_blank("nom_naissance")
+    tests["given"] = f"len(list_filter(prenoms, lambda x: {_is_blank('x')})) > 0"
+    tests["id"] = "patient_id IS NULL"
+    each = ", ".join(f"CASE WHEN {tests[name]} THEN '{name}' END" for name in sorted(tests))
+    return f"list_filter([{each}], lambda x: x IS NOT NULL)"
+
+
+PUBLISH_VALID_DOCUMENTS_SQL = f"""
+SELECT patient_id, CAST({document_json(True)} AS VARCHAR) AS json, {_faults()} AS errors
+FROM ({CONSOLIDATE_PATIENTS_SQL})
+"""

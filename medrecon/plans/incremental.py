@@ -128,6 +128,12 @@ def current_documents(spark: SparkSession, dest: str) -> DataFrame:
     return _latest(_read(spark, f"{dest}/documents", _DOCUMENTS))
 
 
+def batch_documents(spark: SparkSession, dest: str, batch: str) -> DataFrame:
+    """``patient_id, json`` of the documents that one batch added or replaced."""
+    log = _read(spark, f"{dest}/documents", _DOCUMENTS)
+    return log.where((F.col("batch") == batch) & F.col("json").isNotNull()).select("patient_id", "json")
+
+
 def _write_documents(spark: SparkSession, dest: str, batch: str, changed: Cleaned, before: Cleaned, after: Cleaned) -> None:
     log = _read(spark, f"{dest}/documents", _DOCUMENTS, leave_out=batch)
     place = (log.agg(F.max("place")).first()[0] or 0) + 1

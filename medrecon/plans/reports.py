@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from medrecon.operators import graph as G
 from medrecon.operators import identity as I
 from medrecon.operators import matching as M
 from medrecon.operators import quality as Q
+from medrecon.operators import drift, repair, research, timeline
 from medrecon.operators.fhir import patient_documents
 from medrecon.plans.context import Layers
 from medrecon.sources.csv_lines import count_file_records, file_headers
@@ -351,3 +355,31 @@ def probable_duplicate_persons(spark: SparkSession, root: str) -> DataFrame:
 def address_variant_matching(spark: SparkSession, root: str) -> DataFrame:
     """Written forms of addresses with the canonical address they stand for."""
     return M.address_variants(Layers(spark, root).raw["address_feed"])
+
+
+# Repair, drift, history and research ------------------------------------------------------
+
+def malformed_id_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The known identifier that each malformed one was probably meant to be."""
+    return repair.repair_identifiers(Layers(spark, root).raw)
+
+
+def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the codes and date layouts of each delivery are from the rest of its feed."""
+    return drift.delivery_drift(Layers(spark, root).raw)
+
+
+def address_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The address of every documented person on any day, as periods without overlaps."""
+    L = Layers(spark, root)
+    return timeline.address_timeline(L.resolved.addresses, L.consolidated)
+
+
+def deidentified_research_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Research dataset of everyone who didn't opt out, with pseudonyms and coarse values.
+
+    ``secret`` defaults to the environment variable ``PSEUDONYM_SECRET``.  Without either, the
+    pseudonyms are good for this release only: nobody can link them to those of another one.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+    return research.research_extract(Layers(spark, root).consolidated, secret)

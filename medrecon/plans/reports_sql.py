@@ -475,3 +475,83 @@ FROM (SELECT patient_id, unnest(address) AS a FROM {_CONS} WHERE patient_id IS N
 GROUP BY a.line, a.postalCode, a.city
 HAVING count(DISTINCT patient_id) >= 2
 """
+
+_FEED_IDS = " UNION ALL ".join(f"SELECT ipp FROM {t}" for t in RAW_COLUMNS)
+
+# Every malformed value against every known identifier.
+MALFORMED_ID_REPAIR_SQL = f"""
+WITH ids AS ({_FEED_IDS}),
+known AS (SELECT DISTINCT CAST({ident('ipp')} AS VARCHAR) AS k FROM ids WHERE {ident('ipp')} >= 0),
+broken AS (
+  SELECT ipp AS raw_ipp, count(*) AS rows, regexp_replace(regexp_replace(ipp, '\\.0$', ''), '[^0-9]', '', 'g') AS digits
+  FROM ids WHERE ipp IS NOT NULL AND NOT regexp_matches(ipp, '{_BLANK}') AND {ident('ipp')} IS NULL GROUP BY ipp),
+near AS (
+  SELECT raw_ipp, max(k) FILTER (WHERE k = digits) AS same, min(k) AS any_one, count(*) AS n
+  FROM broken JOIN known ON digits <> '' AND levenshtein(digits, k) <= 1 GROUP BY raw_ipp)
+SELECT raw_ipp, CAST(coalesce(same, CASE WHEN n = 1 THEN any_one END) AS BIGINT) AS proposed_ipp, rows
+FROM broken LEFT JOIN near USING (raw_ipp)
+"""
+
+
+def _drift(table: str, column: str) -> str:
+    shape = f"regexp_replace({column}, '[0-9]', '9', 'g')" if column.startswith("date_") else f"lower(trim({column}, ' '))"
+    return f"""
+SELECT d.delivery_id, '{column}' AS column_name, d.n AS rows, sum(abs(
+    coalesce(i.n, 0) / d.n - (v.n - coalesce(i.n, 0)) / nullif(t.n - d.n, 0))) / 2 AS distance
+FROM (SELECT delivery_id, count(*) AS n FROM {table} GROUP BY 1) d
+CROSS JOIN (SELECT count(*) AS n FROM {table}) t
+CROSS JOIN (SELECT {shape} AS v, count(*) AS n FROM {table} GROUP BY 1) v
+LEFT JOIN (SELECT delivery_id, {shape} AS v, count(*) AS n FROM {table} GROUP BY 1, 2) i
+  ON i.delivery_id = d.delivery_id AND i.v IS NOT DISTINCT FROM v.v
+GROUP BY d.delivery_id, d.n"""
+
+
+DELIVERY_DRIFT_SQL = f"""
+SELECT *, coalesce(distance > 0.1 + 2 / sqrt(rows), false) AS drifted
+FROM ({' UNION ALL '.join(
+    _drift(t, c) for t, columns in RAW_COLUMNS.items() for c in columns
+    if c.startswith('date_') or c in ('sexe', 'statut', 'opposition', 'type_adresse')
+)})
+"""
+
+# The address of every person on every day up to the day after their last change.
+ADDRESS_TIMELINE_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT patient_id, CAST(date_debut AS DATE) AS b, CAST(date_fin AS DATE) AS e,
+         CASE type_adresse WHEN 'actuelle' THEN 1 WHEN 'domicile' THEN 2 ELSE 3 END AS rnk,
+         {collapsed_upper('ligne_adresse')} AS line, code_postal, ville, pays
+  FROM ({resolved_addresses()})
+  WHERE date_debut <= coalesce(date_fin, date_debut)
+    AND patient_id IN (SELECT patient_id FROM ({CONSOLIDATE_PATIENTS_SQL}))),
+ends AS (SELECT patient_id, max(greatest(b, coalesce(e, b))) + 1 AS last FROM held GROUP BY patient_id),
+days AS (
+  SELECT patient_id, CAST(unnest(generate_series(b, least(coalesce(e, last), last), INTERVAL 1 DAY)) AS DATE) AS day,
+         b, e IS NULL OR e > last AS open, rnk, line, code_postal, ville, pays, last
+  FROM held JOIN ends USING (patient_id)),
+best AS (
+  SELECT * FROM days QUALIFY row_number() OVER (
+    PARTITION BY patient_id, day ORDER BY b DESC, rnk, line NULLS FIRST, code_postal NULLS FIRST,
+    ville NULLS FIRST, pays NULLS FIRST, open DESC) = 1),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (
+    PARTITION BY patient_id, line, code_postal, ville, pays ORDER BY day) AS INTEGER) AS run FROM best)
+SELECT patient_id, strftime(min(day), '%Y-%m-%d') AS valid_from,
+       CASE WHEN max(day) < any_value(last) THEN strftime(max(day), '%Y-%m-%d') END AS valid_to,
+       line, code_postal AS postalCode, ville AS city, pays AS country
+FROM runs GROUP BY patient_id, line, code_postal, ville, pays, run
+"""
+
+# Everything that a research extract tells, without the pseudonyms.
+RESEARCH_TRAITS_SQL = f"""
+WITH people AS (
+  SELECT CASE sexe WHEN 'H' THEN 'male' WHEN 'F' THEN 'female' ELSE 'unknown' END AS gender,
+         CAST(left(date_naissance, 3) || '0' AS INTEGER) AS birth_decade, date_deces IS NOT NULL AS deceased,
+         CASE WHEN regexp_full_match(trim(address[1].postalCode, ' '), '([0-9][0-9]|2A|2B)[0-9][0-9][0-9]')
+              THEN left(trim(address[1].postalCode, ' '), 2) END AS department
+  FROM ({CONSOLIDATE_PATIENTS_SQL}) WHERE patient_id IS NOT NULL AND NOT hasOpposition),
+coarse AS (
+  SELECT gender, birth_decade, deceased, CASE WHEN count(*) OVER (
+    PARTITION BY gender, birth_decade, deceased, department) >= 5 THEN department END AS department
+  FROM people)
+SELECT * FROM coarse QUALIFY count(*) OVER (PARTITION BY gender, birth_decade, deceased, department) >= 5
+"""

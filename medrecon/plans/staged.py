@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from medrecon.config import FEED_COLUMNS, FEED_TABLES, ExportOptions
 from medrecon.operators import clean as C
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
-from medrecon.operators.fhir import patient_documents
+from medrecon.operators.fhir import document_errors, patient_documents, patient_resource, serialize
 from medrecon.sources.csv_lines import parse_feed_files, parse_lines, read_lines
 from medrecon.sources.sinks import write_json_lines, write_layer
+from medrecon.plans.context import Layers
 from medrecon.sources.storage import is_complete, new_work_folder
 from medrecon.sources.tables import read_table
 
@@ -179,6 +180,35 @@ def export_documents(
     write_json_lines(patient_documents(consolidated, options), dest)
 
 
+def publish_documents(consolidated: DataFrame, dest: str, options: ExportOptions = ExportOptions()) -> DataFrame:
+    """Publishes valid documents and sets the others aside with their errors.
+
+    Documents are built and checked once, in ``checked``; the valid ones then replace the JSON Lines
+    in ``published``, the others the table ``set_aside``.  Returns all of them as ``patient_id,
+    json, errors``.
+    """
+    spark = consolidated.sparkSession
+    document = serialize(patient_resource(options)).alias("json")
+    write_layer(consolidated.select("patient_id", document, document_errors().alias("errors")), f"{dest}/checked")
+    checked = spark.read.parquet(f"{dest}/checked")
+    valid = F.size("errors") == 0
+    _run(
+        spark,
+        [
+            (f"{dest}/published", lambda p: write_json_lines(checked.where(valid), p)),
+            (f"{dest}/set_aside", lambda p: write_layer(checked.where(~valid), p)),
+        ],
+        resume=False,
+    )
+    return checked
+
+
+def publish_valid_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Checks the documents of all people, with address lines as arrays, before publishing them."""
+    dest = new_work_folder(spark, "published-documents")
+    return publish_documents(Layers(spark, root).consolidated, dest, ExportOptions(line_as_array=True))
+
+
 def run_all(spark: SparkSession, source: str, dest: str, resume: bool = False) -> DataFrame:
     """Runs the three stages in order and returns the written documents."""
     run_landing(spark, source, dest, resume)

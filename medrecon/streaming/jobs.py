@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from medrecon.operators import clean as C
+from medrecon.operators.consolidate import Cleaned
 from medrecon.operators.identity import resolve_identifiers
-from medrecon.plans.incremental import add_rows, clean_rows
+from medrecon.plans.incremental import add_rows, batch_documents, clean_rows, current_documents
 from medrecon.sources.storage import exists
 
 
@@ -213,3 +214,56 @@ def patient_documents_stream(
 
     writer = union.writeStream.foreachBatch(emit)
     return _start(writer, checkpoint, available_now)
+
+
+# Registry changes -------------------------------------------------------------------------
+
+#: The batch that holds all people before the first registry row.
+UNREGISTERED = "before the registry"
+#: Columns of the log of people who moved, besides its batches.
+MOVES = "from_id bigint, to_id bigint, moved_at timestamp_ntz"
+
+
+def registry_changes_stream(
+    registry: DataFrame, others: Cleaned, store: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Applies registry rows as they arrive and logs each person who moves to another one.
+
+    ``others`` holds the cleaned rows of the other feeds; its registry is ignored.  At first every
+    identifier is a person of its own.  Each micro-batch brings the documents of both persons of
+    a merge up to date in ``store`` and then logs the merges that no earlier batch has seen, so a
+    move is reported once, when it is applied, also after a restart.
+    """
+    spark = registry.sparkSession
+    if not exists(spark, checkpoint):
+        none = C.clean_registry(spark.createDataFrame([], registry.schema))
+        add_rows(spark, store, UNREGISTERED, Cleaned(others.patients, others.addresses, none, others.opt_outs))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = C.clean_registry(batch).persist()
+        try:
+            new = Cleaned(others.patients.limit(0), others.addresses.limit(0), batch, others.opt_outs.limit(0))
+            add_rows(session, store, f"registry batch {batch_id}", new)
+            merges = batch.where("ipp <> ipp_principal").groupBy(
+                F.col("ipp").alias("from_id"), F.col("ipp_principal").alias("to_id")
+            )
+            known = _read_log(session, f"{store}/moves", MOVES).where(F.col("batch_id") < batch_id)
+            fresh = merges.agg(F.min("received_at").alias("moved_at")).join(known, ["from_id", "to_id"], "left_anti")
+            _write_batch_partition(fresh, f"{store}/moves", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(registry.writeStream.foreachBatch(emit), checkpoint, available_now)
+
+
+def read_registry_changes(spark: SparkSession, store: str) -> DataFrame:
+    """People with a document of their own who moved: ``from_id, to_id, moved_at``, and whether
+    each of the two has a document now."""
+    moves = _read_log(spark, f"{store}/moves", MOVES).drop("batch_id")
+    first = batch_documents(spark, store, UNREGISTERED).select(F.col("patient_id").alias("from_id"))
+    now = current_documents(spark, store).where("patient_id is not null")
+    has = lambda c: now.select(F.col("patient_id").alias(f"{c}_id"), F.lit(True).alias(f"{c}_found"))
+    found = moves.join(first, "from_id", "left_semi").join(has("from"), "from_id", "left").join(has("to"), "to_id", "left")
+    flag = lambda c: F.coalesce(f"{c}_found", F.lit(False)).alias(f"{c}_has_document")
+    return found.select("from_id", "to_id", "moved_at", flag("from"), flag("to"))

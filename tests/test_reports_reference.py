@@ -19,7 +19,7 @@ EXACT = [
     "fhir_document_checks", "heavy_identifiers", "code_vocabulary_report",
     "site_quality_scorecard", "late_deliveries", "patient_summary_counts", "research_cohort",
     "current_address", "patients_per_city", "age_band_counts", "deaths_by_year",
-    "site_contribution", "shared_addresses",
+    "site_contribution", "shared_addresses", "malformed_id_repair", "delivery_drift", "address_timeline",
 ]
 
 

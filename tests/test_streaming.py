@@ -113,3 +113,33 @@ def test_daily_volume_stream_counts_late_rows(spark):
     got = as_multiset(spark.read.parquet(result).select("table_name", "day", "rows").collect())
     want = as_multiset(daily_volume({"optout_feed": spark.createDataFrame(first + second, OPT_OUTS)}).collect())
     assert got == want
+
+
+def test_moves_are_reported_once_across_restarts(spark):
+    """Made-up merges: a chain, one repeated in a later file, and one of an unknown person."""
+    from medrecon.plans.incremental import clean_rows
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "in")
+    registry = "ipp string, statut string, ipp_principal string, date_modification string, delivery_id long, received_at timestamp_ntz"
+    addresses = "ipp string, ligne_adresse string, code_postal string, ville string, pays string, type_adresse string, date_debut string, date_fin string, delivery_id long, received_at timestamp_ntz"
+    t = [_ts(spark, f"2024-05-0{d} 10:00:00") for d in range(1, 4)]
+    people = [(str(i), f"n{i}", None, None, None, None, None, None, None, 1, t[0]) for i in (1, 2, 3)]
+    others = clean_rows({
+        "patient_feed": spark.createDataFrame(people, PATIENTS), "address_feed": spark.createDataFrame([], addresses),
+        "ipp_registry": spark.createDataFrame([], registry), "optout_feed": spark.createDataFrame([], OPT_OUTS),
+    })
+    store, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    schema = spark.createDataFrame([], registry).schema
+    batches = [
+        [("1", "DEPRECIE", "2", None, 5, t[0]), ("9", "DEPRECIE", "3", None, 5, t[0])],
+        [("1", "DEPRECIE", "2", None, 6, t[1]), ("2", "DEPRECIE", "3", None, 6, t[1]), ("3", "ACTIF", "3", None, 6, t[1])],
+    ]
+    for i, rows in enumerate(batches):
+        _drop(spark, src, rows, registry, i)
+        for _ in range(2):
+            stream = jobs.feed_stream(spark, src + "/*", schema)
+            jobs.registry_changes_stream(stream, others, store, ckpt).awaitTermination()
+    assert spark.read.parquet(f"{store}/moves").count() == 3
+    got = sorted(tuple(r) for r in jobs.read_registry_changes(spark, store).collect())
+    assert got == [(1, 2, t[0], False, True), (2, 3, t[1], True, True)]
