@@ -27,6 +27,7 @@ from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
 from medrecon.operators.fhir import document_errors, patient_documents, patient_resource, serialize
 from medrecon.sources.csv_lines import parse_feed_files, parse_lines, read_lines
 from medrecon.sources.sinks import write_json_lines, write_layer
+from medrecon.plans import reports
 from medrecon.plans.context import Layers
 from medrecon.sources.storage import is_complete, new_work_folder
 from medrecon.sources.tables import read_table
@@ -110,8 +111,12 @@ def _run(spark: SparkSession, jobs: Iterable[tuple[str, callable]], resume: bool
 
 
 def run_landing(spark: SparkSession, source: str, dest: str, resume: bool = False) -> None:
-    """Stage 1: write ``landing/<feed>`` for the four feeds, and ``rejected_files``."""
-    jobs = [(f"{dest}/rejected_files", lambda p: write_layer(rejected_files(spark, source), p))]
+    """Stage 1: write ``landing/<feed>`` for the four feeds, ``rejected_files``, and which deliveries
+    lack announced records (``delivery_reconciliation``), to be read before cleaning."""
+    jobs = [
+        (f"{dest}/rejected_files", lambda p: write_layer(rejected_files(spark, source), p)),
+        (f"{dest}/delivery_reconciliation", lambda p: write_layer(reports.delivery_reconciliation(spark, source), p)),
+    ]
     jobs += [
         (f"{dest}/landing/{feed}", lambda p, f=feed: write_layer(landing_table(spark, source, f), p))
         for feed in FEED_COLUMNS

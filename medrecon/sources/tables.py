@@ -24,24 +24,3 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
     """
     return df.drop(*[c for c in df.columns if _UNNAMED.match(c)])
 
-
-def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Reads CSV files with one common header (a file, folder or glob) as all-string columns; for
-    files whose columns differ see :func:`medrecon.sources.csv_lines.parse_lines`.
-
-    Header on, no type inference, permissive: short records are padded with nulls and surplus
-    fields dropped.  Doubled quotes inside quoted fields are unescaped.  ``multiline`` lets
-    quoted fields hold line breaks, at the cost of reading each file in a single task; turn it
-    off for large files known to be single-line.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return drop_unnamed_columns(df)
