@@ -43,11 +43,21 @@ def text_parts(text: Column) -> Column:
     return F.array(part).cast(PART_TYPE)
 
 
-def _flat(part: Column) -> Column:
-    """What a part leaves in the string; an unknown kind leaves its text, null leaves nothing."""
-    placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    known = part["kind"].isin(*UNIT_TOKENS)
-    return F.when(known, placeholder).otherwise(F.coalesce(escape(part["text"]), F.lit("")))
+def _flat(parts: Column) -> Column:
+    """What the parts leave in the string.  An unknown kind leaves its text, null leaves nothing.
+
+    Texts that follow one another are escaped as one, so no control string arises between them."""
+
+    def visit(s: Column, part: Column) -> Column:
+        known = F.coalesce(part["kind"].isin(*UNIT_TOKENS), F.lit(False))
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.struct(
+            F.when(known, F.concat(s["done"], escape(s["open"]), placeholder)).otherwise(s["done"]).alias("done"),
+            F.when(known, "").otherwise(F.concat(s["open"], F.coalesce(part["text"], F.lit("")))).alias("open"),
+        )
+
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, none, visit, lambda s: F.concat(s["done"], escape(s["open"])))
 
 
 def _attachments(parts: Column) -> Column:
@@ -79,7 +89,7 @@ def format_chats(turns: DataFrame, learn_roles: tuple[str, ...] = ("assistant",)
         F.struct(
             F.col("turn").alias("turn"),
             F.coalesce("role", F.lit("")).alias("role"),
-            F.array_join(F.transform(parts, _flat), "").alias("content"),
+            _flat(parts).alias("content"),
             _attachments(parts).alias("files"),
         ).alias("t"),
     )

@@ -102,20 +102,26 @@ def dedup_embeddings(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     ``vectors`` has ``vec_id`` (long), ``embedding`` (array) and ``label``.  Returns one row per
     vector: ``vec_id, n_links`` (other vectors linked directly), ``component_id`` (smallest id
     reachable by links, itself included) and ``kept`` (it is that smallest id).  A null label and
-    a vector that is null, zero, of another length than most, or has null or non-finite parts links with nothing.
+    a vector that is null, zero, or has null or non-finite parts links with nothing, and vectors of
+    different lengths don't link.
     Exact copies are compared once and counted; repeated rows count as copies.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
+    # Vectors of one label and length form a group; shorter ones are filled up with zeros.
+    rows = rows.withColumn("label", F.when(F.col("label").isNotNull(), F.concat_ws(" ", F.size("v"), "label")))
     usable = rows.where(F.col("label").isNotNull() & _usable(F.col("v")))
-    lengths = usable.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimensions = lengths["d"] if lengths else 1
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    dimensions = usable.agg(F.max(F.size("v"))).first()[0] or 1
+    peak = F.array_max(F.transform("v", F.abs))  # keeps squares from vanishing or overflowing
+    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
+    missing = F.array_repeat(F.lit(0.0), dimensions - F.size("v"))
     copies = stored(
-        usable.where(F.size("v") == dimensions)
-        .groupBy("label", "v")
+        usable.groupBy("label", "v")
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
+        .withColumn("peak", peak)
+        .withColumn("scaled", F.transform("v", lambda x: x / F.col("peak")))
         .withColumn("norm", norm)
-        .select("label", "v", "rep", "copies", F.transform("v", lambda x: x / F.col("norm")).alias("unit")),
+        .withColumn("unit", F.concat(F.transform("scaled", lambda x: x / F.col("norm")), missing))
+        .select("label", "v", "rep", "copies", "unit"),
         "distinct-vectors",
     )
     axes = principal_axes(copies, dimensions)

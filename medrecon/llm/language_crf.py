@@ -68,8 +68,12 @@ class LanguageModel:
         return np.add.reduceat(self.weights[numbers], begins)[back]
 
 
-def _posteriors(scores: np.ndarray, rows: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over all texts at once, longest first, one word of each per step."""
+def _posteriors(
+    scores: np.ndarray, rows: np.ndarray, transitions: np.ndarray, pairs: np.ndarray | None = None
+) -> np.ndarray:
+    """Forward-backward over all texts at once, longest first, one word of each per step.
+
+    Adds the expected number of each transition between neighbouring words to ``pairs``."""
     size = np.diff(rows)
     order = np.argsort(-size, kind="stable")
     start, size = rows[:-1][order], size[order]
@@ -89,7 +93,12 @@ def _posteriors(scores: np.ndarray, rows: np.ndarray, transitions: np.ndarray) -
         at = start[:n] + t
         both = forward[at] * state[:n]
         forward[at] = both / both.sum(1, keepdims=True)
-        back = (state[:n] * factor[at]) @ step.T
+        coming = state[:n] * factor[at]
+        if pairs is not None and t:
+            gone = forward[at - 1]  # not yet combined with what follows
+            chance = ((gone @ step) * coming).sum(1, keepdims=True)
+            pairs += (gone / chance).T @ coming * step
+        back = coming @ step.T
         state[:n] = back / back.sum(1, keepdims=True)
     return forward
 
@@ -118,7 +127,8 @@ def fit(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0.5
     squares, squares_t = np.full((FEATURES, k), 1e-8), np.full((k, k), 1e-8)
     for _ in range(rounds):
         scores = np.add.reduceat(model.weights[numbers], begins)[back]
-        posterior = _posteriors(scores, rows, model.transitions)
+        expected = np.zeros((k, k))
+        posterior = _posteriors(scores, rows, model.transitions, expected)
         error = -posterior
         error[np.arange(n), truth] += 1
         for label in range(k):
@@ -127,9 +137,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0.5
             slope -= 1e-7 * model.weights[:, label]
             squares[:, label] += slope**2
             model.weights[:, label] += rate * slope / np.sqrt(squares[:, label])
-        # Expected transitions, with neighbouring posteriors taken as independent given their sum.
-        pair = posterior[inner - 1].T @ posterior[inner]
-        slope = (seen - pair) / n - 1e-3 * model.transitions
+        slope = (seen - expected) / n - 1e-3 * model.transitions
         squares_t += slope**2
         model.transitions += 0.2 * rate * slope / np.sqrt(squares_t)
     return model
@@ -178,3 +186,32 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = plain.schema.add("lang_pred", "string").add("lang_score", "double")
     return docs.drop("lang_pred", "lang_score").withColumn("_letters", letters).mapInArrow(predict, schema)
+
+
+def language_runs(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, first_word, end_word, lang``: runs of words labelled with one language.
+
+    Words count from 0, and the end is excluded.  Together the runs of a text hold all of its words;
+    a null text, one without words, and every text if the model knows no language have none.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                words = _split(piece.column("text"))
+                if not (len(words.hashes) and model.languages):
+                    continue
+                label = _posteriors(model.word_scores(words), words.rows, model.transitions).argmax(1)
+                row = np.repeat(np.arange(piece.num_rows), np.diff(words.rows))
+                begins = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (row[1:] != row[:-1])]))
+                ends = np.append(begins[1:], len(label))
+                columns = [
+                    piece.column("doc_id").take(pa.array(row[begins])),
+                    pa.array(begins - words.rows[row[begins]]),
+                    pa.array(ends - words.rows[row[begins]]),
+                    pa.array([model.languages[i] for i in label[begins]], pa.string()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "end_word", "lang"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(runs, f"doc_id {kind}, first_word long, end_word long, lang string")

@@ -3,7 +3,8 @@
 Every run of three words of a document is joined to the places where the same run stands in a
 template.  The difference of the two positions is a diagonal: all runs of one copy of a
 template vote for the same diagonal, whatever else the document holds.  A copy with a few
-changed words votes for neighbouring diagonals, which are merged before the span is verified.
+changed words votes for neighbouring diagonals, which are merged.  The span is then verified: its
+runs have to cover the template, each place of it counting once, within about its length.
 Only DataFrame functions are used.
 """
 
@@ -80,7 +81,8 @@ def scan_licenses(
     the number of places where a phrase stands word for word, the first and last word (from 0)
     at which one starts, the labels of those phrases, all labels, and the best share of a
     template found (1 for a phrase, 0 without any label).  A notice counts when at least
-    ``coverage`` of its runs vote for diagonals at most ``slack`` words apart.  Null text is
+    ``coverage`` of its runs stand in a span on diagonals at most ``slack`` words apart, however often
+    each run is repeated there.  Null text is
     empty, each input row gives one row even if a ``doc_id`` repeats, and templates need at
     least three words.  The templates come as Python lists, so their table is always small
     enough to broadcast.
@@ -104,7 +106,7 @@ def scan_licenses(
         .select("row", "doc_id", F.inline(F.concat(mark(F.size("words")), _grams("words"))))
         .join(F.broadcast(templates.unionByName(marker)), "gram")
         .groupBy("row", "doc_id", "template", "label", "exact", "size", (F.col("pos") - F.col("at")).alias("start"))
-        .agg(F.count("*").alias("votes"))
+        .agg(F.collect_set("at").alias("places"))
     )
     order = Window.partitionBy("row", "doc_id", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -(2**30)).over(order) > slack)
@@ -112,8 +114,13 @@ def scan_licenses(
         votes.withColumn("opens", F.when(apart, 1).otherwise(0))
         .withColumn("span", F.sum("opens").over(order))
         .groupBy("row", "doc_id", "template", "label", "exact", "size", "span")
-        .agg(F.min("start").alias("start"), F.least(F.sum("votes") / F.col("size"), F.lit(1.0)).alias("found"))
+        .agg(
+            F.min("start").alias("start"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("size")).alias("found"),
+            (F.max(F.col("start") + F.array_max("places")) - F.min(F.col("start") + F.array_min("places"))).alias("reach"),
+        )
         .where(F.when(F.col("exact"), F.col("found") == 1).otherwise(F.col("found") >= coverage))
+        .where(F.col("exact") | (F.col("reach") < F.col("size") + slack))
     )
     base = F.col("exact") & F.col("label").isNotNull()
     join = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")

@@ -112,7 +112,7 @@ def _shared_paragraphs(wanted: np.ndarray):
                 first = words.rows[row]
                 letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
                 origin = words.bounds[row]
-                columns = [piece.column(c).take(pa.array(row)) for c in ("row", "doc_id")]
+                columns = [piece.column(c).take(pa.array(row)) for c in ("row", "doc_id", "text_key")]
                 columns += [pa.array(x) for x in (begins - first, ends - first)]
                 columns += [
                     pa.array(letters[words.starts[begins]] - letters[origin]),
@@ -122,7 +122,7 @@ def _shared_paragraphs(wanted: np.ndarray):
                     pa.array(sketch.view(np.int64)),
                     lists(keys.ravel(), [BANDS] * len(keys)),
                 ]
-                names = ["row", "doc_id", "first_word", "end_word", "start", "end", "name", "n_shingles", "sketch", "keys"]
+                names = ["row", "doc_id", "text_key", "first_word", "end_word", "start", "end", "name", "n_shingles", "sketch", "keys"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return shared
@@ -200,7 +200,8 @@ def _still_apart(keyed: DataFrame, groups: DataFrame, similarity: float) -> Data
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds as well.
 
-    Returns ``doc_id, first_word, end_word, start, end, kept_doc_id``: the words (from 0, split
+    Returns ``doc_id, text_key, first_word, end_word, start, end, kept_doc_id``: a hash of the text,
+    which tells texts under one ``doc_id`` apart, the words (from 0, split
     at white space) and characters (from 0) that repeat, end excluded, and a document in which
     the first copy stays.  The first copy is in the document with the smallest ``doc_id``; a
     passage repeated only inside one document is left alone, as are passages of which fewer than
@@ -211,9 +212,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     wanted = bitmap(counted.where("n > 1"), "key")
     kind = dict(docs.dtypes)["doc_id"]
     pieces = stored(
-        texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        texts.withColumns({"row": F.monotonically_increasing_id(), "text_key": F.xxhash64("text")}).mapInArrow(
             _shared_paragraphs(wanted),
-            f"row long, doc_id {kind}, first_word long, end_word long, start long, end long, name long, "
+            f"row long, doc_id {kind}, text_key long, first_word long, end_word long, start long, end long, name long, "
             "n_shingles long, sketch long, keys array<long>",
         ),
         "shared-paragraphs",
@@ -235,7 +236,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     return (
         repeats.withColumn("opens", opens)
         .withColumn("passage", F.sum("opens").over(order))
-        .groupBy("row", "doc_id", "passage")
+        .groupBy("row", "doc_id", "text_key", "passage")
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("end_word").alias("end_word"),
@@ -253,12 +254,10 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     Documents without a passage stay as they are, and all columns stay.
     """
-    spans = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts")
-    )
-    text = F.col("text")
+    spans = passages.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    text = F.col("doc.text")
     left = F.aggregate(
-        "_cuts",
+        "cuts",
         F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")),
         lambda s, x: F.struct(
             x["end"].alias("at"),
@@ -266,5 +265,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         ),
         lambda s: F.concat(s["text"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))),
     )
-    joined = docs.join(spans, F.col("doc_id") == F.col("_cut_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), text).otherwise(left)).select(*docs.columns)
+    # Packed into one column, so that no name among those of ``docs`` matters.
+    packed = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("key", F.xxhash64("doc.text"))
+    joined = packed.join(spans, F.expr("doc.doc_id <=> doc_id and key = text_key"), "left")
+    whole = [F.col("doc")[c].alias(c) for c in docs.columns if c != "text"]
+    cut = joined.select(*whole, F.when(F.col("cuts").isNull(), text).otherwise(left).alias("text"))
+    return cut.select(*docs.columns)
