@@ -31,8 +31,8 @@ from medrecon.sources.storage import stored
 
 #: Longs in a folded sketch; ways of cutting tried for a document with many empty segments.
 FOLDED, CUTS = 8, 3
-#: Bytes of text whose shingles are held at once.
-SLICE_BYTES = 512 << 10
+#: Bytes of text whose shingles are held at once, and documents whose keys are.
+SLICE_BYTES, SLICE_ROWS = 512 << 10, 500
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -115,11 +115,13 @@ def _chosen_keys(wanted: np.ndarray):
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("keys")
-            owner, values = pc.list_parent_indices(keys), pc.list_flatten(keys)
-            hit = pa.array(contains(wanted, values.to_numpy(zero_copy_only=False)))
-            names = batch.column("name").take(owner.filter(hit))
-            yield pa.RecordBatch.from_arrays([names, values.filter(hit)], ["name", "key"])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                piece = batch.slice(at, SLICE_ROWS)
+                keys = piece.column("keys")
+                owner, values = pc.list_parent_indices(keys), pc.list_flatten(keys)
+                hit = pa.array(contains(wanted, values.to_numpy(zero_copy_only=False)))
+                names = piece.column("name").take(owner.filter(hit))
+                yield pa.RecordBatch.from_arrays([names, values.filter(hit)], ["name", "key"])
 
     return chosen
 
