@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +30,8 @@ from medrecon.sources.storage import stored
 
 #: Longs in a folded sketch; ways of cutting tried for a document with many empty segments.
 FOLDED, CUTS = 8, 3
-#: Bytes of text whose shingles are held at once, and documents whose keys are.
-SLICE_BYTES, SLICE_ROWS = 512 << 10, 500
+#: Bytes of text whose shingles and keys are held at once.
+SLICE_BYTES = 512 << 10
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -85,43 +84,52 @@ def _name(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum() + np.uint64(len(found))]))[0].view(np.int64))
 
 
-def _sketch(size: int, percent: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _named(size: int):
+    """Size and name of every document's set; an empty one has no name."""
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, sets in _sets(batches, size):
-            bands = size_bands(percent, max(map(len, sets)))
-            most = [(a - 1 + b - 1) * (100 - percent) // (100 + percent) for a, b in zip(bands[1:], bands[2:], strict=False)]
-            keys, lengths = [], []
-            for found in sets:
-                own = []
-                if len(found):
-                    band = int(np.searchsorted(bands, len(found), side="right")) - 1
-                    for b in range(max(0, band - 1), band + 1):
-                        own += _keys(found, bands[b], most[b])
-                keys += own
-                lengths.append(sum(map(len, own)))
-            columns = [
-                piece.column("doc_id"),
-                pa.array(list(map(len, sets)), pa.int64()),
-                pa.array([_name(x) if len(x) else None for x in sets], pa.int64()),
-                lists(np.concatenate([np.zeros(0, np.uint64), *keys]), lengths),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "name", "keys"])
+            names = pa.array([_name(x) if len(x) else None for x in sets], pa.int64())
+            columns = [piece.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), names]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "name"])
+
+    return named
+
+
+def _set_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """All keys of each set, which is not empty."""
+    bands = size_bands(percent, max(map(len, sets)))
+    most = [(a - 1 + b - 1) * (100 - percent) // (100 + percent) for a, b in zip(bands[1:], bands[2:], strict=False)]
+    out = []
+    for found in sets:
+        band = int(np.searchsorted(bands, len(found), side="right")) - 1
+        out.append(np.concatenate([k for b in range(max(0, band - 1), band + 1) for k in _keys(found, bands[b], most[b])]))
+    return out
 
-    return sketch
 
+def _count_keys(size: int, percent: int):
+    """How often each key occurs in a slice of texts."""
 
-def _chosen_keys(wanted: np.ndarray):
-    """One row per name and wanted key."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches, size):
+            if sets := [x for x in sets if len(x)]:
+                keys, n = np.unique(np.concatenate(_set_keys(sets, percent)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return count
+
+
+def _chosen_keys(size: int, percent: int, wanted: np.ndarray):
+    """One row per name and wanted key.
+
+    Keys are made anew from the texts, which costs less than keeping them all."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                piece = batch.slice(at, SLICE_ROWS)
-                keys = piece.column("keys")
-                owner, values = pc.list_parent_indices(keys), pc.list_flatten(keys)
-                hit = pa.array(contains(wanted, values.to_numpy(zero_copy_only=False)))
-                names = piece.column("name").take(owner.filter(hit))
-                yield pa.RecordBatch.from_arrays([names, values.filter(hit)], ["name", "key"])
+        for _, sets in _sets(batches, size):
+            if sets := [x for x in sets if len(x)]:
+                keys = [k[contains(wanted, k)] for k in _set_keys(sets, percent)]
+                names = np.repeat(np.array([_name(x) for x in sets], np.int64), list(map(len, keys)))
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate(keys).view(np.int64))], ["name", "key"])
 
     return chosen
 
@@ -164,13 +172,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nothing.  Equal sets are handled as one, so exact copies cost a row each; no link is lost.
     """
     texts = docs.select("doc_id", "text")
-    signed = stored(
-        texts.mapInArrow(_sketch(size, percent), "doc_id long, n_shingles long, name long, keys array<long>"),
-        "shingle-keys",
-    )
+    signed = stored(texts.mapInArrow(_named(size), "doc_id long, n_shingles long, name long"), "shingle-names")
     ends = (F.min("name").alias("low"), F.max("name").alias("high"))
-    every = signed.select("name", F.explode("keys").alias("key")).groupBy("key").agg(*ends).where("low < high")
-    keyed = signed.select("name", "keys").mapInArrow(_chosen_keys(bitmap(every, "key")), "name long, key long")
+    counted = texts.mapInArrow(_count_keys(size, percent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    again = bitmap(counted.where("n > 1"), "key")
+    keyed = stored(texts.mapInArrow(_chosen_keys(size, percent, again), "name long, key long").distinct(), "repeated-keys")
     # Keys held by the same documents tell the same, so one of them is enough.  Sums of short
     # hashes stand for the documents of a key; they stay far below the limit of a long.
     part = lambda seed: F.sum(F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 28)))
