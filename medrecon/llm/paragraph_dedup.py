@@ -6,7 +6,8 @@ alike, whatever stands before and after them.  Paragraphs are banded by MinHash;
 a band are compared with one member of it by exact Jaccard similarity, and links merge into
 components.  Then the members of a band that are still in different components are compared with
 each other; a sketch of 64 bits rules out most of these pairs.  Of each component the first place
-is kept.  Neighbouring removals form a passage.
+is kept.  Neighbouring removals are the core of a passage: from both of its ends the text is followed
+word by word, across single changed words, as long as it equals the text around the kept place.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medrecon.llm.bitmap import bitmap, contains
@@ -27,8 +28,11 @@ from medrecon.sources.storage import stored
 SHINGLE, REACH = 5, 4
 #: Bands of one MinHash value each: 1 - (1 - 0.8)**2 = 96 % of the pairs at 0.8 share one.
 BANDS = 2
-#: A passage of 51 words loses up to two incomplete paragraphs, so this much has to repeat.
-LEAST_WORDS = 24
+#: Words that a whole passage needs.
+LEAST_WORDS = 40
+#: Words read on either side of repeated paragraphs, several times the usual length of a paragraph,
+#: and equal words that have to follow a changed one.
+AROUND, AGAIN = 48, 4
 #: Paragraphs of one band that a task compares with all others of it.
 DEALT = 1000
 
@@ -146,6 +150,145 @@ def _shingle_sets(wanted: np.ndarray):
     return sets
 
 
+def _surroundings(wanted: np.ndarray):
+    """Words next to each wanted border, the nearest first, and the characters where they end.
+
+    A border is named by its text, its word and the side of it that is read."""
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                words = split_words(piece.column("text"))
+                if not len(words.hashes):
+                    continue
+                begins = borders(words)
+                ends = np.append(begins[1:], len(words.hashes))
+                row = np.searchsorted(words.rows, begins, side="right") - 1
+                first, last = words.rows[row], words.rows[row + 1]
+                text = piece.column("text_key").to_numpy()[row]
+                letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+                sides = ((begins, begins - first, -1, words.starts), (ends, last - ends, 1, words.ends))
+                for side, (at, sizes, step, edge) in enumerate(sides):
+                    names, once = np.unique(text ^ ((at - first) * 2 + side), return_index=True)
+                    hit = contains(wanted, names) & (sizes[once] > 0)
+                    names, once = names[hit], once[hit]
+                    size = np.minimum(sizes[once], AROUND)
+                    nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                    found = np.repeat(at[once] - (side == 0), size) + step * nth
+                    offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+                    places = letters[edge[found]] - np.repeat(letters[words.bounds[row[once]]], size)
+                    values = (words.hashes[found].astype(np.uint32).view(np.int32), places.astype(np.int32))
+                    columns = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in values]
+                    yield pa.RecordBatch.from_arrays([pa.array(names), *columns], ["border", "words", "places"])
+
+    return around
+
+
+def followed(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many words at the start of each row of ``one`` repeat in the same row of ``other``.
+
+    A word that is changed, added or missing is passed over if ``AGAIN`` equal words follow.  Both
+    arrays end in ``AGAIN + 1`` columns that equal nothing."""
+    i, j, reached = (np.zeros(len(one), np.int64) for _ in range(3))
+    going = np.arange(len(one))
+    while len(going):
+        same = one[going, i[going]] == other[going, j[going]]
+        on, stuck = going[same], going[~same]
+        i[on] += 1
+        j[on] += 1
+        reached[on] = i[on]
+        going = [on]
+        for a, b in ((1, 1), (1, 0), (0, 1)):
+            again = np.ones(len(stuck), bool)
+            for k in range(AGAIN):
+                again &= one[stuck, i[stuck] + a + k] == other[stuck, j[stuck] + b + k]
+            i[stuck[again]] += a
+            j[stuck[again]] += b
+            going.append(stuck[again])
+            stuck = stuck[~again]
+        going = np.concatenate(going)
+    return reached
+
+
+def _padded(column: pa.ListArray, empty: int) -> np.ndarray:
+    sizes = column.value_lengths().to_numpy()
+    out = np.full((len(column), AROUND + AGAIN + 1), empty, np.int64)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = column.flatten().to_numpy()
+    return out
+
+
+def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words by which repeated paragraphs go on at one side."""
+    for batch in batches:
+        n = followed(_padded(batch.column("words"), 1 << 40), _padded(batch.column("kept_words"), 1 << 41))
+        rows = np.flatnonzero(n)
+        n, batch = n[rows], batch.take(pa.array(rows))
+        at, after = batch.column("at").to_numpy(), batch.column("side").to_numpy() == 1
+        place = pa.array(_padded(batch.column("places"), 0)[np.arange(len(n)), n - 1])
+        columns = [batch.column(c) for c in ("row", "doc_id", "text_key", "kept_doc_id")]
+        columns += [pa.array(np.where(after, at, at - n)), pa.array(np.where(after, at + n, at)), place, place]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "text_key", "kept_doc_id", "first_word", "end_word", "start", "end"])
+
+
+def _joined(spans: DataFrame, *more: Column) -> DataFrame:
+    """Touching and overlapping spans of each text as one."""
+    order = Window.partitionBy("row").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.when(reached >= F.col("first_word"), 0).otherwise(1))
+        .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "doc_id", "text_key", "passage")
+        .agg(
+            F.min("first_word").alias("first_word"),
+            F.max("end_word").alias("end_word"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("kept_doc_id").alias("kept_doc_id"),
+            *more,
+        )
+        .drop("passage")
+    )
+
+
+def _continued(docs: DataFrame, cores: DataFrame) -> DataFrame:
+    """What repeats before and after each core, as further spans that touch it."""
+    border = lambda text, word, side: F.col(text).bitwiseXOR(F.col(word) * 2 + side)
+    side = lambda n, word, kept, kept_word: F.struct(
+        F.lit(n).alias("side"),
+        F.col(word).alias("at"),
+        border("text_key", word, n).alias("border"),
+        border(f"{kept}.text_key", f"{kept}.{kept_word}", n).alias("kept_border"),
+        F.ceil(F.col(f"{kept}.copies") / DEALT).alias("tasks"),
+    )
+    both = F.array(side(0, "first_word", "head", "first_word"), side(1, "end_word", "tail", "end_word"))
+    ends = cores.select("row", "doc_id", "text_key", "kept_doc_id", F.inline(both))
+    ends = ends.withColumn("task", F.pmod(F.xxhash64("row"), "tasks"))
+    wanted = bitmap(ends.select(F.explode(F.array("border", "kept_border")).alias("border")), "border")
+    around = stored(
+        docs.select("text", F.xxhash64("text").alias("text_key"))
+        .mapInArrow(_surroundings(wanted), "border long, words array<int>, places array<int>")
+        .groupBy("border")
+        .agg(F.first("words").alias("words"), F.first("places").alias("places")),
+        "paragraph-surroundings",
+    )
+    # The text around a place with very many copies is handed to several tasks.
+    tasks = ends.groupBy(F.col("kept_border").alias("border")).agg(F.max("tasks").alias("tasks"))
+    kept = around.join(tasks, "border").select(
+        F.col("border").alias("kept_border"),
+        F.col("words").alias("kept_words"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"),
+    )
+    kind = dict(docs.dtypes)["doc_id"]
+    return (
+        ends.join(around, "border")
+        .join(kept, ["kept_border", "task"])
+        .mapInArrow(
+            _continuations,
+            f"row long, doc_id {kind}, text_key long, kept_doc_id {kind}, first_word long, end_word long, start long, end long",
+        )
+    )
+
+
 def _alike(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``name, other`` of paragraphs whose shingles reach the similarity, as links ``a, b``."""
     compared = bitmap(pairs.select(F.explode(F.array("name", "other")).alias("name")), "name")
@@ -197,15 +340,10 @@ def _still_apart(keyed: DataFrame, groups: DataFrame, similarity: float) -> Data
     ).select(F.col("x.name").alias("name"), F.col("y.name").alias("other")).distinct()
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds as well.
+def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Paragraphs of ``docs`` that a document with a smaller ``doc_id`` holds as well.
 
-    Returns ``doc_id, text_key, first_word, end_word, start, end, kept_doc_id``: a hash of the text,
-    which tells texts under one ``doc_id`` apart, the words (from 0, split
-    at white space) and characters (from 0) that repeat, end excluded, and a document in which
-    the first copy stays.  The first copy is in the document with the smallest ``doc_id``; a
-    passage repeated only inside one document is left alone, as are passages of which fewer than
-    ``least_words`` words repeat.  Null and empty texts have no passages.
+    Returns their places and, as ``kept``, the text and words of the first copy and the number of copies.
     """
     texts = docs.select("doc_id", "text")
     counted = texts.select("text").mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -229,24 +367,38 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     groups = connected_components(links.unionByName(_alike(texts, rest, similarity)))
     placed = pieces.drop("keys").join(groups, F.col("name") == F.col("node"), "left")
     placed = placed.withColumn("part", F.coalesce("component", "name")).drop("name", "n_shingles", "sketch", "node", "component")
-    kept = placed.groupBy("part").agg(F.min("doc_id").alias("kept_doc_id"))
-    repeats = placed.join(kept, "part").where("doc_id <> kept_doc_id")
-    order = Window.partitionBy("row").orderBy("first_word")
-    opens = F.when(F.lag("end_word").over(order) == F.col("first_word"), 0).otherwise(1)
+    place = F.struct("doc_id", "text_key", "first_word", "end_word")
+    kept = placed.groupBy("part").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), place)).alias("first"), F.count("*").alias("copies")
+    )
     return (
-        repeats.withColumn("opens", opens)
-        .withColumn("passage", F.sum("opens").over(order))
-        .groupBy("row", "doc_id", "text_key", "passage")
-        .agg(
-            F.min("first_word").alias("first_word"),
-            F.max("end_word").alias("end_word"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("kept_doc_id").alias("kept_doc_id"),
-        )
-        .where(F.col("end_word") - F.col("first_word") >= least_words)
-        .drop("row", "passage")
+        placed.join(kept, "part")
+        .where("doc_id <> first.doc_id")
+        .withColumns({"kept_doc_id": F.col("first.doc_id"), "kept": F.struct("first.*", "copies")})
+        .drop("part", "first", "copies")
+    )
+
+
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds as well.
+
+    Returns ``doc_id, text_key, first_word, end_word, start, end, kept_doc_id``: a hash of the text,
+    which tells texts under one ``doc_id`` apart, the words (from 0, split
+    at white space) and characters (from 0) that repeat, end excluded, and a document in which
+    the first copy stays.  The first copy is in the document with the smallest ``doc_id``; a
+    passage repeated only inside one document is left alone, as are passages of
+    fewer than ``least_words`` words.  Null and empty texts have no passages.
+    """
+    cores = stored(
+        _joined(
+            repeated_paragraphs(docs, similarity),
+            F.min_by("kept", "first_word").alias("head"),
+            F.max_by("kept", "end_word").alias("tail"),
+        ),
+        "repeated-paragraphs",
     )
+    spans = cores.drop("head", "tail").unionByName(_continued(docs, cores))
+    return _joined(spans).where(F.col("end_word") - F.col("first_word") >= least_words).drop("row")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from medrecon.llm.embedding_dedup import dedup_embeddings
 from medrecon.llm.html_text import extract_main_text
 from medrecon.llm.language_crf import fit_languages, predict_languages
 from medrecon.llm.license_scan import scan_licenses
-from medrecon.llm.paragraph_dedup import _signed, cut_passages, repeated_passages
+from medrecon.llm.paragraph_dedup import _signed, cut_passages, repeated_paragraphs, repeated_passages
 from medrecon.llm.sentencepiece_codec import Pieces, decode, encode_texts, encode_unit, load_pieces
 from medrecon.llm.shingle_join import link_documents
 from medrecon.llm.words import split_words
@@ -91,7 +91,7 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert {(r.doc_id, r.kept_doc_id) for r in found.collect()} == {(3, 2), (4, 2)}
     left = {r.doc_id: r.text for r in cut_passages(docs, found).collect()}
     assert [left[i] for i in (0, 1, 2, 5)] == [texts[i] for i in (0, 1, 2, 5)]
-    assert all(len(texts[i]) - len(left[i]) > 0.5 * len(passage) for i in (3, 4))
+    assert all(len(texts[i]) - len(left[i]) >= 0.99 * len(passage) for i in (3, 4))
 
 
 def test_paragraphs_with_a_common_phrase_are_all_compared(spark):
@@ -111,7 +111,7 @@ def test_paragraphs_with_a_common_phrase_are_all_compared(spark):
                 low, high = sorted((part[i], part[j]))
                 part = [low if p == high else p for p in part]
     want = {(d, w) for (d, a, b, _, _), p in zip(found, part, strict=True) if found[p][0] != d for w in range(a, b)}
-    got = repeated_passages(documents(spark, texts), least_words=1).collect()
+    got = repeated_paragraphs(documents(spark, texts)).collect()
     assert {(r.doc_id, w) for r in got for w in range(r.first_word, r.end_word)} == want
 
 
