@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``stored`` made since the innermost ``stored_alone`` began, in this thread.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,10 +65,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder under the checkpoint folder and reads it back:
     like ``materialize``, but compressed and with column pruning for later readers."""
     path = new_work_folder(df.sparkSession, label)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stores the result of ``make`` and removes the folders that ``stored`` made on the way to it.
+
+    Nothing else may read what ``make`` stored.  After a failure the folders stay."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        result = make()
+    finally:
+        _made.reset(outer)
+    kept = stored(result, label)
+    for path in made:
+        fs, folder = _fs_path(spark, path)
+        fs.delete(folder, True)
+    return kept
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
