@@ -32,7 +32,7 @@ BANDS = 2
 LEAST_WORDS = 40
 #: Words read on either side of repeated paragraphs, several times the usual length of a paragraph,
 #: and equal words that have to follow a changed one.
-AROUND, AGAIN = 48, 4
+AROUND, AGAIN = 32, 4
 #: Paragraphs of one band that a task compares with all others of it.
 DEALT = 1000
 
