@@ -27,12 +27,17 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Names of page parts, as elements or as words of a class or id, that never hold main text.
+#: Names of page parts, as elements, classes or ids, that never hold main text.
 ASIDE = set(
     "nav footer aside form button select dialog menu ad ads advert advertisement banner breadcrumb "
     "comment comments consent cookie cookies navbar newsletter notice popup promo related share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in a class or id: ``comment-list``, but not ``share-price``.
+FRAMES = set(
+    "area bar block bottom box buttons container content form group inner item items left links list main outer "
+    "page panel posts right section site top wrap wrapper".split()
+)
 SECTIONS = MAIN | {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "section"}
 #: Weight of a part in ``ASIDE`` before anything is learned, and the cost of one tag, in words.
 PRIOR, TAG_COST = -4.0, 0.01
@@ -70,7 +75,7 @@ class _Blocks(HTMLParser):
         found = {tag} & SECTIONS
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                found.update(f".{x}" for x in re.split(r"[\s_-]+", value.lower()) if x)
+                found.update(f".{x}" for x in value.lower().split())
         if found - self.names:
             if tag in INLINE:
                 self.flush()
@@ -132,10 +137,16 @@ def learn_part_weights(pages: DataFrame, most: int = 5000) -> dict[str, float]:
     return {r.part: math.log((r.inside + 1) / (r.outside + 1)) for r in counted.collect()}
 
 
+def _aside(name: str) -> bool:
+    """Whether a page part, by its whole name, never holds main text."""
+    words = {x for x in re.split(r"[._-]+", name) if x}
+    return bool(words & ASIDE) and words <= ASIDE | FRAMES
+
+
 def _score(names: frozenset[str], weights: dict[str, float]) -> float:
     """Worth of one word, from -1 to 1, by the parts it stands in; the worst part decides."""
     known = [
-        min(weights.get(x, 0.0), PRIOR) if x.lstrip(".") in ASIDE else weights.get(x, 0.0)
+        min(weights.get(x, 0.0), PRIOR) if _aside(x) else weights.get(x, 0.0)
         for x in names
         if x != "header" or not names & MAIN
     ]
@@ -146,7 +157,8 @@ def _score(names: frozenset[str], weights: dict[str, float]) -> float:
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """Text of the contiguous region with the highest sum, without the blocks that count against it."""
-    page = blocks(html)
+    # Adverts and the like are left out first, so that one inside an article can't part it.
+    page = [x for x in blocks(html) if not any(map(_aside, x[1]))]
     scores = [_score(names, weights) for _, names, _ in page]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, ((text, _, tags), score) in enumerate(zip(page, scores, strict=True)):

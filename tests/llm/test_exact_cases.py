@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medrecon.llm.chat_format import PART_TYPE, format_chats, parse_turns
 from medrecon.llm.embedding_dedup import dedup_embeddings
+from medrecon.llm.html_text import extract_main_text
 from medrecon.llm.language_crf import _posteriors, fit_languages, language_runs
 from medrecon.llm.license_scan import scan_licenses
 from medrecon.llm.paragraph_dedup import cut_passages
@@ -61,3 +62,17 @@ def test_only_the_text_with_the_passage_is_cut(spark):
     found = docs.where("cuts = 'x'").select("doc_id", F.xxhash64("text").alias("text_key"), F.lit(4).cast("long").alias("start"), F.lit(8).cast("long").alias("end"))
     got = sorted(tuple(r)[1:] for r in cut_passages(docs, found).collect())
     assert got == [("another text", "y"), ("one three", "x"), ("one two three", "z")]
+
+
+def test_articles_keep_short_and_oddly_named_paragraphs(spark):
+    """Made-up pages: an advert after a short first paragraph, and classes that only contain a telling word."""
+    named = "".join(f"<p class='{x}'>about {x}</p>" for x in ("share-price", "social-history", "notice-period", "related-work"))
+    pages = [
+        f"<nav>Home</nav><article><p>Three short words</p><div class='ad'>{'buy this now ' * 7}</div><p>The rest of it.</p></article>",
+        f"<article>{named}<div class='comment-list'>I disagree</div><div class='share buttons'>Tell all</div></article><footer>me</footer>",
+    ]
+    rows = spark.createDataFrame([(i, "u", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extract_main_text(rows).orderBy("page_id").collect()] == [
+        "Three short words The rest of it.",
+        "about share-price about social-history about notice-period about related-work",
+    ]
