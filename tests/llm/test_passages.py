@@ -46,3 +46,16 @@ def test_words_are_followed_across_single_edits():
     assert reach("abcXefg", "abcdefg") == 3
     assert reach("abcXYfghij", "abcdefghij") == 3
     assert reach("", "abc") == 0
+
+
+def test_passages_of_odd_rows(spark):
+    """Made-up rows: missing ids and texts, repeated rows, a very long text and an empty table."""
+    rng = random.Random(12)
+    words = lambda n: " ".join(f"w{rng.randrange(20000)}" for _ in range(n))
+    passage = words(80)
+    long = f"{words(60000)} {passage} {words(60000)}"
+    rows = [(None, passage), (1, None), (2, ""), (3, passage), (3, passage), (4, long), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    assert [(r.doc_id, r.first_word, r.end_word, r.kept_doc_id) for r in found] == [(4, 60000, 60080, 3)]
+    assert repeated_passages(docs.limit(0)).count() == 0
