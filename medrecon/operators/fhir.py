@@ -85,6 +85,16 @@ def patient_documents(
     return consolidated.select("patient_id", doc) if keep_id else consolidated.select(doc)
 
 
+def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``patient_id, before, after`` of every person whose document (``patient_id, json``) differs
+    or exists on one side only, where the other is null.  A null id is a value like any other."""
+    a, b = before.toDF("a_id", "before"), after.toDF("b_id", "after")
+    both = a.join(b, a["a_id"].eqNullSafe(b["b_id"]), "full_outer")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.coalesce("a_id", "b_id").alias("patient_id"), "before", "after"
+    )
+
+
 def document_errors() -> Column:
     """Faulty elements of a consolidated row's document, each once, ascending.
 

@@ -29,6 +29,7 @@ def address_use(type_col: Column) -> Column:
 
 def address_entries(resolved_addresses: DataFrame) -> DataFrame:
     """One FHIR address entry per resolved cleaned address row, with its rank."""
+    known = "use" in resolved_addresses.columns
     return resolved_addresses.select(
         "patient_id",
         address_rank(F.col("type_adresse")).alias("rank"),
@@ -36,7 +37,7 @@ def address_entries(resolved_addresses: DataFrame) -> DataFrame:
         F.col("code_postal").alias("postalCode"),
         F.col("ville").alias("city"),
         F.col("pays").alias("country"),
-        address_use(F.col("type_adresse")).alias("use"),
+        F.col("use") if known else address_use(F.col("type_adresse")).alias("use"),
     )
 
 

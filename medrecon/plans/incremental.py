@@ -20,13 +20,15 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medrecon.config import FEED_TABLES
+from medrecon.config import FEED_TABLES, ExportOptions
 from medrecon.operators import clean as C
+from medrecon.operators.bundles import update_bundles
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
-from medrecon.operators.fhir import patient_documents
+from medrecon.operators.fhir import changed_documents, patient_documents
 from medrecon.operators.history import document_periods
 from medrecon.operators.identity import build_crosswalk, resolve_identifiers
 from medrecon.plans.context import Layers
+from medrecon.sources.sinks import write_json_lines
 from medrecon.sources.storage import exists, new_work_folder, stored
 
 #: Fields of ``Cleaned``, and the feeds in the same order.
@@ -233,26 +235,36 @@ def document_changes_between_cutoffs(spark: SparkSession, root: str) -> DataFram
     return document_changes(Layers(spark, root), "2025-01-01 00:00:00", None)
 
 
+def changes_between(
+    layers: Layers, first_before: str, second_before: str | None, options: ExportOptions = ExportOptions()
+) -> DataFrame:
+    """``patient_id, before, after``: documents that differ between two arrival cutoffs."""
+    snapshots = [
+        patient_documents(consolidate(resolve_all(clean_window(layers, None, end))), options, keep_id=True)
+        for end in (first_before, second_before)
+    ]
+    return changed_documents(*snapshots)
+
+
 def document_changes(layers: Layers, first_before: str, second_before: str | None) -> DataFrame:
     """``patient_id, change`` between two arrival cutoffs (``added``, ``removed``,
     ``changed``); the null id is a value like any other."""
-
-    def snapshot(before):
-        return patient_documents(
-            consolidate(resolve_all(clean_window(layers, None, before))), keep_id=True
-        )
-
-    a = snapshot(first_before).select(F.col("patient_id").alias("a_id"), F.col("json").alias("a"))
-    b = snapshot(second_before).select(F.col("patient_id").alias("b_id"), F.col("json").alias("b"))
-    joined = a.join(b, a["a_id"].eqNullSafe(b["b_id"]), "full_outer")
-    in_a = F.col("a").isNotNull()
-    in_b = F.col("b").isNotNull()
-    change = (
-        F.when(in_a & ~in_b, "removed")
-        .when(~in_a & in_b, "added")
-        .when(F.col("a") != F.col("b"), "changed")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+    return changes_between(layers, first_before, second_before).select(
+        "patient_id", change.otherwise("changed").alias("change")
     )
-    return joined.select(
-        F.when(in_a, F.col("a_id")).otherwise(F.col("b_id")).alias("patient_id"),
-        change.alias("change"),
-    ).where(F.col("change").isNotNull())
+
+
+def write_update_bundles(layers: Layers, dest: str, first_before: str, second_before: str | None = None) -> DataFrame:
+    """Writes the changes between two arrival cutoffs to ``dest`` as transaction bundles, one per
+    line, replacing what was there, and returns them (``bundle_no, entries, json``)."""
+    changes = changes_between(layers, first_before, second_before, ExportOptions(line_as_array=True))
+    bundles = stored(update_bundles(changes), "update-bundles")
+    write_json_lines(bundles, dest)
+    return bundles
+
+
+def fhir_update_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that bring a FHIR server from the state before 2025-01-01 to that of all rows."""
+    dest = new_work_folder(spark, "fhir-updates")
+    return write_update_bundles(Layers(spark, root), dest, "2025-01-01 00:00:00")

@@ -46,3 +46,20 @@ def without_site(sql: str, site: str) -> str:
 
 
 WITHDRAW_SITE_SQL = without_site(_DOCS_WITH_IDS, "S05")
+
+_STRICT_DOCS = f"SELECT patient_id, CAST({document_json(True)} AS VARCHAR) AS json FROM ({CONSOLIDATE_PATIENTS_SQL})"
+
+FHIR_UPDATE_BUNDLES_SQL = f"""
+WITH a AS ({received_before(_STRICT_DOCS, '2025-01-01 00:00:00')}),
+b AS ({_STRICT_DOCS}),
+changes AS (
+  SELECT coalesce(a.patient_id, b.patient_id) AS id, b.json,
+         (row_number() OVER (ORDER BY id) - 1) // 500 + 1 AS bundle_no
+  FROM a FULL JOIN b ON a.patient_id = b.patient_id
+  WHERE a.json IS DISTINCT FROM b.json AND coalesce(a.patient_id, b.patient_id) IS NOT NULL)
+SELECT bundle_no, count(*) AS entries,
+       '{{"resourceType":"Bundle","type":"transaction","entry":[' || string_agg(
+         CASE WHEN json IS NULL THEN '{{"request":{{"method":"DELETE"' ELSE '{{"resource":' || json || ',"request":{{"method":"PUT"' END
+         || ',"url":"Patient/' || id || '"}}}}', ',' ORDER BY id) || ']}}' AS json
+FROM changes GROUP BY bundle_no
+"""

@@ -13,11 +13,23 @@ from medrecon.operators import graph as G
 from medrecon.operators import identity as I
 from medrecon.operators import matching as M
 from medrecon.operators import quality as Q
-from medrecon.operators import drift, repair, research, timeline
-from medrecon.operators.fhir import patient_documents
+from medrecon.operators import drift, provenance, repair, research, timeline, vocabulary
+from medrecon.operators.consolidate import consolidate, resolve_all
+from medrecon.operators.fhir import changed_documents, patient_documents
 from medrecon.plans.context import Layers
 from medrecon.sources.csv_lines import count_file_records, file_headers
 
+#: Tokens that sites send but no vocabulary holds yet: vocabulary, raw value, code.
+PROPOSED_CODES = (
+    ("sexe", "masculin", "H"),
+    ("sexe", "féminin", "F"),
+    ("statut", "déprecié", "DEPRECIE"),
+    ("statut", "deprecated", "DEPRECIE"),
+    ("opposition", "oppose", "O"),
+    ("opposition", "refus", "O"),
+    ("type_adresse", "Ancienne", "old"),
+)
+
 
 # Identity ---------------------------------------------------------------------------------
 
@@ -383,3 +395,26 @@ def deidentified_research_extract(spark: SparkSession, root: str, secret: str |
     """
     secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
     return research.research_extract(Layers(spark, root).consolidated, secret)
+
+
+# Sources and codes of documents -----------------------------------------------------------
+
+def document_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries, files and sites that each person's document came from."""
+    L = Layers(spark, root)
+    return provenance.document_provenance(L.resolved, L.cleaned.registry, L.deliveries)
+
+
+def vocabulary_change_preview(spark: SparkSession, root: str, added: DataFrame | None = None) -> DataFrame:
+    """Documents that would change if rows were added to the vocabulary table, before and after.
+
+    ``added`` has ``vocabulary, raw_value, code`` and defaults to ``PROPOSED_CODES``."""
+    L = Layers(spark, root)
+    codes = L.table("code_map")
+    if added is None:
+        added = spark.createDataFrame(PROPOSED_CODES, "vocabulary string, raw_value string, code string")
+    documents = [
+        patient_documents(consolidate(resolve_all(vocabulary.clean_with_vocabulary(L.raw, c))), keep_id=True)
+        for c in (codes, vocabulary.extend_vocabulary(codes, added))
+    ]
+    return changed_documents(*documents)

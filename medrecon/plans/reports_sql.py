@@ -555,3 +555,44 @@ coarse AS (
   FROM people)
 SELECT * FROM coarse QUALIFY count(*) OVER (PARTITION BY gender, birth_decade, deceased, department) >= 5
 """
+
+DOCUMENT_PROVENANCE_SQL = f"""
+WITH ranked AS (
+  SELECT *, rank() OVER (
+    PARTITION BY patient_id
+    ORDER BY CASE WHEN is_deprecated IS NULL THEN 0 WHEN NOT is_deprecated THEN 1 ELSE 2 END,
+             coalesce(date_fin_validite, '9999-12-31') DESC, ipp NULLS LAST, nom_naissance NULLS LAST,
+             array_to_string(prenoms, ',') NULLS LAST, date_naissance NULLS LAST, sexe NULLS LAST,
+             date_deces NULLS LAST) AS place
+  FROM ({_resolved(CLEAN_PATIENTS_SQL)})),
+parts AS (
+  SELECT patient_id, 'record' AS part, delivery_id FROM ranked WHERE place = 1
+  UNION SELECT patient_id, 'address', delivery_id FROM ({_resolved(CLEAN_ADDRESSES_SQL)})
+  UNION SELECT patient_id, 'opt_out', delivery_id FROM ({_resolved(CLEAN_OPT_OUTS_SQL)}) WHERE opposition = 'O'
+  UNION SELECT ipp_principal, 'merge', delivery_id FROM ({CLEAN_REGISTRY_SQL}) WHERE ipp <> ipp_principal)
+SELECT patient_id, part, delivery_id, site, file_name
+FROM parts LEFT JOIN deliveries USING (delivery_id)
+WHERE patient_id IN (SELECT patient_id FROM ({CONSOLIDATE_PATIENTS_SQL}))
+"""
+
+_DOCUMENTS = f"SELECT patient_id, CAST({document_json()} AS VARCHAR) AS json FROM ({CONSOLIDATE_PATIENTS_SQL})"
+
+
+def _with_proposed_codes(sql: str) -> str:
+    """The same query with the tokens of ``reports.PROPOSED_CODES`` in its lists."""
+    for known, more in {
+        "'male','1'": "'masculin'",
+        "'female','2'": "'féminin'",
+        "'deprecie','déprécié'": "'déprecié','deprecated'",
+        "'true','1','opposé'": "'oppose','refus'",
+    }.items():
+        sql = sql.replace(known, f"{known},{more}")
+    return sql.replace("type_adresse = 'ancienne'", "type_adresse IN ('ancienne', 'Ancienne')")
+
+
+VOCABULARY_CHANGE_PREVIEW_SQL = f"""
+WITH a AS ({_DOCUMENTS}), b AS ({_with_proposed_codes(_DOCUMENTS)})
+SELECT coalesce(a.patient_id, b.patient_id) AS patient_id, a.json AS before, b.json AS after
+FROM a FULL JOIN b ON a.patient_id IS NOT DISTINCT FROM b.patient_id
+WHERE a.json IS DISTINCT FROM b.json
+"""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime
+import json
 import os
 import tempfile
 
 import pytest
 
+from medrecon.operators.bundles import update_bundles
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
 from medrecon.operators.fhir import patient_documents
-from medrecon.plans import core
+from medrecon.plans import core, incremental_sql
 from medrecon.plans import incremental as I
 from medrecon.plans.context import Layers
-from tests.conftest import as_multiset
+from tests.conftest import as_multiset, duck_views
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -106,3 +108,28 @@ def test_empty_tables(spark):
     }.items()}
     assert I.document_periods(I.clean_rows(empty)).count() == 0
     assert core.patient_documents(consolidate(resolve_all(I.clean_rows(empty)))).count() == 0
+
+
+def test_update_bundles_match_reference_sql(spark, root):
+    got = I.fhir_update_bundles(spark, root).collect()
+    assert as_multiset(got) == as_multiset(duck_views(root).sql(incremental_sql.FHIR_UPDATE_BUNDLES_SQL).fetchall())
+
+
+def test_bundles_are_full_and_ordered(spark):
+    # Made-up changes: every third person is gone, and one has no id.
+    rows = [(i * 7 - 20, "{}", None if i % 3 == 0 else '{"id":"x"}') for i in range(23)] + [(None, None, "{}")]
+    changes = spark.createDataFrame(rows[::-1], "patient_id long, before string, after string").repartition(5)
+    got = sorted(update_bundles(changes, size=5).collect())
+    assert [(r.bundle_no, r.entries) for r in got] == [(1, 5), (2, 5), (3, 5), (4, 5), (5, 3)]
+    entries = [e for r in got for e in json.loads(r.json)["entry"]]
+    assert [e["request"]["url"] for e in entries] == [f"Patient/{i}" for i, _, _ in rows[:-1]]
+    assert [e["request"]["method"] for e in entries] == ["PUT" if after else "DELETE" for _, _, after in rows[:-1]]
+    assert all(("resource" in e) == (e["request"]["method"] == "PUT") for e in entries)
+    assert update_bundles(changes.limit(0)).count() == 0
+
+
+def test_bundle_file_replaces_the_previous_one(spark, sf0001, tmp_path):
+    for _ in range(2):
+        bundles = I.write_update_bundles(Layers(spark, sf0001), str(tmp_path / "updates"), "2025-01-01 00:00:00")
+    written = [r.value for r in spark.read.text(str(tmp_path / "updates")).collect()]
+    assert sorted(written) == sorted(r.json for r in bundles.collect())

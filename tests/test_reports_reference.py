@@ -20,6 +20,7 @@ EXACT = [
     "site_quality_scorecard", "late_deliveries", "patient_summary_counts", "research_cohort",
     "current_address", "patients_per_city", "age_band_counts", "deaths_by_year",
     "site_contribution", "shared_addresses", "malformed_id_repair", "delivery_drift", "address_timeline",
+    "document_provenance", "vocabulary_change_preview",
 ]
 
 
