@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from medrecon.llm import class_ngrams
 from medrecon.llm.chat_format import PART_TYPE, format_chats, parse_turns
 from medrecon.llm.embedding_dedup import dedup_embeddings
 from medrecon.llm.html_text import extract_main_text
@@ -76,3 +77,23 @@ def test_articles_keep_short_and_oddly_named_paragraphs(spark):
         "Three short words The rest of it.",
         "about share-price about social-history about notice-period about related-work",
     ]
+
+
+def test_probabilities_of_all_next_words_sum_to_one(spark):
+    # Made-up words, more of them than have a type of their own.
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in rng.zipf(1.3, 30_000) % 5000]
+    texts = [" ".join(words[i : i + 30]) for i in range(0, len(words), 30)]
+    model, counts = class_ngrams.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    table = counts.toPandas()
+    _, types = model.lookup.find(table["word"].to_numpy().view(np.uint64))
+    assert (types < 0).sum() > 500
+    own = np.where(types < 0, np.log10(table["n"] + 1.0) - model.endings[table["ending"]], 0.0)
+    types = np.where(types < 0, class_ngrams.TOP_WORDS + table["ending"], types)
+    # One unseen word in each ending, and the end of the text.
+    endings = class_ngrams.TOP_WORDS + np.arange(class_ngrams.ENDINGS)
+    types = np.concatenate([types, endings, [class_ngrams.END]])
+    own = np.concatenate([own, -model.endings, [0.0]])
+    for before in range(class_ngrams.CLASSES):
+        after = model.transitions[before, model.classes[types]] + model.emissions[types] + own
+        assert abs((10**after).sum() - 1) < 1e-9
