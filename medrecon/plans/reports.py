@@ -366,7 +366,8 @@ def probable_duplicate_persons(spark: SparkSession, root: str) -> DataFrame:
 
 def address_variant_matching(spark: SparkSession, root: str) -> DataFrame:
     """Written forms of addresses with the canonical address they stand for."""
-    return M.address_variants(Layers(spark, root).raw["address_feed"])
+    L = Layers(spark, root)
+    return M.address_variants(L.raw["address_feed"], L.table("address_words"))
 
 
 # Repair, drift, history and research ------------------------------------------------------
