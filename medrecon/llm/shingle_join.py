@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medrecon.llm.bitmap import bitmap, contains
@@ -107,20 +107,25 @@ def _set_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return out
 
 
-def _count_keys(size: int, percent: int):
-    """How often each key occurs in a slice of texts."""
+def _tagged_keys(size: int, percent: int):
+    """Every key of a slice of texts with a tag of each set that has it.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Equal sets have equal tags.  Different ones are told apart by other tags at every key."""
+
+    def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, size):
-            if sets := [x for x in sets if len(x)]:
-                keys, n = np.unique(np.concatenate(_set_keys(sets, percent)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            if sets := list({_name(x): x for x in sets if len(x)}.items()):
+                every = _set_keys([x for _, x in sets], percent)
+                names = np.repeat(np.array([n for n, _ in sets], np.int64).view(np.uint64), list(map(len, every)))
+                keys = np.concatenate(every)
+                tags = mix(keys + mix(names)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(tags)], ["key", "tag"])
 
-    return count
+    return tagged
 
 
 def _chosen_keys(size: int, percent: int, wanted: np.ndarray):
-    """One row per name and wanted key.
+    """Name, size, folded sketch and wanted keys of every set that has any.
 
     Keys are made anew from the texts, which costs less than keeping them all."""
 
@@ -128,8 +133,15 @@ def _chosen_keys(size: int, percent: int, wanted: np.ndarray):
         for _, sets in _sets(batches, size):
             if sets := [x for x in sets if len(x)]:
                 keys = [k[contains(wanted, k)] for k in _set_keys(sets, percent)]
-                names = np.repeat(np.array([_name(x) for x in sets], np.int64), list(map(len, keys)))
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate(keys).view(np.int64))], ["name", "key"])
+                both = [(x, k) for x, k in zip(sets, keys, strict=True) if len(k)]
+                flips = [np.packbits((np.bincount((x & np.uint64(511)).astype(np.int64), minlength=512) & 1).astype(np.uint8)) for x, _ in both]
+                columns = [
+                    pa.array([_name(x) for x, _ in both], pa.int64()),
+                    pa.array([len(x) for x, _ in both], pa.int64()),
+                    lists(np.concatenate([np.zeros(0, np.uint8), *flips]).view(np.uint64), [FOLDED] * len(both)),
+                    lists(np.concatenate([np.zeros(0, np.uint64), *[k for _, k in both]]), [len(k) for _, k in both]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "n", "folded", "keys"])
 
     return chosen
 
@@ -139,22 +151,30 @@ def _whole_sets(size: int, wanted: np.ndarray):
         for _, sets in _sets(batches, size):
             sets = [x for x in sets if len(x)]
             names = np.array([_name(x) for x in sets], np.int64)
-            chosen = contains(wanted, names) if len(names) else names.astype(bool)
+            chosen = contains(wanted, names)
             sets = [x for x, ok in zip(sets, chosen, strict=True) if ok]
-            flips = [np.packbits((np.bincount((x & np.uint64(511)).astype(np.int64), minlength=512) & 1).astype(np.uint8)) for x in sets]
-            folded = np.concatenate([np.zeros(0, np.uint8), *flips]).view(np.uint64)
-            columns = [
-                pa.array(names[chosen]),
-                lists(folded, [FOLDED] * len(sets)),
-                lists(np.concatenate([np.zeros(0, np.uint64), *sets]), list(map(len, sets))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "folded", "found"])
+            found = lists(np.concatenate([np.zeros(0, np.uint64), *sets]), list(map(len, sets)))
+            yield pa.RecordBatch.from_arrays([pa.array(names[chosen]), found], ["name", "found"])
 
     return whole
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose whole sets reach the threshold."""
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether the folded sketches of two sets allow a link."""
+    differing = F.aggregate(
+        F.zip_with(f"{x}.folded", f"{y}.folded", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, v: s + v
+    )
+    return differing * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of names whose whole sets reach the threshold."""
+    compared = bitmap(pairs.select(F.explode(F.array("a", "b")).alias("name")), "name")
+    sets = (
+        texts.mapInArrow(_whole_sets(size, compared), "name long, found array<long>")
+        .groupBy("name")
+        .agg(F.first("found").alias("found"))
+    )
     side = lambda n: sets.select(F.col("name").alias(n), F.col("found").alias(f"{n}_found"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_found", "b_found"))
@@ -173,26 +193,24 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     texts = docs.select("doc_id", "text")
     signed = stored(texts.mapInArrow(_named(size), "doc_id long, n_shingles long, name long"), "shingle-names")
-    ends = (F.min("name").alias("low"), F.max("name").alias("high"))
-    counted = texts.mapInArrow(_count_keys(size, percent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    again = bitmap(counted.where("n > 1"), "key")
-    keyed = stored(texts.mapInArrow(_chosen_keys(size, percent, again), "name long, key long").distinct(), "repeated-keys")
+    # Most keys belong to one set only, however many copies it has, and are dropped right here.
+    tagged = texts.mapInArrow(_tagged_keys(size, percent), "key long, tag int").repartition("key")
+    again = bitmap(tagged.groupBy("key").agg(F.min("tag").alias("low"), F.max("tag").alias("high")).where("low < high"), "key")
+    held = stored(
+        texts.mapInArrow(_chosen_keys(size, percent, again), "name long, n long, folded array<long>, keys array<long>")
+        .groupBy("name")
+        .agg(*[F.first(c).alias(c) for c in ("n", "folded", "keys")]),
+        "repeated-keys",
+    )
+    keyed = held.select("name", F.explode("keys").alias("key")).distinct()
     # Keys held by the same documents tell the same, so one of them is enough.  Sums of short
     # hashes stand for the documents of a key; they stay far below the limit of a long.
     part = lambda seed: F.sum(F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 28)))
+    ends = (F.min("name").alias("low"), F.max("name").alias("high"))
     holders = keyed.groupBy("key").agg(*ends, part(1).alias("one"), part(2).alias("two")).where("low < high")
     chosen = stored(holders.groupBy("low", "high", "one", "two").agg(F.min("key").alias("key")), "chosen-keys")
-    shared = stored(keyed.join(chosen.select("key", "low", "high"), "key").distinct(), "shared-keys")
-    names = shared.select("name").distinct()
-    sets = stored(
-        texts.mapInArrow(
-            _whole_sets(size, bitmap(names, "name")), "name long, folded array<long>, found array<long>"
-        )
-        .groupBy("name")
-        .agg(F.first("folded").alias("folded"), F.first("found").alias("found"))
-        .join(names, "name", "left_semi"),
-        "shingle-sets",
-    )
+    shared = stored(keyed.join(chosen.select("key", "low", "high"), "key"), "shared-keys")
+    sketches = held.select("name", "n", "folded")
 
     # The member whose keys are the most common is closest to the others of its group.
     weight = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("name").agg(F.sum("n").alias("n"))
@@ -204,7 +222,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     first = leaders.select("name", F.explode("met").alias("met")).select(*ordered("name", "met")).where("a < b").distinct()
-    links = stored(_verified(first, sets, percent), "links")
+    x, y = sketches.alias("x"), sketches.alias("y")
+    near = first.join(x, F.col("a") == F.col("x.name")).join(y, F.col("b") == F.col("y.name")).where(_may_link("x", "y", percent))
+    near = stored(near.select("a", "b"), "first-pairs")
+    links = stored(_verified(texts, near, size, percent), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "name")
     placed = (
@@ -220,28 +241,24 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .where("parts > 1")
     )
     apart = stored(
-        placed.join(largest.select("key", "main"), "key").join(
-            sets.select("name", "folded", F.size("found").alias("n")), "name"
-        ),
+        placed.join(largest.select("key", "main"), "key").join(sketches, "name"),
         "open-keys",
     )
     x, y = apart.where("part <> main").alias("x"), apart.alias("y")
-    differing = F.aggregate(
-        F.zip_with("x.folded", "y.folded", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, v: s + v
-    )
     rest = (
         x.join(
             y,
             (F.col("x.key") == F.col("y.key"))
             & (F.col("x.part") != F.col("y.part"))
             & ((F.col("y.part") == F.col("y.main")) | (F.col("x.name") < F.col("y.name")))
-            & (differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)),
+            & _may_link("x", "y", percent),
         )
         .select(*ordered("x.name", "y.name"))
         .distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(near, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.unionByName(_verified(rest, sets, percent)))
+    rest = stored(rest, "more-pairs")
+    groups = connected_components(links.unionByName(_verified(texts, rest, size, percent)))
     members = signed.select("doc_id", "n_shingles", "name").join(groups, F.col("name") == F.col("node"), "left")
     members = members.select("doc_id", "n_shingles", F.coalesce("component", "name").alias("part"))
     smallest = members.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))
