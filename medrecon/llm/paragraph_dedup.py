@@ -35,6 +35,8 @@ LEAST_WORDS = 40
 AROUND, AGAIN = 32, 4
 #: Paragraphs of one band that a task compares with all others of it.
 DEALT = 1000
+#: Bytes of text whose paragraphs are held at once.
+SLICE_BYTES = 1 << 20
 
 
 def borders(words: Words) -> np.ndarray:
@@ -94,7 +96,7 @@ def _sketches(every: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in slices(batch):
+        for piece in slices(batch, most=SLICE_BYTES):
             words = split_words(piece.column("text"))
             if len(words.hashes):
                 keys, n = np.unique(_signed(words)[3], return_counts=True)
@@ -104,7 +106,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared_paragraphs(wanted: np.ndarray):
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, most=SLICE_BYTES):
                 words = split_words(piece.column("text"))
                 if not len(words.hashes):
                     continue
@@ -137,7 +139,7 @@ def _shingle_sets(wanted: np.ndarray):
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, most=SLICE_BYTES):
                 words = split_words(piece.column("text"))
                 if len(words.hashes):
                     begins, ends, name, _, every = _signed(words)
@@ -157,7 +159,7 @@ def _surroundings(wanted: np.ndarray):
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, most=SLICE_BYTES):
                 words = split_words(piece.column("text"))
                 if not len(words.hashes):
                     continue
