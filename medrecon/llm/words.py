@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text hashed at once; one longer text still forms a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Bytes of text hashed at once; one longer text still forms a slice of its own.  A task holds
+#: some forty times as much in arrays.
+SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
