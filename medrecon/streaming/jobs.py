@@ -124,8 +124,9 @@ def daily_volume_stream(
 ) -> StreamingQuery:
     """Rows received per feed table and calendar day, counting every row however late.
 
-    No watermark: a late delivery still updates its day.  The state holds one counter per
-    (table, day), and each batch rewrites the small complete result table.
+    No watermark: a late delivery still updates its day.  Each batch adds its own counts to the
+    totals of the batch before, which lie in ``checkpoint``, and rewrites the small complete result
+    table.  A batch repeated after a failure starts from the same totals again.
     """
     union = None
     for table, df in feeds.items():
@@ -133,13 +134,18 @@ def daily_volume_stream(
             F.lit(table).alias("table_name"), F.to_date(F.col("received_at")).alias("day")
         )
         union = part if union is None else union.unionByName(part)
-    counts = union.groupBy("table_name", "day").agg(F.count(F.lit(1)).alias("rows"))
+    schema = "table_name string, day date, rows bigint"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(emit)
-    return _start(writer, checkpoint, available_now)
+        reader = batch.sparkSession.read.schema(schema)
+        rows = batch.groupBy("table_name", "day").agg(F.count(F.lit(1)).alias("rows"))
+        if batch_id > 0:
+            rows = rows.unionByName(reader.parquet(f"{checkpoint}/totals/{batch_id - 1}"))
+            rows = rows.groupBy("table_name", "day").agg(F.sum("rows").alias("rows"))
+        rows.write.mode("overwrite").parquet(f"{checkpoint}/totals/{batch_id}")
+        reader.parquet(f"{checkpoint}/totals/{batch_id}").write.mode("overwrite").parquet(result)
+
+    return _start(union.writeStream.foreachBatch(emit), checkpoint, available_now)
 
 
 def opt_out_decisions_by_day_stream(

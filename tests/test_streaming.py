@@ -115,6 +115,33 @@ def test_daily_volume_stream_counts_late_rows(spark):
     assert got == want
 
 
+def test_daily_volume_stream_adds_to_the_last_totals_without_a_state_store(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "in")
+    schema = spark.createDataFrame([], OPT_OUTS).schema
+    days = [_ts(spark, f"2024-05-0{d} 12:00:00") for d in (1, 2)]
+    result, ckpt = os.path.join(work, "volume"), os.path.join(work, "ckpt")
+
+    def run():
+        feed = jobs.feed_stream(spark, src + "/*", schema, files_per_batch=1)
+        query = jobs.daily_volume_stream({"optout_feed": feed}, result, ckpt)
+        query.awaitTermination()
+        rows = spark.read.parquet(result).orderBy("day").collect()
+        return query.lastProgress, [(r["table_name"], r["day"].day, r["rows"]) for r in rows]
+
+    _drop(spark, src, [("1", "O", None, 1, days[0]), ("1", "O", None, 1, days[0])], OPT_OUTS, 0)
+    progress, rows = run()
+    assert not progress["stateOperators"]
+    assert rows == [("optout_feed", 1, 2)]
+    _drop(spark, src, [("2", "N", None, 2, days[1]), ("3", "N", None, 2, days[0])], OPT_OUTS, 1)
+    assert run()[1] == [("optout_feed", 1, 3), ("optout_feed", 2, 1)]
+    # The last batch is repeated as if it had failed before its end.
+    last = max((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    assert run()[1] == [("optout_feed", 1, 3), ("optout_feed", 2, 1)]
+
+
 def test_moves_are_reported_once_across_restarts(spark):
     """Made-up merges: a chain, one repeated in a later file, and one of an unknown person."""
     from medrecon.plans.incremental import clean_rows
