@@ -4,8 +4,9 @@ Words fall into classes; a text's probability is the product of class transition
 probabilities with which classes emit words.  Classes come from exchange clustering: a word
 moves to the class that raises the likelihood of the corpus most, until few words move.
 
-The most frequent words are clustered one by one.  All others are clustered by their last two
-bytes, so every word has a class, and share their ending's probability by their own counts.
+The most frequent words are clustered first, one by one, while all others stand in groups by
+their last two bytes.  Then each of the others, however rare, moves to the class that the words
+beside it fit best.  Only words that no training text holds get the class of their ending.
 Counts are taken over all training texts with Spark; only tables of a fixed size (counts of
 neighbouring types, a dictionary of frequent words) reach the driver.
 """
@@ -13,19 +14,20 @@ neighbouring types, a dictionary of frequent words) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medrecon.llm.words import Words, mix, slices, split_words
+from medrecon.llm.words import Words, lists, mix, slices, split_words
 from medrecon.sources.storage import stored
 
-#: Words with a type of their own, endings, and the classes they are clustered into.
+#: Words clustered first, endings that stand for the others meanwhile, and the number of classes.
 TOP_WORDS, ENDINGS, CLASSES = 1023, 256, 48
-#: Words whose counts travel to every task; the counts of all others are joined.
+#: Words whose counts and classes travel to every task; those of all others are joined.
 DICTIONARY = 200_000
 TYPES = TOP_WORDS + ENDINGS + 1
 END = TYPES - 1
@@ -40,18 +42,15 @@ def _endings(words: Words) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        hashes, endings = (np.concatenate(x) for x in zip(*parts, strict=True))
-        word, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(word.view(np.int64)), pa.array(endings[first]), pa.array(n)], ["word", "ending", "n"]
-        )
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     parts, held = [], 0
     for batch in batches:
         for piece in slices(batch):
             words = split_words(piece.column("text"))
-            parts.append((words.hashes, _endings(words)))
+            parts.append(words.hashes)
             held += len(words.hashes)
             if held >= BUFFER:
                 yield counted(parts)
@@ -62,14 +61,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Lookup:
-    """Frequent words, sorted by hash, with their counts and types (-1: by ending)."""
+    """Frequent words, sorted by hash, with their counts and a type or class (-1: none)."""
 
     words: np.ndarray
     counts: np.ndarray
     types: np.ndarray
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 if not in the dictionary) and type (-1 if by ending) of every word."""
+        """Count (-1 if not in the dictionary) and type (-1 if none) of every word."""
         if not len(self.words):
             return np.full(len(hashes), -1), np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -77,12 +76,17 @@ class Lookup:
         return np.where(known, self.counts[at], -1), np.where(known, self.types[at], -1)
 
 
-def _sequence(words: Words, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Types of all texts of a slice, each followed by the end, and where each text starts."""
+def _sequence(words: Words, types: np.ndarray, end: int) -> np.ndarray:
+    """Types of all texts of a slice, each followed by the end."""
     n = len(words.rows) - 1
-    out = np.full(len(types) + n, END)
+    out = np.full(len(types) + n, end)
     out[np.arange(len(types)) + np.repeat(np.arange(n), np.diff(words.rows))] = types
-    return out, words.rows[:-1] + np.arange(n)
+    return out
+
+
+def _typed(lookup: Lookup, words: Words) -> np.ndarray:
+    types = lookup.find(words.hashes)[1]
+    return _sequence(words, np.where(types < 0, TOP_WORDS + _endings(words), types), END)
 
 
 def _count_neighbours(lookup: Lookup):
@@ -90,9 +94,7 @@ def _count_neighbours(lookup: Lookup):
         total = np.zeros(TYPES * TYPES, np.int64)
         for batch in batches:
             for piece in slices(batch):
-                words = split_words(piece.column("text"))
-                types = lookup.find(words.hashes)[1]
-                line, _ = _sequence(words, np.where(types < 0, TOP_WORDS + _endings(words), types))
+                line = _typed(lookup, split_words(piece.column("text")))
                 before = np.concatenate([[END], line[:-1]])
                 total += np.bincount(before * TYPES + line, minlength=len(total))
         pair = np.flatnonzero(total)
@@ -148,46 +150,124 @@ def exchange(neighbours: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarra
     return of
 
 
+def _count_beside(lookup: Lookup, classes: np.ndarray):
+    """For every word without a type of its own: how often each class stands before and after it.
+
+    A count ``n`` of class ``c`` is the number ``n * 2 * CLASSES + c``, plus ``CLASSES`` if after."""
+
+    def counted(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, before, after = (np.concatenate(x) for x in zip(*parts, strict=True))
+        word, row = np.unique(hashes, return_inverse=True)
+        row *= 2 * CLASSES
+        place, n = np.unique(np.concatenate([row + before, row + CLASSES + after]), return_counts=True)
+        lengths = np.bincount(place // (2 * CLASSES), minlength=len(word))
+        beside = lists(n * 2 * CLASSES + place % (2 * CLASSES), lengths)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), beside], ["word", "beside"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for piece in slices(batch):
+                words = split_words(piece.column("text"))
+                line = _typed(lookup, words)
+                kinds = classes[line].astype(np.uint8)
+                at = np.flatnonzero((line >= TOP_WORDS) & (line != END))
+                # The end closes every text, so the first word of the next one follows it.
+                before = np.where(at > 0, kinds[at - 1], classes[END]).astype(np.uint8)
+                hashes = words.hashes[lookup.find(words.hashes)[1] < 0]
+                parts.append((hashes, before, kinds[at + 1]))
+                held += len(at)
+                if held >= BUFFER // 2:
+                    yield counted(parts)
+                    parts, held = [], 0
+        if held:
+            yield counted(parts)
+
+    return count
+
+
+def _choose(table: np.ndarray):
+    """Puts every word where its neighbours are most probable, given how often class follows class."""
+    steps = np.log(_smoothed(table))
+    fits = np.concatenate([steps, steps.T])
+    size = np.log(table.sum(0) + 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside = batch.column("beside")
+            values = beside.flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(batch.num_rows), beside.value_lengths().to_numpy(zero_copy_only=False))
+            place = row * 2 * CLASSES + values % (2 * CLASSES)
+            counts = np.bincount(place, values // (2 * CLASSES), batch.num_rows * 2 * CLASSES)
+            counts = counts.reshape(-1, 2 * CLASSES)
+            n = counts[:, :CLASSES].sum(1)
+            best = np.argmax(counts @ fits - n[:, None] * size, 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(n.astype(np.int64)), pa.array(best)], ["word", "n", "class"]
+            )
+
+    return choose
+
+
+def _smoothed(table: np.ndarray) -> np.ndarray:
+    """Probability of every class after every other, from the counts of such steps."""
+    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
+    return (table + 10 * share) / (table.sum(1, keepdims=True) + 10)
+
+
 @dataclass
-class ClassModel:
-    """Everything that scoring a text needs, besides the counts of rare words."""
+class WordClasses:
+    """The classes of all words, and what else scoring needs besides the steps between classes.
 
+    ``words`` holds every training word (``word, n, class``), ``lookup`` the frequent ones.
+    ``endings`` are the classes of unseen words and ``end`` that of a text's end.  A word seen
+    ``n`` times has the share ``(n + 1) / 10 ** sizes[class]`` of its class, and so has the end;
+    unseen words of one ending share that of a word seen zero times.
+    """
+
+    words: DataFrame
     lookup: Lookup
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
     endings: np.ndarray
+    end: int
+    sizes: np.ndarray
     texts: int
     tokens: int
     distinct: int
 
 
-def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all rows of ``texts`` (column ``text``), and the table ``word, ending, n``."""
-    words = stored(
+def _dictionary(words: DataFrame, least: int, column: str) -> Lookup:
+    """Words from a step of counts on, with one of their columns."""
+    frequent = words.where(_step() >= least).select("word", "n", F.col(column).alias("type")).toArrow()
+    hashes = frequent["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Lookup(hashes[order], frequent["n"].to_numpy()[order], frequent["type"].to_numpy()[order])
+
+
+def _step() -> Column:
+    """Counts in steps of an eighth of a power of two."""
+    return F.floor(F.log2("n") * 8)
+
+
+def cluster_words(texts: DataFrame) -> WordClasses:
+    """Classes of all words of ``texts`` (column ``text``)."""
+    counts = stored(
         texts.select("text")
-        .mapInArrow(_count_words, "word long, ending long, n long")
+        .mapInArrow(_count_words, "word long, n long")
         .groupBy("word")
-        .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")),
+        .agg(F.sum("n").alias("n")),
         "word-counts",
     )
-    # Counts in steps of an eighth of a power of two: the lowest step that keeps the dictionary small.
-    step = F.floor(F.log2("n") * 8)
-    sizes = words.groupBy(step.alias("step")).agg(F.count("*").alias("size")).collect()
+    # The lowest step that keeps the dictionary small.
+    sizes = counts.groupBy(_step().alias("step")).agg(F.count("*").alias("size")).collect()
     least, size = 0, sum(r["size"] for r in sizes)
     for r in sorted(sizes, key=lambda r: r["step"]):
         if size <= DICTIONARY:
             break
         least, size = r["step"] + 1, size - r["size"]
-    frequent = words.where(step >= least).select("word", "ending", "n").toArrow()
-    hashes = frequent["word"].to_numpy().view(np.uint64)
-    counts, ends = frequent["n"].to_numpy(), frequent["ending"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts, ends = hashes[order], counts[order], ends[order]
-    types = np.full(len(hashes), -1)
-    top = np.lexsort((hashes, -counts))[:TOP_WORDS]
-    types[top] = np.arange(len(top))
-    lookup = Lookup(hashes, counts, types)
+    lookup = _dictionary(counts, least, "n")
+    top = np.lexsort((lookup.words, -lookup.counts))[:TOP_WORDS]
+    lookup.types = np.full(len(lookup.words), -1)
+    lookup.types[top] = np.arange(len(top))
 
     pairs = (
         texts.select("text")
@@ -200,65 +280,168 @@ def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     neighbours[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     neighbours = neighbours.reshape(TYPES, TYPES)
     classes = exchange(neighbours, CLASSES)
-
     member = np.eye(CLASSES)[classes]
-    table = member.T @ neighbours @ member
-    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
-    transitions = (table + 10 * share) / (table.sum(1, keepdims=True) + 10)
-    seen = neighbours.sum(0) + 1.0
-    emissions = seen / (seen @ member)[classes]
-
-    # Within an ending, a word has its own count plus one; one more stands for unseen words.
-    # Words with a type of their own take no part in it.
-    endings = np.ones(ENDINGS)
-    for ending, n in words.groupBy("ending").agg(F.sum(F.col("n") + 1)).collect():
-        endings[ending] += n
-    np.subtract.at(endings, ends[top], counts[top] + 1)
-    tokens = int(neighbours.sum())
-    distinct = sum(r["size"] for r in sizes) + (tokens > 0)
-    model = ClassModel(
-        lookup,
-        classes,
-        np.log10(transitions),
-        np.log10(emissions),
-        np.log10(endings),
-        int(neighbours[:, END].sum()),
+
+    first = pa.table(
+        {"word": lookup.words[top].view(np.int64), "n": lookup.counts[top], "class": classes[: len(top)]}
+    )
+    words = stored(
+        texts.select("text")
+        .mapInArrow(_count_beside(lookup, classes), "word long, beside array<long>")
+        .groupBy("word")
+        .agg(F.flatten(F.collect_list("beside")).alias("beside"))
+        .mapInArrow(_choose(member.T @ neighbours @ member), "word long, n long, class long")
+        .unionByName(texts.sparkSession.createDataFrame(first)),
+        "word-classes",
+    )
+    endings, end = classes[TOP_WORDS:END], int(classes[END])
+    ends, tokens = int(neighbours[:, END].sum()), int(neighbours.sum())
+    shares = np.bincount(endings, minlength=CLASSES)
+    shares[end] += ends + 1
+    for kind, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
+        shares[kind] += n
+    return WordClasses(
+        words,
+        _dictionary(words, least, "class"),
+        endings,
+        end,
+        np.log10(np.maximum(shares, 1)),
+        ends,
         tokens,
-        distinct,
+        sum(r["size"] for r in sizes) + (tokens > 0),
     )
-    return model, words
 
 
-def _score(model: ClassModel):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit = np.log10(model.tokens + model.distinct + 1.0)
-        ends = model.texts
+# Texts as classes -------------------------------------------------------------------------------
+
+
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column in one array, and where each starts and the last one ends."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _classify(lookup: Lookup, by_ending: np.ndarray, end: int):
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
                 words = split_words(piece.column("text"))
-                counts, types = model.lookup.find(words.hashes)
-                endings, by_ending = _endings(words), types < 0
-                line, starts = _sequence(words, np.where(by_ending, TOP_WORDS + endings, types))
-                kinds = model.classes[line]
-                value = model.transitions[np.concatenate([[model.classes[END]], kinds[:-1]]), kinds]
-                total = np.add.reduceat(value + model.emissions[line], starts)
-                own = np.log10(np.maximum(counts, 0) + 1.0)
-                row = np.repeat(np.arange(piece.num_rows), np.diff(words.rows))
-                per_row = lambda x, row=row, n=piece.num_rows: np.bincount(row, x, minlength=n)
-                total += per_row(np.where(by_ending, own - model.endings[endings], 0.0))
-                n_tokens = np.diff(words.rows) + 1
-                base = per_row(own) + np.log10(ends + 1.0) - unit * n_tokens
-                known = per_row(counts > 0).astype(np.int64) + (ends > 0)
+                counts, kinds = lookup.find(words.hashes)
                 missing = counts < 0
-                lengths = per_row(missing).astype(np.int64)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-                rare = pa.ListArray.from_arrays(offsets, pa.array(words.hashes[missing].view(np.int64)))
+                line = _sequence(words, np.where(missing, by_ending[_endings(words)], kinds), end)
+                lengths = np.diff(words.rows)
+                row = np.repeat(np.arange(piece.num_rows), lengths)
+                per_row = lambda x, row=row, n=piece.num_rows: np.bincount(row, x, minlength=n)
+                at = np.flatnonzero(missing)
+                offsets = np.concatenate([[0], np.cumsum(per_row(missing))]).astype(np.int32)
+                rare = pa.StructArray.from_arrays(
+                    [pa.array((at - words.rows[row[at]]).astype(np.int32)), pa.array(words.hashes[at].view(np.int64))],
+                    ["at", "word"],
+                )
                 columns = [piece.column(c) for c in ("row", "doc_id", "held_out")]
-                columns += [pa.array(x) for x in (n_tokens, known, base, total)]
+                columns += [pa.array(per_row(counts > 0).astype(np.int64)), pa.array(per_row(np.log10(np.maximum(counts, 0) + 1.0)))]
+                columns += [_binary(line, lengths + 1), pa.ListArray.from_arrays(pa.array(offsets), rare)]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, rare], ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
+                    columns, ["row", "doc_id", "held_out", "n_known", "own", "line", "rare"]
                 )
 
+    return classify
+
+
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the classes of rare words, ``256 * place + class`` each, into the lines."""
+    for batch in batches:
+        line, bounds = _bytes(batch.column("line"))
+        found = batch.column("found")
+        values = found.flatten().to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(found.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        line = line.copy()
+        line[np.repeat(bounds[:-1], lengths) + values // 256] = values % 256
+        names = ["doc_id", "held_out", "n_known", "own"]
+        columns = [*(batch.column(c) for c in names), _binary(line, np.diff(bounds))]
+        yield pa.RecordBatch.from_arrays(columns, [*names, "line"])
+
+
+def class_lines(docs: DataFrame, model: WordClasses) -> DataFrame:
+    """Every text of ``docs`` (``doc_id, held_out, text``) as the classes of its words and its end.
+
+    ``line`` has one byte for each.  ``n_known`` counts words seen in training, and ``own`` sums
+    the logarithms of all words' counts plus one."""
+    kind = dict(docs.dtypes)["doc_id"]
+    columns = f"doc_id {kind}, held_out boolean, n_known long, own double, line binary"
+    lines = stored(
+        docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+            _classify(model.lookup, model.endings, model.end),
+            f"row long, {columns}, rare array<struct<at: int, word: long>>",
+        ),
+        "frequent-words",
+    )
+    # Words outside the dictionary are each too rare to make a hot key.
+    rare = (
+        lines.select("row", F.inline("rare"))
+        .join(model.words, "word")
+        .groupBy("row")
+        .agg(
+            F.collect_list(F.col("at").cast("long") * 256 + F.col("class")).alias("found"),
+            F.sum(F.log10(F.col("n") + 1)).alias("more"),
+        )
+    )
+    whole = lines.join(rare, "row", "left").select(
+        "doc_id",
+        "held_out",
+        (F.col("n_known") + F.coalesce(F.size("found"), F.lit(0))).alias("n_known"),
+        (F.col("own") + F.coalesce("more", F.lit(0.0))).alias("own"),
+        "line",
+        F.coalesce("found", F.array().cast("array<long>")).alias("found"),
+    )
+    return stored(whole.mapInArrow(_fill, columns), "class-lines")
+
+
+def class_steps(lines: DataFrame, end: int) -> np.ndarray:
+    """Probability of every class after every other, learned from lines of classes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            line = _bytes(batch.column("line"))[0].astype(np.int64)
+            total += np.bincount(np.concatenate([[end], line])[:-1] * CLASSES + line, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+    table = np.zeros(CLASSES * CLASSES)
+    counts = lines.select("line").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n"))
+    for pair, n in counts.collect():
+        table[pair] = n
+    return _smoothed(table.reshape(CLASSES, CLASSES))
+
+
+def _score(steps: np.ndarray, model: WordClasses):
+    values = np.log10(steps) - model.sizes
+    end, ends = model.end, model.texts
+    unit = np.log10(model.tokens + model.distinct + 1.0)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            line, bounds = _bytes(batch.column("line"))
+            n_tokens = np.diff(bounds)
+            own = batch.column("own").to_numpy() + np.log10(ends + 1.0)
+            total = own + np.add.reduceat(values[np.concatenate([[end], line])[:-1], line], bounds[:-1])
+            known = batch.column("n_known").to_numpy() + (ends > 0)
+            columns = [batch.column("doc_id"), batch.column("held_out")]
+            columns += [pa.array(x) for x in (n_tokens, known, own - unit * n_tokens, total)]
+            yield pa.RecordBatch.from_arrays(
+                columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+            )
+
     return score
 
 
@@ -273,33 +456,21 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     scored one by one.
     """
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    train = marked.where("not held_out")
-    model, words = fit(train)
+    model = cluster_words(marked.where("not held_out"))
+    lines = class_lines(marked, model)
+    steps = class_steps(lines.where("not held_out"), model.end)
     kind = dict(docs.dtypes)["doc_id"]
-    scored = stored(
-        marked.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-            _score(model),
-            f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, "
-            "score double, rare array<long>",
-        ),
-        "scored-texts",
-    )
-    # Words outside the dictionary are each too rare to make a hot key.
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(words.select("word", "n"), "word")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found"))
+    scored = lines.mapInArrow(
+        _score(steps, replace(model, words=None)),
+        f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
-    more = F.coalesce("more", F.lit(0.0))
-    score = F.col("score") + more
-    return scored.join(rare, "row", "left").select(
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

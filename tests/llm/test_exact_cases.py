@@ -84,16 +84,28 @@ def test_probabilities_of_all_next_words_sum_to_one(spark):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in rng.zipf(1.3, 30_000) % 5000]
     texts = [" ".join(words[i : i + 30]) for i in range(0, len(words), 30)]
-    model, counts = class_ngrams.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
-    table = counts.toPandas()
-    _, types = model.lookup.find(table["word"].to_numpy().view(np.uint64))
-    assert (types < 0).sum() > 500
-    own = np.where(types < 0, np.log10(table["n"] + 1.0) - model.endings[table["ending"]], 0.0)
-    types = np.where(types < 0, class_ngrams.TOP_WORDS + table["ending"], types)
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    model = class_ngrams.cluster_words(docs)
+    steps = class_ngrams.class_steps(class_ngrams.class_lines(docs, model), model.end)
+    table = model.words.toPandas()
+    assert len(table) == len(set(words)) > class_ngrams.TOP_WORDS + 500
     # One unseen word in each ending, and the end of the text.
-    endings = class_ngrams.TOP_WORDS + np.arange(class_ngrams.ENDINGS)
-    types = np.concatenate([types, endings, [class_ngrams.END]])
-    own = np.concatenate([own, -model.endings, [0.0]])
+    classes = np.concatenate([table["class"], model.endings, [model.end]])
+    counts = np.concatenate([table["n"], np.zeros(class_ngrams.ENDINGS), [model.texts]])
     for before in range(class_ngrams.CLASSES):
-        after = model.transitions[before, model.classes[types]] + model.emissions[types] + own
-        assert abs((10**after).sum() - 1) < 1e-9
+        after = steps[before, classes] * (counts + 1) / 10 ** model.sizes[classes]
+        assert abs(after.sum() - 1) < 1e-9
+
+
+def test_rare_words_get_the_class_of_their_own_neighbours(spark, monkeypatch):
+    # Made-up words of one ending, each used once: half like "x0" to "x4", half like "y0" to "y4".
+    monkeypatch.setattr(class_ngrams, "DICTIONARY", 1500)
+    texts = [f"a w{i}zz b" if i % 2 else f"c w{i}zz d" for i in range(2000)]
+    texts += [f"a x{i % 5} b" if i % 2 else f"c y{i % 5} d" for i in range(8000)]
+    texts += [f"f{i} f{i} f{i}" for i in range(1100)]
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    model = class_ngrams.cluster_words(docs)
+    lines = class_ngrams.class_lines(docs, model).where("doc_id < 2000").collect()
+    kinds = [{r.line[1] for r in lines if r.doc_id % 2 == odd} for odd in (0, 1)]
+    assert [len(k) for k in kinds] == [1, 1] and kinds[0] != kinds[1]
+    assert sum(r.n_known for r in lines) == 3 * 2000
