@@ -10,6 +10,7 @@ order of their scores, which is how such a vocabulary defines its tokens.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: Units remembered by a task before it starts afresh.
 REMEMBERED = 400_000
+#: Characters from which on a unit's joins are kept in a queue.
+SHORT = 64
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -59,6 +62,30 @@ def load_pieces(path: str, merges: bool = True) -> Pieces:
 
 def _merged(unit: str, pieces: Pieces) -> list[str]:
     """Joins neighbours into the best-scoring piece, leftmost first, while there is one."""
+    return (_merged_short if len(unit) < SHORT else _merged_long)(unit, pieces)
+
+
+def _merged_short(unit: str, pieces: Pieces) -> list[str]:
+    """Looks through all neighbours for each join, which is fastest while they are few."""
+    find, none = pieces.ids.get, (0, -math.inf)
+    parts = list(unit)
+    scores = [find(a + b, none)[1] for a, b in zip(parts, parts[1:], strict=False)]
+    while scores:
+        best = max(scores)
+        if best == -math.inf:
+            break
+        i = scores.index(best)
+        both = parts[i] = parts[i] + parts.pop(i + 1)
+        del scores[i]
+        if i:
+            scores[i - 1] = find(parts[i - 1] + both, none)[1]
+        if i < len(scores):
+            scores[i] = find(both + parts[i + 1], none)[1]
+    return parts
+
+
+def _merged_long(unit: str, pieces: Pieces) -> list[str]:
+    """Keeps possible joins in a queue, so that the time grows little faster than the unit."""
     parts: list[str] = list(unit)
     after, before = list(range(1, len(unit) + 1)), list(range(-1, len(unit) - 1))
     queue: list[tuple[float, int, str]] = []
@@ -113,6 +140,22 @@ def encode_unit(unit: str, pieces: Pieces) -> list[int]:
     return out
 
 
+class _Remembered(dict):
+    """Token ids of units, as bytes, worked out when first asked for."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = np.array(encode_unit(unit, self.pieces), np.int32).tobytes()
+        if len(unit) < 64:
+            self[unit] = found
+        return found
+
+
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
     """The text of a list of ids."""
     return b"".join(map(pieces.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -127,17 +170,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, bytes] = {}
-
-        def codes(unit: str) -> bytes:
-            found = seen.get(unit)
-            if found is None:
-                if len(seen) >= REMEMBERED:
-                    seen.clear()
-                found = np.array(encode_unit(unit, pieces), np.int32).tobytes()
-                if len(unit) < 64:
-                    seen[unit] = found
-            return found
+        codes = _Remembered(pieces).__getitem__
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from medrecon.llm import sentencepiece_codec
 from medrecon.llm.chat_format import chat_digests, format_chats
 from medrecon.llm.class_ngrams import exchange, score_texts
 from medrecon.llm.components import connected_components
@@ -237,3 +238,15 @@ def test_unigram_units_take_the_best_path():
     pieces = Pieces(ids, [9] * 256, 9, [b"a", b"b", b"ab", b"ba"], 2, merges=False)
     assert encode_unit("aba", pieces) == [0, 3]
     assert decode(np.array([0, 3]), pieces) == "ba"
+
+
+def test_few_and_many_neighbours_are_joined_alike():
+    # Made-up pieces with equal scores among them.
+    rng = random.Random(8)
+    ids = {x: (i, 0.0) for i, x in enumerate("abc")}
+    for i in range(3, 60):
+        ids.setdefault("".join(rng.choices(list(ids), k=2)), (i, float(-rng.randrange(20))))
+    pieces = Pieces(ids, [0] * 256, 0, [], max(map(len, ids)), merges=True)
+    for n in range(1, 200):
+        unit = "".join(rng.choices("abcd", (5, 5, 5, 1), k=n))
+        assert sentencepiece_codec._merged_short(unit, pieces) == sentencepiece_codec._merged_long(unit, pieces)
