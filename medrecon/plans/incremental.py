@@ -56,8 +56,11 @@ def clean_window(layers: Layers, since: str | None, before: str | None) -> Clean
 
 
 def _matching(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is among the values of a one-column table, nulls being equal."""
-    wanted = values.toDF("_wanted")
+    """Rows whose ``column`` is among the values of a one-column table, nulls being equal.
+
+    The values grow with the rows, so they are never broadcast: stored ids are so well compressed
+    that Spark takes millions of them for a small table."""
+    wanted = values.toDF("_wanted").hint("merge")
     return df.join(wanted, df[column].eqNullSafe(wanted["_wanted"]), "left_semi")
 
 
@@ -68,12 +71,17 @@ def _each(first: Cleaned, second: Cleaned, combine) -> Cleaned:
 # Documents of affected people ---------------------------------------------------------------
 
 
+def _crosswalk(cleaned: Cleaned) -> DataFrame:
+    """The crosswalk of some rows, not to be broadcast (see ``_matching``)."""
+    return build_crosswalk(cleaned.registry).hint("merge")
+
+
 def affected_people(changed: Cleaned, before: Cleaned, after: Cleaned) -> DataFrame:
     """``patient_id`` of everyone whose document added or removed rows can change.
 
     These are the people to whom the rows' identifiers belong before or after the change."""
     ids = functools.reduce(DataFrame.unionByName, [getattr(changed, n).select("ipp") for n in FEEDS]).distinct()
-    owners = [resolve_identifiers(ids, build_crosswalk(c.registry)).select("patient_id") for c in (before, after)]
+    owners = [resolve_identifiers(ids, _crosswalk(c)).select("patient_id") for c in (before, after)]
     return owners[0].unionByName(owners[1]).distinct()
 
 
@@ -82,7 +90,7 @@ def documents_of(people: DataFrame, cleaned: Cleaned) -> DataFrame:
     held = _matching(build_crosswalk(cleaned.registry), "patient_id", people).select("source_ipp")
     ids = held.union(people).distinct()
     rows = Cleaned(**{n: _matching(getattr(cleaned, n), "ipp", ids) for n in FEEDS})
-    return _matching(patient_documents(consolidate(resolve_all(rows)), keep_id=True), "patient_id", people)
+    return _matching(patient_documents(consolidate(resolve_all(rows, _crosswalk(rows))), keep_id=True), "patient_id", people)
 
 
 def differing_documents(people: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

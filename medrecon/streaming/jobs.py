@@ -255,7 +255,8 @@ def registry_changes_stream(
                 F.col("ipp").alias("from_id"), F.col("ipp_principal").alias("to_id")
             )
             known = _read_log(session, f"{store}/moves", MOVES).where(F.col("batch_id") < batch_id)
-            fresh = merges.agg(F.min("received_at").alias("moved_at")).join(known, ["from_id", "to_id"], "left_anti")
+            moves = merges.agg(F.min("received_at").alias("moved_at"))
+            fresh = moves.join(known.hint("merge"), ["from_id", "to_id"], "left_anti")
             _write_batch_partition(fresh, f"{store}/moves", batch_id)
         finally:
             batch.unpersist()
@@ -265,11 +266,13 @@ def registry_changes_stream(
 
 def read_registry_changes(spark: SparkSession, store: str) -> DataFrame:
     """People with a document of their own who moved: ``from_id, to_id, moved_at``, and whether
-    each of the two has a document now."""
+    each of the two has a document now.
+
+    All tables grow with the number of people, so none is broadcast."""
     moves = _read_log(spark, f"{store}/moves", MOVES).drop("batch_id")
-    first = batch_documents(spark, store, UNREGISTERED).select(F.col("patient_id").alias("from_id"))
+    first = batch_documents(spark, store, UNREGISTERED).select(F.col("patient_id").alias("from_id")).hint("merge")
     now = current_documents(spark, store).where("patient_id is not null")
-    has = lambda c: now.select(F.col("patient_id").alias(f"{c}_id"), F.lit(True).alias(f"{c}_found"))
+    has = lambda c: now.select(F.col("patient_id").alias(f"{c}_id"), F.lit(True).alias(f"{c}_found")).hint("merge")
     found = moves.join(first, "from_id", "left_semi").join(has("from"), "from_id", "left").join(has("to"), "to_id", "left")
     flag = lambda c: F.coalesce(f"{c}_found", F.lit(False)).alias(f"{c}_has_document")
     return found.select("from_id", "to_id", "moved_at", flag("from"), flag("to"))

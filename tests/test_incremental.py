@@ -15,6 +15,7 @@ from medrecon.operators.fhir import patient_documents
 from medrecon.plans import core, incremental_sql
 from medrecon.plans import incremental as I
 from medrecon.plans.context import Layers
+from medrecon.sources.storage import stored
 from tests.conftest import as_multiset, duck_views
 
 
@@ -48,6 +49,38 @@ def test_refreshes_and_stream_batches_equal_a_full_export(spark, sf001):
     assert 0 < last < len(everything)
 
 
+#: Columns of cleaned feeds, for made-up rows.
+CLEANED = {
+    "patients": "ipp long, nom_naissance string, nom_usuel string, prenoms array<string>, date_naissance string, sexe string, date_deces string, date_fin_validite string, received_at timestamp_ntz",
+    "addresses": "ipp long, ligne_adresse string, code_postal string, ville string, pays string, type_adresse string, received_at timestamp_ntz",
+    "registry": "ipp long, ipp_principal long, is_deprecated boolean, received_at timestamp_ntz",
+    "opt_outs": "ipp long, opposition string, received_at timestamp_ntz",
+}
+
+
+def made_up_rows(spark):
+    """Three people, of whom the second took over the number of the first; one row has no number."""
+    t = datetime.datetime(2024, 1, 1)
+    rows = {
+        "patients": [(i, name, None, None, None, None, None, None, t) for i, name in ((1, "A"), (2, "B"), (3, "C"), (None, "D"))],
+        "addresses": [(1, "x", None, None, None, None, t)],
+        "registry": [(1, 2, True, t)],
+        "opt_outs": [(3, "O", t)],
+    }
+    return Cleaned(**{n: stored(spark.createDataFrame(rows[n], schema), "made-up") for n, schema in CLEANED.items()})
+
+
+def test_people_are_never_broadcast(spark, capsys):
+    cleaned = made_up_rows(spark)
+    people = I.affected_people(cleaned, cleaned, cleaned)
+    people.explain()
+    found = I.documents_of(people, cleaned)
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert as_multiset(found.collect()) == documents(cleaned)
+
+
 def test_withdrawn_site_leaves_no_trace(spark, root):
     dest, layers = tempfile.mkdtemp(prefix="stored-"), Layers(spark, root)
     I.refresh(layers, dest, "2025-03-01 00:00:00")
