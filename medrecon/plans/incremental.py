@@ -88,14 +88,16 @@ def affected_people(changed: Cleaned, before: Cleaned, after: Cleaned) -> DataFr
 def documents_of(people: DataFrame, cleaned: Cleaned) -> DataFrame:
     """Documents (``patient_id, json``) of some people, from the rows of their identifiers."""
     held = _matching(build_crosswalk(cleaned.registry), "patient_id", people).select("source_ipp")
-    ids = held.union(people).distinct()
+    # Every feed is searched for them, so they are gathered only once.
+    ids = stored(held.union(people).distinct(), "affected-ids")
     rows = Cleaned(**{n: _matching(getattr(cleaned, n), "ipp", ids) for n in FEEDS})
     return _matching(patient_documents(consolidate(resolve_all(rows, _crosswalk(rows))), keep_id=True), "patient_id", people)
 
 
-def differing_documents(people: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """New documents that differ from the old ones, with a null ``json`` for those that are gone."""
-    known = _matching(old, "patient_id", people).toDF("old_id", "old")
+def differing_documents(old: DataFrame, new: DataFrame) -> DataFrame:
+    """New documents of some people that differ from their old ones, with a null ``json`` for those
+    that are gone."""
+    known = old.toDF("old_id", "old")
     both = known.join(new, known["old_id"].eqNullSafe(new["patient_id"]), "full_outer")
     person = F.when(F.col("json").isNull(), F.col("old_id")).otherwise(F.col("patient_id"))
     return both.where(~F.col("old").eqNullSafe(F.col("json"))).select(person.alias("patient_id"), "json")
@@ -148,7 +150,9 @@ def _write_documents(spark: SparkSession, dest: str, batch: str, changed: Cleane
     log = _read(spark, f"{dest}/documents", _DOCUMENTS, leave_out=batch)
     place = (log.agg(F.max("place")).first()[0] or 0) + 1
     people = stored(affected_people(changed, before, after), "affected-people")
-    changes = differing_documents(people, _latest(log), documents_of(people, after))
+    # Other people's documents are left out before the last ones are chosen.
+    old = _latest(_matching(log, "patient_id", people))
+    changes = differing_documents(old, documents_of(people, after))
     _write(changes.withColumn("place", F.lit(place)), f"{dest}/documents", batch)
 
 
@@ -156,6 +160,8 @@ def add_rows(spark: SparkSession, dest: str, batch: str, new: Cleaned) -> None:
     """Adds newly received cleaned rows and brings the documents up to date.
 
     ``batch`` names them; a batch that is added again replaces itself."""
+    # Cleaned once, as several steps read them.
+    new = Cleaned(**{n: stored(getattr(new, n), "new-rows") for n in FEEDS})
     before = stored_rows(spark, dest, new, leave_out=batch)
     _write_documents(spark, dest, batch, new, before, _each(before, new, DataFrame.unionByName))
     for name, feed in FEEDS.items():

@@ -6,8 +6,10 @@ import datetime
 import json
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from medrecon.operators.bundles import update_bundles
 from medrecon.operators.consolidate import Cleaned, consolidate, resolve_all
@@ -81,6 +83,22 @@ def test_people_are_never_broadcast(spark, capsys):
     assert as_multiset(found.collect()) == documents(cleaned)
 
 
+def test_new_rows_are_made_only_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def count(name):
+        made.add(1)
+        return name
+
+    rows = made_up_rows(spark)
+    new = replace(rows, patients=rows.patients.withColumn("nom_naissance", count("nom_naissance")))
+    dest = tempfile.mkdtemp(prefix="stored-")
+    I.add_rows(spark, dest, "first", new)
+    assert made.value == 4
+    assert as_multiset(I.current_documents(spark, dest).collect()) == documents(rows)
+
+
 def test_withdrawn_site_leaves_no_trace(spark, root):
     dest, layers = tempfile.mkdtemp(prefix="stored-"), Layers(spark, root)
     I.refresh(layers, dest, "2025-03-01 00:00:00")
