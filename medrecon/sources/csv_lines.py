@@ -255,7 +255,11 @@ def parse_lines(
 ) -> DataFrame:
     """Rows of CSV files given as lines ``file_name, delivery_id, line_no, line``, each file
     mapped to ``columns`` by its own header; see :func:`parse_feed_files`."""
-    records = assemble_records(lines, block_lines)
+    return parse_records(assemble_records(lines, block_lines), columns, require_columns)
+
+
+def parse_records(records: DataFrame, columns: Sequence[str], require_columns: Sequence[str] = ()) -> DataFrame:
+    """Rows of CSV files given as the records of :func:`assemble_records`."""
     headers = _header_cells(records)
     data = records.join(headers.drop("header_delivery"), "file_name").where(
         F.col("first_line") != F.col("header_line")

@@ -86,7 +86,10 @@ def test_every_file_is_mapped_by_its_own_header(spark):
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    got = staged.csv_landing_table(spark, folder, "adresses").collect()
+    landed = staged.csv_landing_table(spark, folder, "adresses")
+    # The files were read once; later steps read what was stored of them.
+    assert landed.inputFiles() and not [f for f in landed.inputFiles() if folder in f]
+    got = landed.collect()
     assert {(r["ipp"], r["ligne_adresse"], r["ville"]) for r in got} == {
         ("1", "1 rue A", "Paris"), ("2", '2, rue "B"', "Ly\non"), (None, None, "Nice"),
     }
